@@ -36,9 +36,8 @@ def catch_up(
         table.replace(derive(upstream))
         return
 
-    times = union_all(
-        [upstream.select(F.col(loaded_at).alias("offered")), stored.select(F.col(mark).alias("held"))]
-    )
+    offered = upstream.select(F.col(loaded_at).alias("offered"))
+    times = union_all([offered, stored.select(F.col(mark).alias("held"))])
     earliest, latest, held = times.agg(F.min("offered"), F.max("offered"), F.max("held")).first()
     held = held or EARLIEST_MARK
     if earliest is None or earliest > held:

@@ -50,7 +50,7 @@ def run_batch(
     strict: bool = False,
     on_loaded: Callable[[str], None] | None = None,
 ) -> RunReport:
-    """Take a feed into the tables stored at ``location`` and judge the result.
+    """Take a feed into the tables stored at ``location`` and check the result.
 
     The feed may repeat records that are loaded already. A run that brings new ones needs a later
     ``run_at`` than those before it. After a crash, simply call again.
@@ -89,7 +89,7 @@ def load_layers(
     full_refresh: bool = False,
     on_loaded: Callable[[str], None] | None = None,
 ) -> None:
-    """Bring the six bronze, silver and gold tables up to date, without judging them."""
+    """Bring the six bronze, silver and gold tables up to date, without checking them."""
     now = timestamp(run_at)
 
     def load(name: str, step: Callable, *arguments) -> DataFrame:

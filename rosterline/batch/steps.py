@@ -28,7 +28,7 @@ def load_bronze(table: Table, feed: DataFrame, loaded_at: Column, rebuild: bool
     """
     batch_at = F.col("batch_at") if has_column(feed, "batch_at") else loaded_at
     rows = records.to_bronze(feed).select(
-        *BRONZE, batch_at.alias("batch_at"), loaded_at.alias("loaded_at")
+        *BRONZE, "file_hash", batch_at.alias("batch_at"), loaded_at.alias("loaded_at")
     )
     if rebuild:
         table.replace(rows)

@@ -1,6 +1,6 @@
 """Column expressions built from Spark's own functions; none of them runs Python per row."""
 
-from rosterline.functions.keys import surrogate_key
+from rosterline.functions.keys import key_text, surrogate_key
 from rosterline.functions.numbers import parse_int, rounded_ratio
 from rosterline.functions.text import (
     digits_only,
@@ -25,6 +25,7 @@ __all__ = [
     "hours_between",
     "identifier_digits",
     "is_blank",
+    "key_text",
     "matches_whole",
     "microseconds",
     "month_of",

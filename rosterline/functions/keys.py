@@ -8,11 +8,16 @@ KEY_SEPARATOR = "-"
 NULL_KEY_PART = "_dbt_utils_surrogate_key_null_"
 
 
+def key_text(*parts: Column | str) -> Column:
+    """The parts joined as text. It is never null."""
+    columns = [F.col(part) if isinstance(part, str) else part for part in parts]
+    texts = [F.coalesce(column.cast("string"), F.lit(NULL_KEY_PART)) for column in columns]
+    return F.concat_ws(KEY_SEPARATOR, *texts)
+
+
 def surrogate_key(*parts: Column | str) -> Column:
-    """The hex MD5 of the parts, joined as text. It is never null.
+    """The hex MD5 of the parts' ``key_text``.
 
     Parts that join to the same text, such as ``("a-b", "c")`` and ``("a", "b-c")``, share a key.
     """
-    columns = [F.col(part) if isinstance(part, str) else part for part in parts]
-    texts = [F.coalesce(column.cast("string"), F.lit(NULL_KEY_PART)) for column in columns]
-    return F.md5(F.concat_ws(KEY_SEPARATOR, *texts))
+    return F.md5(key_text(*parts))

@@ -44,7 +44,8 @@ def daily_volumes(landed: DataFrame, first_day: date, last_day: date) -> DataFra
     return (
         calendar.join(daily, ["source_system", "batch_day"], "left")
         .fillna({"actual_records": 0})
-        .withColumns({"baseline_records": baseline, "expected_records": F.coalesce(usual, baseline)})
+        .withColumn("baseline_records", baseline)
+        .withColumn("expected_records", F.coalesce(usual, "baseline_records"))
         .where(day >= first_day)
     )
 

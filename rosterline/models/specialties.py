@@ -37,7 +37,8 @@ def predict_specialties(practitioners: DataFrame) -> DataFrame:
     candidates = union_all(
         [contexts.withColumn("code", usual_code), lookup(contexts, by_practice, ["tin"], "inner")]
     )
-    candidates = lookup(lookup(candidates, overall, ["code"], "inner"), by_degree, ["degree", "code"])
+    candidates = lookup(candidates, overall, ["code"], "inner")
+    candidates = lookup(candidates, by_degree, ["degree", "code"])
 
     prior = F.col("everywhere") / overall.agg(F.sum("everywhere")).scalar()
     under_degree = F.col("with_degree") + prior

@@ -8,10 +8,14 @@ from rosterline.operators.joins import lookup
 from rosterline.providers.columns import FILE
 from rosterline.session import checkpoint
 
+# Values that a valid record may lack.
+_OPTIONAL = ("provider_id", "taxonomy_code", "address_line_1", "phone", "email", "network_status")
 # Traits that are amounts. They are compared by their ratio to the usual one; all others are shares.
 _AMOUNTS = ("records", "hours_old", "hours_ahead")
 # The least spread assumed for the logarithm of an amount, so that steady senders may vary a little.
 _LEAST_LOG_SPREAD = 0.5
+# How many values per file are counted in looking for its commonest one.
+_COUNTERS = 1_000
 # A normal distribution's interquartile range, in standard deviations.
 _QUARTILE_SPAN = 1.349
 
@@ -27,8 +31,11 @@ def file_traits(validated: DataFrame) -> DataFrame:
         distinct = F.theta_sketch_estimate(F.theta_sketch_agg(value))
         return F.greatest(F.count(value) - distinct, F.lit(0)) / F.count("*")
 
+    def dominance(name: str) -> Column:
+        commonest = F.call_function("approx_top_k", F.col(name), F.lit(1), F.lit(_COUNTERS))
+        return commonest[0]["count"] / F.count("*")
+
     age = F.percentile_approx(hours_between(F.col("ingested_at"), F.col("batch_at")), 0.5)
-    optional = ("provider_id", "taxonomy_code", "address_line_1", "phone", "email", "network_status")
     traits = {
         "records": F.count("*").cast("double"),
         "hours_old": F.greatest(age, F.lit(0.0)),
@@ -38,8 +45,10 @@ def file_traits(validated: DataFrame) -> DataFrame:
         "pending": share(F.col("network_status") == "PENDING"),
         "organizations": share(F.col("provider_type") == "ORGANIZATION"),
         "missing_ingested_at": share(F.isnull("ingested_at")),
-        **{f"missing_{name}": share(is_blank(name)) for name in optional},
-        **{f"repeated_{name}": repeats(name) for name in ("npi", "tin", "zip5", "phone")},
+        **{f"missing_{name}": share(is_blank(name)) for name in _OPTIONAL},
+        **{f"repeated_{name}": repeats(name) for name in ("npi", "phone")},
+        # Large files repeat these by nature, so what counts is whether one value has taken over.
+        **{f"one_{name}": dominance(name) for name in ("tin", "zip5")},
     }
     return (
         validated.dropna(subset=list(FILE))

@@ -7,10 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.functions import timestamp
-from rosterline.operators.joins import lookup
+from rosterline.operators.joins import distinct_keys, lookup
+from rosterline.operators.schemas import has_column
 
 # The high-water mark of a table without rows.
 EARLIEST_MARK = datetime(1900, 1, 1)
+# The most groups that are listed in a filter on stored rows.
+MAX_LISTED_GROUPS = 20_000
 
 
 def high_water_mark(stored: DataFrame, column: str) -> Column:
@@ -34,6 +37,22 @@ def refuse_backdated(rows: DataFrame, stored: DataFrame, column: str) -> DataFra
     return rows.withColumn(column, checked)
 
 
+def in_groups_of(stored: DataFrame, batch: DataFrame, group: str) -> DataFrame:
+    """Leave out stored rows whose integer ``group`` is known not to occur in the batch.
+
+    The batch's groups become a filter that Parquet checks against its statistics and
+    dictionaries, so most of a long log is never read. A batch with too many groups, or stored
+    rows that predate the column, leave nothing out.
+    """
+    if not has_column(stored, group):
+        return stored
+    groups = distinct_keys(batch, [group]).take(MAX_LISTED_GROUPS + 1)
+    if len(groups) > MAX_LISTED_GROUPS:
+        return stored
+    listed = ", ".join(f"{row[0]:d}" for row in groups) or "NULL"
+    return stored.where(f"`{group}` IS NULL OR `{group}` IN ({listed})")
+
+
 def resent_keys(rows: DataFrame, keys: Sequence[str], batch: str) -> DataFrame:
     """The keys that occur in several batches, with their ``first_batch_at`` and ``last_batch_at``.
 

@@ -12,12 +12,15 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from rosterline.operators.joins import lookup
-from rosterline.session import checkpoint
+from rosterline.operators.reshape import with_costly_column
 
 ROWS_PER_SLICE = 200_000
-MAX_SLICES = 20_000
+MAX_SLICES = 10_000
+
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def in_order(
@@ -127,18 +130,21 @@ def _with_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], share: float
 ) -> DataFrame:
     """Add ``_slice``, cutting at a random ``share`` of the rows; null for keys without a cut."""
-    key = F.struct(*keys)
-    position = F.struct(key.alias("key"), F.struct(*order).alias("order"))
-    chosen = rows.sample(share, seed=0).agg(F.sort_array(F.collect_list(position)))
-    cuts = checkpoint(chosen).scalar()
+    position = F.struct(F.struct(*keys).alias("key"), F.struct(*order).alias("order"))
+    chosen = rows.select(position.alias("cut")).sample(share, seed=0)
+    # The cuts become a constant of the plan, so every task and every retry sees the same ones.
+    texts = [row[0] for row in chosen.select(F.to_json("cut", _EXACT_TIMES)).collect()]
+    shape = chosen.schema["cut"].dataType.toNullable()
+    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(shape), _EXACT_TIMES))
 
     def advance(passed: Column, step: Column) -> Column:
-        reached = F.try_element_at(cuts, passed + step) <= position
+        reached = F.try_element_at(cuts, passed + step) <= F.col("_position")
         return F.when(reached, passed + step).otherwise(passed)
 
     # A binary search for the number of cuts at or before the row.
-    steps = F.lit([2**power for power in range(MAX_SLICES.bit_length(), -1, -1)])
-    numbered = rows.withColumn("_slice", F.aggregate(steps, F.lit(0), advance))
-    number = F.col("_slice")
-    key_is_cut = (F.get(cuts, number - 1)["key"] == key) | (F.get(cuts, number)["key"] == key)
-    return numbered.withColumn("_slice", F.when(key_is_cut, number))
+    steps = F.lit([2**power for power in range(len(texts).bit_length(), -1, -1)])
+    rows = with_costly_column(rows, "_position", position.cast(shape))
+    rows = with_costly_column(rows, "_passed", F.aggregate(steps, F.lit(0), advance))
+    passed = F.col("_passed")
+    is_cut = F.col("_position.key").isin(F.get(cuts, passed - 1)["key"], F.get(cuts, passed)["key"])
+    return with_costly_column(rows, "_slice", F.when(is_cut, passed)).drop("_position", "_passed")

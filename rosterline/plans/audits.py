@@ -4,10 +4,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterline.batch import utc_now
 from rosterline.batch.steps import record_audit
+from rosterline.functions import timestamp
+from rosterline.operators.checks import run_suite
 from rosterline.plans import inputs
-from rosterline.plans.increments import two_runs
 from rosterline.providers import audits, layers, records
+from rosterline.providers.suites import audit_checks
 from rosterline.reports import lineage, monitoring
 from rosterline.sources.store import Store
 
@@ -25,18 +28,33 @@ def reject_summary(spark: SparkSession, data_dir: str, location: str | None = No
     """Store reject counts per file and reasons, then refresh them with the newest batch."""
     store = Store(spark, location)
     rejects = layers.rejects(inputs.validated(spark, data_dir), "batch_at")
-    for seen, run_at in two_runs(rejects.select(*audits.REJECT_GROUP, "batch_at"), data_dir):
+    for seen, run_at in inputs.two_runs(rejects.select(*audits.REJECT_GROUP, "batch_at"), data_dir):
         _audit(store, "reject_summary", audits.reject_summary(seen, run_at))
     return store["reject_summary"].read().drop("audited_at")
 
 
+def audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the audited table sizes of every run, newest first."""
+    return monitoring.newest_first(_past_audits(spark, data_dir), "invocation_id", "model_name")
+
+
+def audit_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the failures of the six checks on the two audit tables, which the gate leaves out."""
+    rejects = layers.rejects(inputs.validated(spark, data_dir))
+    tables = {
+        "row_count_audit": _past_audits(spark, data_dir),
+        "reject_summary": audits.reject_summary(rejects, timestamp(utc_now())),
+    }
+    return run_suite(audit_checks(), tables)
+
+
 def volume_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report audited table sizes, newest run first, against their previous and usual growth."""
     return monitoring.volume_drift(_past_audits(spark, data_dir))
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge at every run whether the landing table and each sender were fresh, late or overdue."""
+    """Tell at every run whether the landing table and each sender were fresh, late or overdue."""
     return monitoring.freshness_by_run(
         inputs.table(spark, data_dir, "raw_provider"), inputs.table(spark, data_dir, "load_runs")
     )

@@ -79,6 +79,12 @@ def attribute_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.attribute_changes(_history(spark, data_dir))
 
 
+def history_repair(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Write a copy of the history that answers alike but has no overlaps or needless versions."""
+    repaired = reports.repaired(_history(spark, data_dir))
+    return Store(spark, location).publish("repaired_history", repaired)
+
+
 def network_status_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse the history into each provider's unbroken periods of one network status."""
     return reports.status_spans(_history(spark, data_dir))

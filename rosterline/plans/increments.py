@@ -4,13 +4,10 @@ Records count as loaded at their ``batch_at``, and a run's time is that of its l
 outcome therefore depends on the landing table alone and can be reproduced.
 """
 
-from collections.abc import Iterator
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterline.batch import steps
-from rosterline.functions import timestamp
 from rosterline.plans import inputs
 from rosterline.providers import layers, records
 from rosterline.providers.columns import BRONZE, CLEAN, FILE, REJECTS
@@ -19,22 +16,6 @@ from rosterline.session import checkpoint
 from rosterline.sources.store import Store
 
 
-def last_two_batches(spark: SparkSession, data_dir: str) -> tuple[Column, Column]:
-    """The times of the batch before the newest and of the newest; null where there is none."""
-    batches = inputs.table(spark, data_dir, "raw_provider").select("batch_at").distinct()
-    found = [row.batch_at for row in batches.orderBy(F.desc("batch_at")).take(2)]
-    newest, previous, *_ = [*found, None, None]
-    return timestamp(previous), timestamp(newest)
-
-
-def two_runs(rows: DataFrame, data_dir: str) -> Iterator[tuple[DataFrame, Column]]:
-    """The rows that each of the two runs sees, with their load times, and the run's time."""
-    batch_at = F.col("batch_at")
-    stamped = checkpoint(rows).withColumns({"loaded_at": batch_at, "silver_loaded_at": batch_at})
-    for run_at in last_two_batches(rows.sparkSession, data_dir):
-        yield stamped.where(batch_at <= run_at), run_at
-
-
 def incremental_append(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
@@ -42,7 +23,7 @@ def incremental_append(
     landed = inputs.landed(spark, data_dir)
     bronze = Store(spark, location)["bronze"]
     batch_at = F.col("batch_at")
-    _, newest = last_two_batches(spark, data_dir)
+    _, newest = inputs.last_two_batches(spark, data_dir)
     for offered in (batch_at < newest, batch_at == newest, batch_at == newest):
         steps.load_bronze(bronze, landed.where(offered), batch_at)
     return bronze.read().select(*BRONZE, "loaded_at")
@@ -53,7 +34,7 @@ def incremental_rejects(
 ) -> DataFrame:
     """Validate only new bronze records and log the invalid ones; a replay adds nothing."""
     store = Store(spark, location)
-    first, second = two_runs(records.logged(inputs.bronze(spark, data_dir)), data_dir)
+    first, second = inputs.two_runs(records.logged(inputs.bronze(spark, data_dir)), data_dir)
     for bronze, run_at in (first, second, second):
         steps.load_validated(store["validated"], bronze, run_at)
         steps.load_rejects(store["rejects"], store["validated"].read(), run_at)
@@ -65,7 +46,7 @@ def incremental_survivors(
 ) -> DataFrame:
     """Keep the clean table current by revisiting only providers with new valid records."""
     clean = Store(spark, location)["clean"]
-    for validated, _ in two_runs(_contenders(spark, data_dir), data_dir):
+    for validated, _ in inputs.two_runs(_contenders(spark, data_dir), data_dir):
         steps.load_clean(clean, validated)
     return clean.read()
 
@@ -75,7 +56,7 @@ def incremental_dimension(
 ) -> DataFrame:
     """Merge only new survivors into the dimension; other providers keep their load times."""
     store = Store(spark, location)
-    for validated, run_at in two_runs(_contenders(spark, data_dir), data_dir):
+    for validated, run_at in inputs.two_runs(_contenders(spark, data_dir), data_dir):
         steps.load_clean(store["clean"], validated)
         steps.load_dimension(store["dimension"], store["clean"].read(), run_at)
     return store["dimension"].read()
@@ -87,7 +68,7 @@ def incremental_file_quality(
     """Update only the files a batch touches; a file split across runs keeps one correct row."""
     quality = Store(spark, location)["file_quality"]
     verdicts = inputs.log(spark, data_dir).select(*FILE, "is_valid_record", "batch_at")
-    for validated, run_at in two_runs(verdicts, data_dir):
+    for validated, run_at in inputs.two_runs(verdicts, data_dir):
         steps.load_file_quality(quality, validated, run_at)
     return quality.read()
 

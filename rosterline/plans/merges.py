@@ -7,7 +7,6 @@ from rosterline.operators import merges
 from rosterline.operators.increments import last_deliveries
 from rosterline.operators.schemas import sync_columns
 from rosterline.plans import inputs
-from rosterline.plans.increments import last_two_batches
 from rosterline.providers.columns import DIMENSION_SCHEMA, FEED
 from rosterline.session import checkpoint
 from rosterline.sources.store import Store
@@ -27,7 +26,7 @@ def delete_insert(spark: SparkSession, data_dir: str, location: str | None = Non
     landed = inputs.landed(spark, data_dir).select(*FEED.names, "batch_at")
     store = Store(spark, location)
     keys = ["source_system", "provider_id"]
-    _, newest = last_two_batches(spark, data_dir)
+    _, newest = inputs.last_two_batches(spark, data_dir)
     earlier = last_deliveries(landed.where(F.col("batch_at") < newest), keys, "batch_at")
     stored = store.publish("latest_deliveries", earlier)
     batch = landed.where(F.col("batch_at") == newest)

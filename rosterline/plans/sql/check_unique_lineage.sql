@@ -13,7 +13,8 @@ FROM (
     SELECT
         batch_at,
         [source_system, source_file_name, source_record_number] AS lineage,
-        md5(array_to_string([ifnull(part, null_part) FOR part IN lineage], '-')) AS bronze_record_key
+        md5(array_to_string([ifnull(part, null_part) FOR part IN lineage], '-'))
+            AS bronze_record_key
     FROM raw_provider, key_parts
 )
 GROUP BY bronze_record_key

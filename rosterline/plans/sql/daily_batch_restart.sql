@@ -8,5 +8,8 @@ SELECT
     count(*) FILTER (survives) AS dimension_rows,
     count(source_system || source_file_name) AS quality_records,
     max(ingested_at) FILTER (survives) AS newest_source_ingested_at
-FROM (SELECT *, precedence IN (SELECT precedence FROM logged_survivors) AS survives FROM logged_records)
+FROM (
+    SELECT *, precedence IN (SELECT precedence FROM logged_survivors) AS survives
+    FROM logged_records
+)
 GROUP BY source_system

@@ -6,7 +6,8 @@ limits AS (
         (30, ['phone']),
         (50, ['provider_id', 'provider_type', 'network_status', 'source_record_number']),
         (100, ['provider_first_name', 'provider_last_name', 'city', 'source_system']),
-        (255, ['organization_name', 'address_line_1', 'address_line_2', 'email', 'source_file_name'])
+        (255, ['organization_name', 'address_line_1', 'address_line_2', 'email',
+            'source_file_name'])
     ) AS declared(max_length, names)
 ),
 cells AS (
@@ -15,7 +16,8 @@ cells AS (
     UNPIVOT (value FOR column_name IN (COLUMNS(* EXCLUDE (ingested_at, batch_at, lineage))))
 )
 SELECT lineage.*, batch_at, column_name, violation, length(value)::INTEGER AS value_length
-FROM cells JOIN limits USING (column_name), (VALUES ('TOO_LONG'), ('NOT_INTEGER')) AS kinds(violation)
+FROM cells JOIN limits USING (column_name),
+    (VALUES ('TOO_LONG'), ('NOT_INTEGER')) AS kinds(violation)
 WHERE CASE violation
     WHEN 'TOO_LONG' THEN length(value) > max_length
     ELSE column_name = 'source_record_number'

@@ -7,5 +7,8 @@ SELECT
     count(*) FILTER (is_logged AND NOT is_valid_record) AS rejected,
     count(*) FILTER (is_logged AND is_valid_record AND NOT survives) AS superseded,
     count(*) FILTER (survives) AS published
-FROM (SELECT *, precedence IN (SELECT precedence FROM logged_survivors) AS survives FROM judged_records)
+FROM (
+    SELECT *, precedence IN (SELECT precedence FROM logged_survivors) AS survives
+    FROM judged_records
+)
 GROUP BY ALL

@@ -13,7 +13,8 @@ starts AS (
             AND valid_from < own.valid_from AND until >= own.valid_from
     )
 )
-SELECT npi, network_status, span_from, nullif(max(until), 'infinity') AS span_to, count(*) AS versions
+SELECT
+    npi, network_status, span_from, nullif(max(until), 'infinity') AS span_to, count(*) AS versions
 FROM (
     SELECT *, (
         SELECT max(span_from) FROM starts

@@ -1,6 +1,8 @@
 -- uses: judged_records
 WITH RECURSIVE
-filed AS (SELECT DISTINCT source_system, provider_id, npi FROM judged_records WHERE is_valid_record),
+filed AS (
+    SELECT DISTINCT source_system, provider_id, npi FROM judged_records WHERE is_valid_record
+),
 linking AS (FROM filed WHERE provider_id <> '' AND npi <> repeat(npi[1], 10)),
 links AS (
     SELECT DISTINCT one.npi, other.npi AS neighbour

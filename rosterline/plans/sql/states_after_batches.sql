@@ -9,7 +9,9 @@ FROM (
         tin, provider_display_name, taxonomy_code, credential, network_status, address_line_1,
         city, state, zip5, phone, email
     ] AS tracked
-    FROM (SELECT DISTINCT npi, batch_at AS seen_at FROM logged_records WHERE is_valid_record) AS seen
+    FROM (
+        SELECT DISTINCT npi, batch_at AS seen_at FROM logged_records WHERE is_valid_record
+    ) AS seen
     JOIN logged_records AS known
         ON known.npi = seen.npi AND known.batch_at <= seen_at AND known.is_valid_record
     ORDER BY precedence

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from rosterline.functions import (
     digits_only,
     identifier_digits,
+    key_text,
     matches_whole,
     parse_int,
     surrogate_key,
     title_case,
 )
-from rosterline.operators.increments import new_rows
+from rosterline.operators.increments import in_groups_of, new_rows
 from rosterline.operators.rules import Rule, apply_rules
 from rosterline.providers.columns import (
     EMAIL_FORMAT,
@@ -51,7 +52,12 @@ def to_bronze(landed: DataFrame) -> DataFrame:
 
 
 def logged(bronze: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """The records that the log takes: those whose lineage is in no earlier ``batch_at``."""
+    """The records that the log takes: their lineage is not ``stored`` or in an earlier batch.
+
+    Only the stored records of the offered files are looked at, however long the log has grown.
+    """
+    if stored is not None:
+        stored = in_groups_of(stored, bronze, "file_hash")
     return new_rows(bronze, [RECORD_KEY], "batch_at", stored)
 
 
@@ -110,6 +116,8 @@ def _bronze_forms() -> dict[str, Column]:
         "email": F.lower("email"),
         "source_record_number": parse_int("source_record_number"),
         RECORD_KEY: surrogate_key(*LINEAGE),
+        # Taken from the key's own text, so that records with one key always agree in it.
+        "file_hash": F.xxhash64(F.rtrim(key_text(*LINEAGE), F.lit("0123456789 "))),
     }
 
 

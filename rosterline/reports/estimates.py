@@ -16,7 +16,8 @@ _FREQUENCY_COUNTERS = 10_000
 
 def provider_counts(landed: DataFrame) -> DataFrame:
     """Records and estimated distinct NPIs and TINs per sender and month, and their totals."""
-    sketches = landed.groupBy("source_system", month_of(F.col("batch_at")).alias("month_start")).agg(
+    month = month_of(F.col("batch_at")).alias("month_start")
+    sketches = landed.groupBy("source_system", month).agg(
         F.count("*").alias("records"),
         F.hll_sketch_agg(_identifier("npi", 10), _SKETCH_BITS).alias("npis"),
         F.hll_sketch_agg(_identifier("tin", 9), _SKETCH_BITS).alias("tins"),
@@ -57,7 +58,8 @@ def frequent_identifiers(standardized: DataFrame, share: float = 0.0015) -> Data
         # Twice as many as can reach the share, which leaves room for null and for overestimates.
         wanted = F.lit(round(2 / share))
         value = F.nullif(name, F.lit(""))
-        return F.call_function("approx_top_k", value, wanted, F.lit(_FREQUENCY_COUNTERS)).alias(name)
+        found = F.call_function("approx_top_k", value, wanted, F.lit(_FREQUENCY_COUNTERS))
+        return found.alias(name)
 
     return (
         standardized.agg(F.count("*").alias("records"), *map(commonest, columns))
@@ -80,7 +82,9 @@ def source_overlap(landed: DataFrame) -> DataFrame:
     senders = number_rows(sketches, ["source_system"], "position")
     earlier = senders.toDF("system_a", "npis_a", "position")
     later = senders.where("position > 1").selectExpr(
-        "source_system AS system_b", "npis AS npis_b", "explode(sequence(1, position - 1)) AS position"
+        "source_system AS system_b",
+        "npis AS npis_b",
+        "explode(sequence(1, position - 1)) AS position",
     )
     either = F.theta_sketch_estimate(F.theta_union("npis_a", "npis_b", _SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("npis_a", "npis_b"))

@@ -11,6 +11,8 @@ from rosterline.operators.point_in_time import VersionFinder
 from rosterline.operators.ranking import first_per_key
 from rosterline.operators.reshape import findings
 from rosterline.providers.columns import NPI_FORMAT, TRACKED
+from rosterline.providers.history import tracking_of
+from rosterline.session import checkpoint
 
 _VERSION_ORDER = ["valid_from", "version_id"]
 
@@ -21,15 +23,17 @@ def answer_lookups(requests: DataFrame, finder: VersionFinder) -> DataFrame:
     Adds the struct ``version`` and ``outcome``: found, not_covered, unknown_npi or bad_request.
     The NPI is returned as its digits.
     """
-    answers = finder.find(requests.withColumn("npi", identifier_digits("npi")), "lookup_id", "as_of")
+    requests = requests.withColumn("npi", identifier_digits("npi"))
+    is_bad = F.isnull("npi") | F.isnull("as_of") | ~matches_whole("npi", NPI_FORMAT)
     outcome = (
-        F.when(F.isnull("npi") | F.isnull("as_of") | ~matches_whole("npi", NPI_FORMAT), "bad_request")
+        F.when(is_bad, "bad_request")
         .when(~F.col("is_known_key"), "unknown_npi")
         .when(F.isnull("version"), "not_covered")
         .otherwise("found")
     )
     return (
-        answers.withColumn("outcome", outcome)
+        finder.find(requests, "lookup_id", "as_of")
+        .withColumn("outcome", outcome)
         .withColumn("version", F.when(F.col("outcome") == "found", F.col("version")))
         .drop("is_known_key")
     )
@@ -72,6 +76,42 @@ def attribute_changes(history: DataFrame) -> DataFrame:
     return findings(paired.where(before.isNotNull()), version, cases)
 
 
+def repaired(history: DataFrame) -> DataFrame:
+    """The history without overlaps, empty intervals or needless versions.
+
+    Every lookup finds the same tracked values as before, so gaps stay gaps. Each row names the
+    ``stored_version_id`` that was in force when it starts.
+    """
+    ends = F.explode(F.array("valid_from", "valid_to")).alias("since")
+    instants = history.select("npi", ends).dropna().withColumn("instant", F.struct("npi", "since"))
+    versions = history.select("npi", *_VERSION_ORDER, "valid_to", F.struct(*TRACKED).alias("state"))
+    timeline = (
+        VersionFinder(versions, tracking_of(versions))
+        .find(instants, "instant", "since")
+        .select("npi", "since", "version.state", "version.version_id")
+    )
+    changes = (
+        in_order(checkpoint(timeline), ["npi"], ["since"])
+        .previous("before", "state")
+        .result()
+        .where("NOT before.state <=> state")
+        .drop("before")
+    )
+    return (
+        in_order(checkpoint(changes), ["npi"], ["since"])
+        .next("after", "since")
+        .result()
+        .where(F.isnotnull("state"))
+        .select(
+            "npi",
+            F.col("version_id").alias("stored_version_id"),
+            "state.*",
+            F.col("since").alias("valid_from"),
+            F.col("after.since").alias("valid_to"),
+        )
+    )
+
+
 def status_spans(history: DataFrame) -> DataFrame:
     """Each provider's unbroken periods in one network status; an endless one has no ``span_to``.
 

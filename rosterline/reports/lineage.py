@@ -175,7 +175,8 @@ def late_arrivals(log: DataFrame) -> DataFrame:
     """Valid records that came in a later batch than a newer record of the same provider."""
     columns = ["npi", RECORD_KEY, *LINEAGE, "batch_at", "ingested_at"]
     timed = checkpoint(log.where("is_valid_record AND ingested_at IS NOT NULL").select(columns))
-    earlier = Window.partitionBy("npi").orderBy("batch_at").rowsBetween(Window.unboundedPreceding, -1)
+    by_batch = Window.partitionBy("npi").orderBy("batch_at")
+    earlier = by_batch.rowsBetween(Window.unboundedPreceding, -1)
     overtaken_batches = (
         timed.groupBy("npi", "batch_at")
         .agg(F.min("ingested_at").alias("oldest"), F.max("ingested_at").alias("newest"))

@@ -51,6 +51,11 @@ def freshness_by_run(
     )
 
 
+def newest_first(audit: DataFrame, *then_by: str) -> DataFrame:
+    """An audit table for reading: without its key, and with the latest run at the top."""
+    return audit.drop("audit_key").orderBy(F.desc("audited_at"), *then_by)
+
+
 def volume_drift(row_count_audit: DataFrame, usual_runs: int = 7) -> DataFrame:
     """Audited row counts, newest run first, with each table's latest and usual growth."""
     in_time = Window.partitionBy("model_name").orderBy("audited_at", "invocation_id")
@@ -102,7 +107,7 @@ def degraded_files(
     def product(one: str, other: str) -> Column:
         return F.col(one).cast("decimal(15,0)") * F.col(other).cast("decimal(15,0)")
 
-    # Both rates over a common denominator, since rounding would misjudge a file right at the margin.
+    # Both rates over a common denominator, since rounding would misjudge a file at the margin.
     excess = product("rejected_records", "baseline_records") - product(
         "baseline_rejected", "total_records"
     )

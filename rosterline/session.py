@@ -10,17 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterline.sources.folders import Folder
 
+# What the jobs are tuned for. Their results don't depend on any of these.
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A batch is dozens of queries that share most of their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every column doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str = "rosterline") -> SparkSession:
-    """Start a session with the settings the jobs are tuned for; spark-submit supplies the rest."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    """Start a session with ``SETTINGS``; spark-submit supplies the master and the resources."""
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,6 +57,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks should share work that is much larger than the rows it starts from.
+
+    Adaptive execution sizes tasks by their input alone, and would leave such work to very few.
+    """
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order.
 

@@ -5,11 +5,18 @@ tests compare each job with its statement.
 """
 
 import re
+from functools import cache
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 _PACKAGES = ("rosterline.plans", "rosterline.streaming")
 
 
+def has_statement(name: str) -> bool:
+    """Whether there is a ``<name>.sql``."""
+    return name in _paths()
+
+
 def statement(name: str) -> str:
     """The complete query in ``<name>.sql``."""
     return complete(_text(name))
@@ -30,8 +37,13 @@ def _used_by(query: str) -> list[str]:
 
 
 def _text(name: str) -> str:
-    for package in _PACKAGES:
-        path = files(package) / "sql" / f"{name}.sql"
-        if path.is_file():
-            return path.read_text(encoding="utf-8")
-    raise LookupError(f"there is no statement called {name}")
+    return _paths()[name].read_text(encoding="utf-8")
+
+
+@cache
+def _paths() -> dict[str, Traversable]:
+    return {
+        path.name.removesuffix(".sql"): path
+        for package in _PACKAGES
+        for path in (files(package) / "sql").iterdir()
+    }

@@ -32,8 +32,8 @@ def replay(rows: DataFrame, arrival: str, job: Callable[[str], DataStreamWriter]
         rows.write.parquet((waiting / "increment=0").path)
     else:
         duration = (last - first) // INCREMENTS + 1
-        numbered = rows.withColumn("increment", F.call_function("div", time - first, F.lit(duration)))
-        numbered.write.partitionBy("increment").parquet(waiting.path)
+        period = F.call_function("div", time - first, F.lit(duration))
+        rows.withColumn("increment", period).write.partitionBy("increment").parquet(waiting.path)
 
     inbox.create()
     for number in range(INCREMENTS):

@@ -15,7 +15,7 @@ from pyspark.sql.types import TimestampNTZType
 from rosterline.batch import steps, utc_now
 from rosterline.functions import timestamp
 from rosterline.operators.joins import with_keys_of, without_keys_of
-from rosterline.operators.merges import delete_insert
+from rosterline.operators.merges import combine_upsert, delete_insert
 from rosterline.operators.point_in_time import VersionFinder
 from rosterline.operators.rules import split_valid
 from rosterline.providers import layers, records
@@ -98,9 +98,9 @@ def provider_history(feed: DataFrame, store: Store) -> DataStreamWriter:
 
     def extend(increment: DataFrame, number: int) -> None:
         fresh = records.logged(records.to_bronze(increment), seen.read() if seen.exists() else None)
-        fresh = checkpoint(records.validate(fresh).select(*CLEAN, "batch_at", "is_valid_record"))
-        valid = fresh.where("is_valid_record").drop("is_valid_record")
-        contenders = _with_stored_rivals(leaders, valid)
+        valid, _ = split_valid(records.validate(fresh))
+        best_of_batch = layers.latest_records(valid.select(*CLEAN, "batch_at"), ["npi", "batch_at"])
+        contenders = _with_stored_rivals(leaders, best_of_batch)
 
         states = states_by_batch(contenders)
         if history.exists():
@@ -108,8 +108,8 @@ def provider_history(feed: DataFrame, store: Store) -> DataStreamWriter:
         else:
             versions = PROVIDER_TRACKING.chain(states)
         history.replace(versions, _label(number))
-        _upsert(leaders, layers.latest_records(contenders), ["npi"])
-        seen.append(fresh.select(RECORD_KEY))
+        _upsert(leaders, checkpoint(layers.latest_records(contenders)), ["npi"])
+        seen.append(fresh.select(RECORD_KEY, "file_hash"))
 
     return _writer(feed, store, "provider_history", extend)
 
@@ -117,16 +117,26 @@ def provider_history(feed: DataFrame, store: Store) -> DataStreamWriter:
 def file_quality(feed: DataFrame, store: Store) -> DataStreamWriter:
     """Keep ``file_quality`` current while files are still arriving.
 
-    Spark's state store holds the running counts and hands over those an increment changed.
+    Each increment's counts are added to the stored ones. Files are too many, and stay open too
+    long, to be held as streaming state as well.
     """
-    counts = layers.file_quality(_validated(feed))
-    return _running_totals(counts, store, "file_quality", list(FILE))
+    quality = store["file_quality"]
+
+    def add(increment: DataFrame, number: int) -> None:
+        counts = layers.file_quality(_validated(increment))
+        if quality.exists():
+            stored = quality.read_like(counts)
+            counts = combine_upsert(stored, checkpoint(counts), FILE, layers.add_up_file_quality)
+        quality.replace(counts, _label(number))
+
+    return _writer(feed, store, "file_quality", add)
 
 
 def reject_windows(feed: DataFrame, store: Store, days: int = 7) -> DataStreamWriter:
     """Keep ``reject_windows``: each sender's reject rate over ``days``, starting every midnight.
 
-    Records count by their own time, so a late one corrects the windows it belongs to.
+    Records count by their own time, so a late one corrects the windows it belongs to. Spark's
+    state store holds the running counts, one row per sender and day.
     """
     window = F.window("ingested_at", f"{days} days", "1 day")
     rates = (
@@ -145,9 +155,13 @@ def reject_windows(feed: DataFrame, store: Store, days: int = 7) -> DataStreamWr
             "rejected_records / total_records AS reject_rate",
         )
     )
-    # Inside a struct a null sender equals itself, so its windows are replaced like any other.
-    keyed = rates.withColumn("window_key", F.struct("window_start", "source_system"))
-    return _running_totals(keyed, store, "reject_windows", ["window_key"])
+
+    def upsert(changed: DataFrame, _: int) -> None:
+        # Inside a struct a null sender equals itself, so its windows are replaced like any other.
+        keyed = changed.withColumn("window_key", F.struct("window_start", "source_system"))
+        _upsert(store["reject_windows"], checkpoint(keyed), ["window_key"])
+
+    return _writer(rates, store, "reject_windows", upsert).outputMode("update")
 
 
 def lookup_answers(requests: DataFrame, history: DataFrame, store: Store) -> DataStreamWriter:
@@ -186,6 +200,7 @@ def _label(number: int) -> str:
 
 def _with_stored_rivals(table: Table, arrivals: DataFrame) -> DataFrame:
     """The arrivals, and the stored row of each provider among them."""
+    arrivals = checkpoint(arrivals)
     if not table.exists():
         return arrivals
     return with_keys_of(table.read_like(arrivals), arrivals, ["npi"]).unionByName(arrivals)
@@ -195,15 +210,6 @@ def _upsert(table: Table, rows: DataFrame, keys: list[str]) -> None:
     table.replace(delete_insert(table.read_like(rows), rows, keys) if table.exists() else rows)
 
 
-def _running_totals(
-    totals: DataFrame, store: Store, name: str, keys: list[str]
-) -> DataStreamWriter:
-    def upsert(changed: DataFrame, _: int) -> None:
-        _upsert(store[name], checkpoint(changed), keys)
-
-    return _writer(totals, store, name, upsert).outputMode("update")
-
-
 def _writer(
     stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:

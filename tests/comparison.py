@@ -12,7 +12,8 @@ def connect(data_dir: str):
     """A private in-memory DuckDB with one view per table of the folder."""
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
-        connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 
