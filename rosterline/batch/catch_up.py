@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.functions import timestamp
-from rosterline.operators.increments import EARLIEST_MARK, above_mark
+from rosterline.operators.increments import above_mark
 from rosterline.operators.reshape import union_all
 from rosterline.operators.schemas import compare_schemas, has_column
 from rosterline.sources.store import Table
@@ -39,8 +39,7 @@ def catch_up(
     offered = upstream.select(F.col(loaded_at).alias("offered"))
     times = union_all([offered, stored.select(F.col(mark).alias("held"))])
     earliest, latest, held = times.agg(F.min("offered"), F.max("offered"), F.max("held")).first()
-    held = held or EARLIEST_MARK
-    if earliest is None or earliest > held:
+    if earliest is None or held is None or earliest > held:
         table.replace(derive(upstream))
         return
 

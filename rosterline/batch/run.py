@@ -42,7 +42,7 @@ def utc_now() -> datetime:
 
 def run_batch(
     feed: DataFrame,
-    location: str,
+    location: str | Store,
     run_id: str,
     run_at: datetime,
     *,
@@ -65,7 +65,7 @@ def run_batch(
     log.info("run %s started", run_id)
     if strict:
         FEED.enforce(feed)
-    store = Store(feed.sparkSession, location)
+    store = location if isinstance(location, Store) else Store(feed.sparkSession, location)
     load_layers(feed, store, run_at, full_refresh=full_refresh, on_loaded=on_loaded)
 
     tables = {name: store[name].read() for name in LAYERS}

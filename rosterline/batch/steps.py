@@ -10,14 +10,13 @@ from rosterline.batch.catch_up import catch_up
 from rosterline.functions import timestamp
 from rosterline.operators.checks import failed_checks, run_suite
 from rosterline.operators.increments import refuse_backdated
-from rosterline.operators.merges import combine_upsert, delete_insert
+from rosterline.operators.merges import combine_upsert, delete_insert, upsert
 from rosterline.operators.reshape import union_all
 from rosterline.operators.schemas import has_column
 from rosterline.providers import layers, records
 from rosterline.providers.columns import BRONZE, FILE, VALIDATED
 from rosterline.providers.history import PROVIDER_TRACKING, tracking_of
 from rosterline.providers.suites import audit_checks
-from rosterline.session import checkpoint
 from rosterline.sources.store import Store, Table
 
 
@@ -87,9 +86,7 @@ def load_clean(table: Table, validated: DataFrame, rebuild: bool = False) -> Non
         loaded_at="silver_loaded_at",
         mark="silver_loaded_at",
         derive=lambda rows: layers.survivors(rows, "silver_loaded_at"),
-        absorb=_merge_into(
-            table, lambda old, new: combine_upsert(old, new, ["npi"], layers.latest_records)
-        ),
+        absorb=lambda rows: table.merge(rows, combine_upsert, ["npi"], layers.latest_records),
         rebuild=rebuild,
     )
 
@@ -104,7 +101,7 @@ def load_dimension(table: Table, clean: DataFrame, run_at: Column, rebuild: bool
         derive=lambda rows: layers.to_dimension(
             rows, "silver_loaded_at", run_at.alias("gold_loaded_at")
         ),
-        absorb=_merge_into(table, lambda old, new: delete_insert(old, new, ["npi"])),
+        absorb=lambda rows: table.merge(rows, upsert, ["npi"]),
         rebuild=rebuild,
     )
 
@@ -130,7 +127,7 @@ def load_file_quality(
         derive=lambda rows: layers.file_quality(
             rows, max_silver_loaded_at=F.max("silver_loaded_at"), gold_loaded_at=run_at
         ),
-        absorb=_merge_into(table, lambda old, new: combine_upsert(old, new, FILE, add_up)),
+        absorb=lambda rows: table.merge(rows, combine_upsert, FILE, add_up),
         rebuild=rebuild,
     )
 
@@ -149,10 +146,7 @@ def snapshot_history(table: Table, dimension: DataFrame, at: datetime) -> None:
 def record_audit(store: Store, name: str, rows: DataFrame) -> list[str]:
     """Store audit rows in place of those with the same ``audit_key``; return the failed checks."""
     table = store[name]
-    if table.exists():
-        _merge_into(table, lambda old, new: delete_insert(old, new, ["audit_key"]))(rows)
-    else:
-        table.replace(rows)
+    table.merge(rows, delete_insert, ["audit_key"])
     return failed_checks(run_suite({name: audit_checks()[name]}, {name: table.read()}))
 
 
@@ -161,12 +155,3 @@ def _append_to_log(table: Table, loaded_at: str) -> Callable[[DataFrame], None]:
         table.append(refuse_backdated(rows, table.read(), loaded_at) if table.exists() else rows)
 
     return append
-
-
-def _merge_into(
-    table: Table, merge: Callable[[DataFrame, DataFrame], DataFrame]
-) -> Callable[[DataFrame], None]:
-    def upsert(rows: DataFrame) -> None:
-        table.replace(merge(table.read_like(rows), checkpoint(rows)))
-
-    return upsert

@@ -32,8 +32,8 @@ def refuse_backdated(rows: DataFrame, stored: DataFrame, column: str) -> DataFra
     Tables further on would never see such a row, because it lies below their marks.
     """
     message = f"new rows must have a later {column} than the stored ones; use a later run time"
-    is_later = F.col(column) > high_water_mark(stored, column)
-    checked = F.when(is_later, F.col(column)).otherwise(F.raise_error(message))
+    is_backdated = F.col(column) <= stored.agg(F.max(column)).scalar()
+    checked = F.when(is_backdated, F.raise_error(message)).otherwise(F.col(column))
     return rows.withColumn(column, checked)
 
 

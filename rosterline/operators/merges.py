@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from rosterline.operators.joins import with_keys_of, without_keys_of
+from rosterline.operators.joins import lookup, without_keys_of
 from rosterline.operators.schemas import has_column
 from rosterline.session import checkpoint
 
@@ -15,13 +15,10 @@ class DuplicateKeyError(ValueError):
     """A merge source holds a key more than once, so the outcome would be arbitrary."""
 
 
-def delete_insert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace all target rows of every key in the batch by the batch's rows.
-
-    With one batch row per key this is an upsert of whole rows. Rows whose key has a null part
-    replace nothing and are never replaced.
-    """
-    return without_keys_of(target, batch, keys).unionByName(batch)
+def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Put the batch's rows in place of the target's. Both hold one whole row per key."""
+    kept = target.join(batch.select(*keys), list(keys), "left_anti")
+    return batch.unionByName(kept)
 
 
 def combine_upsert(
@@ -30,12 +27,23 @@ def combine_upsert(
     keys: Sequence[str],
     combine: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Upsert the keys of a batch, letting ``combine`` reduce their stored and new rows to one.
+    """Like ``upsert``, but ``combine`` reduces the stored and the new row of a key to one.
 
     Stored rows of other keys pass through as they are.
     """
-    touched = with_keys_of(target, batch, keys).unionByName(batch)
-    return without_keys_of(target, batch, keys).unionByName(combine(touched))
+    batch = checkpoint(batch)
+    touched, kept = (
+        lookup(target, batch.select(*keys), keys, how) for how in ("left_semi", "left_anti")
+    )
+    return kept.unionByName(combine(touched.unionByName(batch)))
+
+
+def delete_insert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Replace all target rows of every key in the batch by the batch's rows, however many.
+
+    Rows whose key has a null part replace nothing and are never replaced.
+    """
+    return without_keys_of(target, batch, keys).unionByName(batch)
 
 
 def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Whole batch runs over the landing table, and the gate that judges them."""
 
 import uuid
+from collections.abc import Callable
 from contextlib import suppress
 from datetime import datetime
 
@@ -92,13 +93,8 @@ def daily_batch_restart(
     load_layers(landed.where(~is_newest), store, utc_now())
 
     for last_table in ("bronze", "clean", None):
-
-        def stop(name: str, last_table: str | None = last_table) -> None:
-            if name == last_table:
-                raise _Interrupted(name)
-
         with suppress(_Interrupted):
-            _run(landed.where(is_newest), store, on_loaded=stop)
+            _run(landed.where(is_newest), store.location, on_loaded=_stop_after(last_table))
 
     stored = union_all(
         store[name].read().withColumn("table_name", F.lit(name)) for name in _SIZE_COLUMNS
@@ -157,5 +153,13 @@ def gate_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdict(quality_gate(spark, data_dir), latest_run, "Provider", ALERT_RECIPIENTS)
 
 
-def _run(feed: DataFrame, store: Store, **options) -> RunReport:
-    return run_batch(feed, store.location, str(uuid.uuid4()), utc_now(), **options)
+def _run(feed: DataFrame, location: str | Store, **options) -> RunReport:
+    return run_batch(feed, location, str(uuid.uuid4()), utc_now(), **options)
+
+
+def _stop_after(last_table: str | None) -> Callable[[str], None]:
+    def on_loaded(name: str) -> None:
+        if name == last_table:
+            raise _Interrupted(name)
+
+    return on_loaded

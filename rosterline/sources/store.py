@@ -12,6 +12,7 @@ a time may write to a table.
 """
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -29,7 +30,7 @@ class Table:
 
     def __init__(self, folder: Folder):
         self._folder = folder
-        self._schemas: dict[str, StructType] = {}
+        self._newest_schema: dict[str, StructType] = {}
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -42,9 +43,9 @@ class Table:
             raise FileNotFoundError(f"no table has been written at {self._folder.path}")
         spark = self._folder.spark
         paths = [(self._folder / name).path for name in current]
-        if current[-1] not in self._schemas:
-            self._schemas[current[-1]] = spark.read.parquet(paths[-1]).schema
-        return spark.read.schema(self._schemas[current[-1]]).parquet(*paths)
+        if current[-1] not in self._newest_schema:
+            self._newest_schema = {current[-1]: spark.read.parquet(paths[-1]).schema}
+        return spark.read.schema(self._newest_schema[current[-1]]).parquet(*paths)
 
     def read_like(self, template: DataFrame) -> DataFrame:
         """The table's rows in the columns of ``template``; no rows if it is still unwritten."""
@@ -71,6 +72,15 @@ class Table:
         else:
             self._write(rows, _ADDED, label)
 
+    def merge(
+        self, rows: DataFrame, how: Callable[..., DataFrame], *options, label: str | None = None
+    ) -> None:
+        """Replace the table by ``how(stored, rows, *options)``, in the columns of ``rows``.
+
+        ``how`` is one of the merge operators. An unwritten table simply takes the rows.
+        """
+        self.replace(how(self.read_like(rows), rows, *options) if self.exists() else rows, label)
+
     def compact(self) -> None:
         """Rewrite many small appends as well-sized files."""
         self.replace(self.read().hint("rebalance"))
@@ -92,7 +102,7 @@ class Table:
         name = ".".join(filter(None, [f"{number:08d}", kind, uuid.uuid4().hex[:8], label]))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet((self._folder / name).path)
-        self._schemas[name] = rows.schema
+        self._newest_schema = {name: rows.schema}
 
 
 class Store:

@@ -15,7 +15,7 @@ from pyspark.sql.types import TimestampNTZType
 from rosterline.batch import steps, utc_now
 from rosterline.functions import timestamp
 from rosterline.operators.joins import with_keys_of, without_keys_of
-from rosterline.operators.merges import combine_upsert, delete_insert
+from rosterline.operators.merges import combine_upsert, upsert
 from rosterline.operators.point_in_time import VersionFinder
 from rosterline.operators.rules import split_valid
 from rosterline.providers import layers, records
@@ -74,18 +74,18 @@ def current_dimension(feed: DataFrame, store: Store) -> DataStreamWriter:
     Arrivals compete with their providers' stored survivors, so a repeat changes no value.
     """
 
-    def upsert(increment: DataFrame, _: int) -> None:
+    def publish(increment: DataFrame, _: int) -> None:
         now = timestamp(utc_now())
         arrivals = layers.survivors(_validated(increment), now.alias("silver_loaded_at"))
         winners = checkpoint(layers.latest_records(_with_stored_rivals(store["clean"], arrivals)))
         published = layers.to_dimension(winners, "silver_loaded_at", now.alias("gold_loaded_at"))
         side_by_side(
             increment.sparkSession,
-            lambda: _upsert(store["clean"], winners, ["npi"]),
-            lambda: _upsert(store["dimension"], published, ["npi"]),
+            lambda: store["clean"].merge(winners, upsert, ["npi"]),
+            lambda: store["dimension"].merge(published, upsert, ["npi"]),
         )
 
-    return _writer(feed, store, "current_dimension", upsert)
+    return _writer(feed, store, "current_dimension", publish)
 
 
 def provider_history(feed: DataFrame, store: Store) -> DataStreamWriter:
@@ -108,7 +108,7 @@ def provider_history(feed: DataFrame, store: Store) -> DataStreamWriter:
         else:
             versions = PROVIDER_TRACKING.chain(states)
         history.replace(versions, _label(number))
-        _upsert(leaders, checkpoint(layers.latest_records(contenders)), ["npi"])
+        leaders.merge(layers.latest_records(contenders), upsert, ["npi"])
         seen.append(fresh.select(RECORD_KEY, "file_hash"))
 
     return _writer(feed, store, "provider_history", extend)
@@ -120,14 +120,11 @@ def file_quality(feed: DataFrame, store: Store) -> DataStreamWriter:
     Each increment's counts are added to the stored ones. Files are too many, and stay open too
     long, to be held as streaming state as well.
     """
-    quality = store["file_quality"]
 
     def add(increment: DataFrame, number: int) -> None:
         counts = layers.file_quality(_validated(increment))
-        if quality.exists():
-            stored = quality.read_like(counts)
-            counts = combine_upsert(stored, checkpoint(counts), FILE, layers.add_up_file_quality)
-        quality.replace(counts, _label(number))
+        add_up = layers.add_up_file_quality
+        store["file_quality"].merge(counts, combine_upsert, FILE, add_up, label=_label(number))
 
     return _writer(feed, store, "file_quality", add)
 
@@ -156,12 +153,12 @@ def reject_windows(feed: DataFrame, store: Store, days: int = 7) -> DataStreamWr
         )
     )
 
-    def upsert(changed: DataFrame, _: int) -> None:
+    def correct(changed: DataFrame, _: int) -> None:
         # Inside a struct a null sender equals itself, so its windows are replaced like any other.
         keyed = changed.withColumn("window_key", F.struct("window_start", "source_system"))
-        _upsert(store["reject_windows"], checkpoint(keyed), ["window_key"])
+        store["reject_windows"].merge(checkpoint(keyed), upsert, ["window_key"])
 
-    return _writer(rates, store, "reject_windows", upsert).outputMode("update")
+    return _writer(rates, store, "reject_windows", correct).outputMode("update")
 
 
 def lookup_answers(requests: DataFrame, history: DataFrame, store: Store) -> DataStreamWriter:
@@ -206,10 +203,6 @@ def _with_stored_rivals(table: Table, arrivals: DataFrame) -> DataFrame:
     return with_keys_of(table.read_like(arrivals), arrivals, ["npi"]).unionByName(arrivals)
 
 
-def _upsert(table: Table, rows: DataFrame, keys: list[str]) -> None:
-    table.replace(delete_insert(table.read_like(rows), rows, keys) if table.exists() else rows)
-
-
 def _writer(
     stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
