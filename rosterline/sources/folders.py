@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -32,6 +33,12 @@ class Folder:
         summary = self._file_system.getContentSummary(self._hadoop_path)
         return summary.getFileCount(), summary.getLength()
 
+    def row_groups(self) -> int:
+        """How many row groups the Parquet file at the path has."""
+        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(reader.open(self._file_system.getConf(), self._hadoop_path)) as file:
+            return file.getRowGroups().size()
+
     def create(self) -> None:
         """Make the folder and its parents."""
         if not self._file_system.mkdirs(self._hadoop_path):

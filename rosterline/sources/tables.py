@@ -2,13 +2,14 @@
 
 import json
 from collections.abc import Iterable, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterline.sources.folders import Folder
 
-_ROW_GROUP_BYTES = 128 * 2**20
+_FEW_FILES = 8
 _LEAST_BYTES_PER_TASK = 256 * 2**10
 
 
@@ -20,14 +21,16 @@ def read_table(spark: SparkSession, name_or_path: str) -> DataFrame:
 def read_spread(spark: SparkSession, path: str) -> DataFrame:
     """Read Parquet data for work that is heavy per row.
 
-    One task reads each row group, so a table of a few modest files would leave most cores idle
-    while its text is cleaned. Only such a table is dealt out again; a large one is not shuffled.
+    One task reads each row group, so a table of very few would leave most cores idle while its
+    text is cleaned. Only such a table is dealt out again; a large one is never shuffled.
     """
     rows = spark.read.parquet(path)
     files, size = Folder(spark, path).files_and_bytes()
-    readers = max(files, size // _ROW_GROUP_BYTES, 1)
     tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 2 * readers else rows
+    if files > _FEW_FILES or tasks <= 2:
+        return rows
+    row_groups = sum(Folder(spark, unquote(file)).row_groups() for file in rows.inputFiles())
+    return rows.repartition(tasks) if tasks > 2 * row_groups else rows
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping], fields: str) -> DataFrame:

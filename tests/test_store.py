@@ -2,6 +2,9 @@
 
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from rosterline.operators import merges
@@ -9,7 +12,7 @@ from rosterline.operators.increments import above_mark, high_water_mark
 from rosterline.operators.schemas import compare_schemas, sync_columns
 from rosterline.session import scratch_folder, shared_folder
 from rosterline.sources.store import Store
-from rosterline.sources.tables import read_table
+from rosterline.sources.tables import read_spread, read_table
 from tests.samples import day, frame, record, values
 
 
@@ -86,6 +89,18 @@ def test_a_table_is_read_by_path_or_by_name(spark, tmp_path):
     assert [read_table(spark, n).count() for n in (str(tmp_path / "three"), "two")] == [3, 2]
 
 
+def test_only_a_table_of_very_few_row_groups_is_dealt_out_again(spark, tmp_path):
+    noise = pa.table({"value": np.random.default_rng(0).random(400_000)})
+    shuffled = []
+    for row_groups in (1, 40):
+        path = str(tmp_path / f"{row_groups} groups.parquet")
+        pq.write_table(noise, path, row_group_size=len(noise) // row_groups)
+        rows = read_spread(spark, path)
+        assert rows.count() == len(noise)
+        shuffled.append(not rows.sameSemantics(spark.read.parquet(path)))
+    assert shuffled == [spark.sparkContext.defaultParallelism > 2, False]
+
+
 def test_columns_are_synced_whatever_their_letter_case(spark):
     stored = spark.sql("SELECT 704 AS ZIP5, 'x' AS fax")
     wanted = spark.sql("SELECT '' AS email, '' AS zip5").schema
