@@ -28,21 +28,18 @@ def catch_up(
     existing ones in one write. Since progress is read from the table itself, a run that died
     anywhere is finished by running again.
 
-    The table is built anew if ``rebuild`` is set, if it is unwritten or predates its mark column,
-    or if nothing it was built from is upstream any more. The last case completes a full refresh
-    that stopped halfway.
+    The table is built anew from all of ``upstream`` if ``rebuild`` is set, or if it has no mark
+    because it is unwritten, empty or older than its mark column.
     """
-    if rebuild or not table.exists() or not has_column(stored := table.read(), mark):
-        table.replace(derive(upstream))
-        return
-
-    offered = upstream.select(F.col(loaded_at).alias("offered"))
-    times = union_all([offered, stored.select(F.col(mark).alias("held"))])
-    earliest, latest, held = times.agg(F.min("offered"), F.max("offered"), F.max("held")).first()
-    if earliest is None or held is None or earliest > held:
+    held = None
+    if not rebuild and table.exists() and has_column(stored := table.read(), mark):
+        offers = upstream.select(F.col(loaded_at).alias("offered"))
+        times = union_all([offers, stored.select(F.col(mark).alias("held"))])
+        offered, held = times.agg(F.max("offered"), F.max("held")).first()
+    if held is None:
         table.replace(derive(upstream))
         return
 
     arrived = derive(above_mark(upstream, loaded_at, timestamp(held)))
-    if latest > held or compare_schemas(stored.schema, arrived.schema):
+    if (offered and offered > held) or compare_schemas(stored.schema, arrived.schema):
         absorb(arrived)

@@ -89,27 +89,39 @@ def load_layers(
     full_refresh: bool = False,
     on_loaded: Callable[[str], None] | None = None,
 ) -> None:
-    """Bring the six bronze, silver and gold tables up to date, without checking them."""
+    """Bring the six bronze, silver and gold tables up to date, without checking them.
+
+    A full refresh is noted in the store until it ends. Should it die halfway, the next run of any
+    kind rebuilds the later layers from bronze, so that old and new contents never mix.
+    """
+    FEED.require_columns(feed)
     now = timestamp(run_at)
+    unfinished = store["unfinished_refresh"]
+    if full_refresh:
+        unfinished.replace(store.spark.range(1, numPartitions=1).select(now.alias("started_at")))
+    rebuild = full_refresh or (unfinished.exists() and not unfinished.read().isEmpty())
 
     def load(name: str, step: Callable, *arguments) -> DataFrame:
-        step(store[name], *arguments, rebuild=full_refresh)
+        step(store[name], *arguments)
         log.info("%s is up to date", name)
         if on_loaded:
             on_loaded(name)
         return store[name].read()
 
     def publish_providers() -> None:
-        load("dimension", steps.load_dimension, load("clean", steps.load_clean, validated), now)
+        clean = load("clean", steps.load_clean, validated, rebuild)
+        load("dimension", steps.load_dimension, clean, now, rebuild)
 
-    bronze = load("bronze", steps.load_bronze, feed, now)
-    validated = load("validated", steps.load_validated, bronze, now)
+    bronze = load("bronze", steps.load_bronze, feed, now, full_refresh)
+    validated = load("validated", steps.load_validated, bronze, now, rebuild)
     side_by_side(
         store.spark,
         publish_providers,
-        lambda: load("rejects", steps.load_rejects, validated, now),
-        lambda: load("file_quality", steps.load_file_quality, validated, now),
+        lambda: load("rejects", steps.load_rejects, validated, now, rebuild),
+        lambda: load("file_quality", steps.load_file_quality, validated, now, rebuild),
     )
+    if rebuild:
+        unfinished.replace(unfinished.read().limit(0))
 
 
 def _promote(store: Store, tables: dict[str, DataFrame], run_id: str, at: datetime) -> list[str]:

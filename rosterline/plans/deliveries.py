@@ -14,8 +14,7 @@ from rosterline.sources.store import Store
 
 def feed_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or refuse each uploaded file, with the reason."""
-    uploads = inputs.table(spark, data_dir, "feed_files")
-    return csv_files.file_verdicts(csv_files.split_records(uploads, FEED))
+    return csv_files.file_verdicts(csv_files.split_records(inputs.uploads(spark, data_dir), FEED))
 
 
 def feed_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,11 @@ def landed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_spread(spark, f"{data_dir}/raw_provider.parquet")
 
 
+def uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploaded files, partitioned for taking their text apart."""
+    return read_spread(spark, f"{data_dir}/feed_files.parquet")
+
+
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed record in bronze form."""
     return records.to_bronze(landed(spark, data_dir))

@@ -22,6 +22,7 @@ from pyspark.sql.types import StringType, TimestampNTZType
 from rosterline.functions import matches_whole, parse_timestamp
 from rosterline.operators.joins import with_keys_of
 from rosterline.operators.reshape import with_costly_column
+from rosterline.session import task_count
 from rosterline.sources.declaration import FeedColumn, FeedDeclaration
 
 # A file gets the first of these verdicts that applies to any of its records.
@@ -65,7 +66,7 @@ def place_files(files: DataFrame, folder: str) -> None:
     The writer ends every file with a line break. CRLF is the one that never changes how a file
     reads, even a file that was cut off right after a carriage return.
     """
-    tasks = files.sparkSession.sparkContext.defaultParallelism
+    tasks = task_count(files.sparkSession)
     uploads = files.select("delivery_id", "csv_text").repartition(tasks, "delivery_id")
     uploads.write.partitionBy("delivery_id").text(folder, lineSep="\r\n")
 
@@ -95,7 +96,7 @@ def split_records(files: DataFrame, feed: FeedDeclaration) -> DataFrame:
     cut = ["delivery_id", "file_name", F.posexplode_outer(records).alias("record_index", "record")]
     small = files.where(size.isNull() | (size <= LARGE_FILE_BYTES)).select(cut)
     large = files.where(size > LARGE_FILE_BYTES).select(cut)
-    tasks = files.sparkSession.sparkContext.defaultParallelism
+    tasks = task_count(files.sparkSession)
     dealt = small.unionByName(large.repartition(tasks, "delivery_id", "record_index"))
     parsed = with_costly_column(dealt, "cells", F.transform(_cells(F.col("record")), _or_null))
     return with_costly_column(parsed.drop("record"), "grade", _grade(feed))

@@ -35,7 +35,7 @@ class Folder:
 
     def row_groups(self) -> int:
         """How many row groups the Parquet file at the path has."""
-        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        reader = self._java("org.apache.parquet.hadoop.ParquetFileReader")
         with closing(reader.open(self._file_system.getConf(), self._hadoop_path)) as file:
             return file.getRowGroups().size()
 
@@ -56,9 +56,12 @@ class Folder:
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):

@@ -17,6 +17,7 @@ from rosterline.functions import timestamp
 from rosterline.operators.joins import with_keys_of, without_keys_of
 from rosterline.operators.merges import combine_upsert, upsert
 from rosterline.operators.point_in_time import VersionFinder
+from rosterline.operators.ranking import first_per_key
 from rosterline.operators.rules import split_valid
 from rosterline.providers import layers, records
 from rosterline.providers.columns import CLEAN, FEED, FILE, RECORD_KEY
@@ -71,14 +72,17 @@ def routed_records(feed: DataFrame, store: Store) -> DataStreamWriter:
 def current_dimension(feed: DataFrame, store: Store) -> DataStreamWriter:
     """Keep ``clean`` and ``dimension`` current from records that come in any order.
 
-    Arrivals compete with their providers' stored survivors, so a repeat changes no value.
+    Arrivals compete with their providers' stored survivors, so a repeat or a loser changes nothing.
     """
 
     def publish(increment: DataFrame, _: int) -> None:
         now = timestamp(utc_now())
         arrivals = layers.survivors(_validated(increment), now.alias("silver_loaded_at"))
-        winners = checkpoint(layers.latest_records(_with_stored_rivals(store["clean"], arrivals)))
-        published = layers.to_dimension(winners, "silver_loaded_at", now.alias("gold_loaded_at"))
+        contenders = _with_stored_rivals(store["clean"], arrivals)
+        loaded_at = F.col("silver_loaded_at")
+        stored_first = [*layers.survivor_order(), loaded_at]
+        winners = checkpoint(first_per_key(contenders, ["npi"], stored_first))
+        published = layers.to_dimension(winners, loaded_at, loaded_at.alias("gold_loaded_at"))
         side_by_side(
             increment.sparkSession,
             lambda: store["clean"].merge(winners, upsert, ["npi"]),

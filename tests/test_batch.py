@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from rosterline.batch import load_layers, run_batch
 from rosterline.batch.run import LAYERS
 from rosterline.plans.history import history_backfill
+from rosterline.reports.history import attribute_changes
+from rosterline.reports.lineage import record_lineage
+from rosterline.reports.violations import history_faults
 from rosterline.sources.declaration import FeedError
 from rosterline.sources.store import Store
 from tests.comparison import assert_same_rows
@@ -114,6 +117,17 @@ def test_quality_and_audits_after_two_deliveries(after_second):
     ]
 
 
+def test_reports_read_the_stored_tables(after_second):
+    history = after_second["history"].read().withColumnRenamed("scd_id", "version_id")
+    assert history_faults(history).isEmpty()
+    assert values(attribute_changes(history), "npi", "attribute", "new_value") == [
+        (ILSE, "address_line_1", "80 Hill St"),
+        (CLINIC, "network_status", "TERMINATED"),
+    ]
+    traced = record_lineage(after_second["validated"].read())
+    assert values(traced, "npi", "superseded_records") == [(ILSE, 2), (CLINIC, 1), (NEWCOMER, 0)]
+
+
 def test_a_replay_changes_only_the_audits(store, after_first):
     corrected = [row | {"city": "ELSEWHERE"} for row in FIRST_DELIVERY]
     assert run(store, corrected, 2).passed

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from rosterline.operators import increments
 from rosterline.operators.rules import Rule, apply_rules, split_valid
 from rosterline.providers import layers, records
 from rosterline.providers.columns import FEED
@@ -64,6 +65,23 @@ def test_the_lineage_key_sees_the_record_number_as_delivered(spark):
     assert len(set(values(bronze, "bronze_record_key"))) == 3
 
 
+@pytest.mark.parametrize("listed_files", [1, 100])
+def test_the_log_ignores_stored_keys_however_their_lineage_is_split(
+    spark, monkeypatch, listed_files
+):
+    monkeypatch.setattr(increments, "MAX_LISTED_GROUPS", listed_files)
+
+    def bronze(*lineages):
+        rows = [record(n, source_system=s, source_file_name=f) for s, f, n in lineages]
+        return records.to_bronze(frame(spark, rows))
+
+    stored = bronze(("a-b", "c", "1"), ("a", "b", "c-2"), ("x", "y", "3"), (None, None, None))
+    offered = bronze(("a", "b-c", "1"), ("a", "b-c", "2"), ("a", "b-c", "3"), (None, None, None))
+    assert values(records.logged(offered, stored), "source_record_number") == [3]
+    looked_at = increments.in_groups_of(stored, offered, "file_hash").count()
+    assert looked_at == (3 if listed_files > 1 else 4)
+
+
 @pytest.mark.parametrize(
     ("winner", "loser"),
     [
