@@ -31,6 +31,8 @@ VERDICTS = ["EMPTY", "BAD_HEADER", "MALFORMED", "TOO_LONG", "BAD_VALUE", "ACCEPT
 NULL_CELLS = ("", "null")
 # The records of a larger file are dealt out to many tasks as soon as they are cut apart.
 LARGE_FILE_BYTES = 8 * 2**20
+# Shards keep any one folder short and let Spark commit and list many files at a time.
+_SHARDS_PER_TASK = 8
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _UNQUOTED = r'(?!")(?:[^,\r\n]++|\r(?!\n))*+'
@@ -61,14 +63,15 @@ def read_trusted_csv(
 
 
 def place_files(files: DataFrame, folder: str) -> None:
-    """Write each upload as the one file in ``delivery_id=<id>/`` of a new landing folder.
+    """Write each upload as the one file in ``shard=<n>/delivery_id=<id>/`` of a new folder.
 
     The writer ends every file with a line break. CRLF is the one that never changes how a file
     reads, even a file that was cut off right after a carriage return.
     """
     tasks = task_count(files.sparkSession)
-    uploads = files.select("delivery_id", "csv_text").repartition(tasks, "delivery_id")
-    uploads.write.partitionBy("delivery_id").text(folder, lineSep="\r\n")
+    shard = F.pmod(F.xxhash64("delivery_id"), F.lit(tasks * _SHARDS_PER_TASK)).alias("shard")
+    uploads = files.select(shard, "delivery_id", "csv_text").repartition(tasks, "shard")
+    uploads.write.partitionBy("shard", "delivery_id").text(folder, lineSep="\r\n")
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -104,7 +104,7 @@ def provider_history(feed: DataFrame, store: Store) -> DataStreamWriter:
         fresh = records.logged(records.to_bronze(increment), seen.read() if seen.exists() else None)
         valid, _ = split_valid(records.validate(fresh))
         best_of_batch = layers.latest_records(valid.select(*CLEAN, "batch_at"), ["npi", "batch_at"])
-        contenders = _with_stored_rivals(leaders, best_of_batch)
+        contenders = checkpoint(_with_stored_rivals(leaders, best_of_batch))
 
         states = states_by_batch(contenders)
         if history.exists():
