@@ -1,15 +1,16 @@
 """The entry point of a batch: load, validate, publish, gate, then history and audits."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rosterline.batch import steps
 from rosterline.functions import timestamp
-from rosterline.operators.checks import failed_checks, run_suite
+from rosterline.operators.checks import run_suite, verdict
 from rosterline.providers import audits
 from rosterline.providers.columns import FEED
 from rosterline.providers.suites import promotion_checks
@@ -17,17 +18,23 @@ from rosterline.session import side_by_side
 from rosterline.sources.store import Store
 
 LAYERS = ("bronze", "validated", "rejects", "clean", "dimension", "file_quality")
+ALERT_TOPIC = "Provider"
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class RunReport:
-    """How a run ended. Checks are named ``table.column.check``."""
+    """How a run ended.
+
+    Checks are named ``table.column.check``. ``alert`` is the gate's verdict as a JSON message for
+    a notification service; nothing has been sent.
+    """
 
     run_id: str
     failed_checks: list[str]
     failed_audit_checks: list[str]
+    alert: str
 
     @property
     def passed(self) -> bool:
@@ -48,6 +55,7 @@ def run_batch(
     *,
     full_refresh: bool = False,
     strict: bool = False,
+    alert_to: Sequence[str] = (),
     on_loaded: Callable[[str], None] | None = None,
 ) -> RunReport:
     """Take a feed into the tables stored at ``location`` and check the result.
@@ -60,6 +68,7 @@ def run_batch(
 
     :param full_refresh: rebuild the six layers from this feed alone; history and audits stay.
     :param strict: refuse the whole feed if any value breaks its declared length or type.
+    :param alert_to: the recipients to name in the report's alert.
     :param on_loaded: called with each layer's name as soon as that table is up to date.
     """
     log.info("run %s started", run_id)
@@ -69,16 +78,17 @@ def run_batch(
     load_layers(feed, store, run_at, full_refresh=full_refresh, on_loaded=on_loaded)
 
     tables = {name: store[name].read() for name in LAYERS}
-    failed = failed_checks(run_suite(promotion_checks(), tables))
-    if failed:
-        log.error("run %s failed the quality gate: %s", run_id, ", ".join(failed))
-        return RunReport(run_id, failed, [])
+    results = run_suite(promotion_checks(), tables)
+    gate = verdict(results, F.lit(run_id), ALERT_TOPIC, alert_to).first()
+    if gate.failed_checks:
+        log.error("run %s failed the quality gate: %s", run_id, gate.failures)
+        return RunReport(run_id, gate.failed_names, [], gate.payload)
 
     failed_audits = [] if full_refresh else _promote(store, tables, run_id, run_at)
     if failed_audits:
         log.warning("run %s left audit checks failing: %s", run_id, ", ".join(failed_audits))
     log.info("run %s succeeded", run_id)
-    return RunReport(run_id, [], failed_audits)
+    return RunReport(run_id, [], failed_audits, gate.payload)
 
 
 def load_layers(

@@ -12,11 +12,15 @@ from datetime import UTC, datetime
 from rosterline.batch import run_batch, utc_now
 from rosterline.batch.landing import land_files
 from rosterline.catalog import jobs
+from rosterline.functions import timestamp
 from rosterline.session import build_session
 from rosterline.sources.store import Store
 from rosterline.sources.tables import read_table
 from rosterline.streaming import writers
 
+# Apart from the statuses of a crash (1) and of wrong usage (2), since running again won't help.
+GATE_FAILED = 3
+
 _STREAMS = {
     "bronze": writers.bronze_log,
     "route": writers.routed_records,
@@ -28,7 +32,7 @@ _STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command and return its exit status, which is 1 for a batch that fails its gate."""
+    """Run a command and return its exit status."""
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("rosterline").setLevel(logging.INFO)
@@ -49,10 +53,12 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--table", help="the feed, as a Parquet path or a catalog table")
     source.add_argument("--files", help="the feed, as a folder of CSV files")
     batch.add_argument("--store", required=True, help="where the tables are kept")
+    batch.add_argument("--since", type=_utc_time, help="skip the table's batches before this time")
     batch.add_argument("--run-id", default=str(uuid.uuid4()), help="default: a random one")
     batch.add_argument("--run-at", type=_utc_time, help="an ISO time; default: now")
     batch.add_argument("--full-refresh", action="store_true", help="rebuild from this feed alone")
     batch.add_argument("--strict", action="store_true", help="fail on over-long or mistyped values")
+    batch.add_argument("--alert-to", nargs="*", default=[], help="recipients to name in the alert")
 
     stream = add("stream", _stream)
     stream.add_argument("name", choices=_STREAMS)
@@ -77,6 +83,8 @@ def _batch(options: argparse.Namespace) -> int:
         feed = land_files(options.files, Store(spark, options.store))
     else:
         feed = read_table(spark, options.table)
+        if options.since:
+            feed = feed.where(feed["batch_at"] >= timestamp(options.since))
     report = run_batch(
         feed,
         options.store,
@@ -84,9 +92,10 @@ def _batch(options: argparse.Namespace) -> int:
         options.run_at or utc_now(),
         full_refresh=options.full_refresh,
         strict=options.strict,
+        alert_to=options.alert_to,
     )
     print(json.dumps(asdict(report) | {"passed": report.passed}))
-    return 0 if report.passed else 1
+    return 0 if report.passed else GATE_FAILED
 
 
 def _stream(options: argparse.Namespace) -> int:

@@ -27,11 +27,8 @@ def daily_volumes(landed: DataFrame, first_day: date, last_day: date) -> DataFra
     ``baseline_records`` is its plain daily mean, for comparison.
     """
     day = F.col("batch_day")
-    daily = count_by(
-        landed.withColumn("batch_day", F.col("batch_at").cast("date")),
-        ["source_system", "batch_day"],
-        "actual_records",
-    )
+    dated = landed.withColumn("batch_day", F.col("batch_at").cast("date"))
+    daily = checkpoint(count_by(dated, ["source_system", "batch_day"], "actual_records"))
     calendar = (
         daily.where(F.isnotnull("source_system") & (day < first_day))
         .select("source_system", daily.agg(F.min(day)).scalar().alias("batch_day"))

@@ -1,5 +1,6 @@
 """Data-quality checks: list what offends one check, or count failures for a whole suite."""
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 
 from rosterline.functions import is_blank, matches_whole
 from rosterline.operators.reshape import union_all
-from rosterline.sources.tables import literal_rows
 
 
 class Counts(StrEnum):
@@ -112,37 +112,30 @@ def run_suite(suite: Suite, tables: Mapping[str, DataFrame]) -> DataFrame:
             .where("value IS NOT NULL")
             .selectExpr(f"offset + {len(labels)} AS check_id", "value")
         )
-        labels += [
-            {
-                "check_id": check_id,
-                "table_name": table_name,
-                "column_name": check.column_name,
-                "check_name": check.name,
-                "counts": check.counts,
-            }
-            for check_id, check in enumerate(checks, start=len(labels))
-        ]
-
-    values = union_all(evidence).groupBy("check_id", "value").count()
-    tally = F.create_map(
-        *(F.lit(Counts.ROWS), F.sum("count")),
-        *(F.lit(Counts.VALUES), F.count("*")),
-        *(F.lit(Counts.REPEATED_VALUES), F.count_if(F.col("count") > 1)),
+        labels += [(table_name, check.column_name, check.name, check.counts) for check in checks]
+
+    # Every check also gets a row without a value, so that it is reported when it finds nothing.
+    listed = evidence[0].sparkSession.range(len(labels), numPartitions=1).toDF("check_id")
+    values = union_all([listed, *evidence]).groupBy("check_id", "value")
+    label = F.from_json(F.lit(json.dumps(labels)), "array<array<string>>")[F.col("check_id")]
+    table_name, column_name, check_name, counts = (label[index] for index in range(4))
+    rows = F.col("rows")
+    failures = (
+        F.when(counts == Counts.ROWS, F.sum(rows))
+        .when(counts == Counts.VALUES, F.count_if(rows > 0))
+        .otherwise(F.count_if(rows > 1))
     )
-    tallies = values.groupBy("check_id").agg(tally.alias("tally"))
-    listed = literal_rows(
-        values.sparkSession,
-        labels,
-        "check_id int, table_name string, column_name string, check_name string, counts string",
-    )
-    failures = F.coalesce(F.col("tally")[F.col("counts")], F.lit(0))
-    # The tallies have at most one row per check.
-    return listed.join(F.broadcast(tallies), "check_id", "left").select(
-        "table_name",
-        "column_name",
-        "check_name",
-        failures.alias("failures"),
-        F.when(failures == 0, "pass").otherwise("fail").alias("status"),
+    return (
+        values.agg(F.count("value").alias("rows"))
+        .groupBy("check_id")
+        .agg(failures.alias("failures"))
+        .select(
+            table_name.alias("table_name"),
+            column_name.alias("column_name"),
+            check_name.alias("check_name"),
+            "failures",
+            F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status"),
+        )
     )
 
 
@@ -154,14 +147,18 @@ def failed_checks(results: DataFrame) -> list[str]:
 
 def verdict(results: DataFrame, run_id: Column, topic: str, recipients: Sequence[str]) -> DataFrame:
     """Reduce ``run_suite``'s results to one row with a JSON alert ``payload``. Nothing is sent."""
-    entry = F.format_string("%s (%s)", _full_name(), "status")
-    failing = F.sort_array(F.collect_list(F.when(F.col("status") != "pass", entry)))
-    summary = results.agg(failing.alias("entries")).select(
-        F.coalesce(run_id, F.lit("")).alias("invocation_id"),
-        F.when(F.size("entries") > 0, "failed").otherwise("succeeded").alias("status"),
-        F.size("entries").cast("long").alias("failed_checks"),
-        F.array_join("entries", ", ").alias("failures"),
-    )
+
+    def of_failed(value: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col("status") != "pass", value)))
+
+    names = of_failed(_full_name())
+    entries = of_failed(F.format_string("%s (%s)", _full_name(), "status"))
+    summary = results.agg(
+        F.when(F.size(names) > 0, "failed").otherwise("succeeded").alias("status"),
+        F.size(names).cast("long").alias("failed_checks"),
+        names.alias("failed_names"),
+        F.array_join(entries, ", ").alias("failures"),
+    ).select(F.coalesce(run_id, F.lit("")).alias("invocation_id"), "*")
     subject = F.concat(F.lit(f"{topic} run "), "status")
     outcome = F.when(F.col("failed_checks") == 0, subject).otherwise(
         F.concat(F.lit(f"{topic} failures: "), "failures")

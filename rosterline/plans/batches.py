@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterline.batch import RunReport, load_layers, run_batch, utc_now
+from rosterline.batch.run import ALERT_TOPIC
 from rosterline.functions import timestamp
 from rosterline.operators.checks import run_suite, verdict
 from rosterline.operators.reshape import union_all
@@ -16,7 +17,6 @@ from rosterline.plans import inputs
 from rosterline.providers import layers, records
 from rosterline.providers.columns import RECORD_KEY
 from rosterline.providers.suites import promotion_checks
-from rosterline.session import checkpoint
 from rosterline.sources.store import Store
 from rosterline.sources.tables import literal_rows
 
@@ -134,7 +134,7 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the failures of every promotion check on the layers a full refresh would build."""
     bronze = inputs.bronze(spark, data_dir)
     validated = records.validate(bronze)
-    clean = checkpoint(layers.survivors(validated))
+    clean = layers.survivors(validated)
     tables = {
         "bronze": bronze,
         "validated": validated,
@@ -150,7 +150,8 @@ def gate_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the gate's results to the latest run's verdict and its alert payload."""
     runs = inputs.table(spark, data_dir, "load_runs")
     latest_run = runs.agg(F.max(F.struct("run_at", "invocation_id"))["invocation_id"]).scalar()
-    return verdict(quality_gate(spark, data_dir), latest_run, "Provider", ALERT_RECIPIENTS)
+    results = quality_gate(spark, data_dir)
+    return verdict(results, latest_run, ALERT_TOPIC, ALERT_RECIPIENTS).drop("failed_names")
 
 
 def _run(feed: DataFrame, location: str | Store, **options) -> RunReport:

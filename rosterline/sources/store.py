@@ -23,6 +23,7 @@ from rosterline.sources.folders import Folder
 
 _WHOLE = "whole"
 _ADDED = "added"
+_WILDCARDS = set("*?[]{}")
 
 
 class Table:
@@ -111,6 +112,8 @@ class Store:
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
         self.location = location or scratch_folder(spark)
+        if _WILDCARDS & set(self.location):
+            raise ValueError(f"Spark would read the location {self.location} as a pattern")
         self._tables: dict[str, Table] = {}
 
     def __getitem__(self, name: str) -> Table:

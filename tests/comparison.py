@@ -35,6 +35,12 @@ def assert_same_rows(actual, expected) -> None:
         assert all(map(_close, one, other)), f"{one} is not {other}"
 
 
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan that Spark ends up running for the rows."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def _hashable(row) -> tuple:
     return tuple(tuple(value) if isinstance(value, list) else value for value in row)
 

@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from rosterline.batch import load_layers, run_batch
 from rosterline.batch.run import LAYERS
+from rosterline.functions import timestamp
+from rosterline.plans import inputs
 from rosterline.plans.history import history_backfill
 from rosterline.reports.history import attribute_changes
 from rosterline.reports.lineage import record_lineage
 from rosterline.reports.violations import history_faults
 from rosterline.sources.declaration import FeedError
 from rosterline.sources.store import Store
-from tests.comparison import assert_same_rows
+from rosterline.statements import statement
+from tests.awkward import BATCHES
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.samples import day, frame, record, values, write_folder
 
 ILSE, CLINIC, NEWCOMER = "4455667788", "5000000001", "6000000002"
@@ -175,6 +179,22 @@ def test_any_later_run_finishes_a_crashed_one(store, after_second, table):
     assert_same_layers(store, after_second)
 
 
+def test_any_grouping_of_batches_into_runs_gives_the_same_tables(spark, awkward_dir, tmp_path):
+    store = Store(spark, str(tmp_path))
+    landed = inputs.landed(spark, awkward_dir)
+    for number, batches in enumerate([BATCHES[:1], BATCHES[:6], BATCHES[4:]], start=1):
+        offered = landed.where(F.col("batch_at").isin(*map(timestamp, batches)))
+        load_layers(offered, store, day(number))
+    for table, name in [
+        ("clean", "incremental_survivors"),
+        ("dimension", "incremental_dimension"),
+        ("file_quality", "incremental_file_quality"),
+    ]:
+        stored = store[table].read().drop(*LOAD_TIMES)
+        expected = f"SELECT {', '.join(stored.columns)} FROM ({statement(name)})"
+        assert_matches_sql(stored, expected, awkward_dir)
+
+
 def test_a_full_refresh_replaces_the_layers_and_nothing_else(store):
     assert run(store, SECOND_DELIVERY[2:], 2, full_refresh=True).passed
     assert sizes(store) == [2, 2, 1, 1, 1, 1]

@@ -23,9 +23,17 @@ def test_a_batch_reports_its_gate_in_the_exit_status(spark, tmp_path, capsys):
     assert values(Store(spark, store)["history"].read(), "valid_from") == [day(1)]
 
     (files / "two.csv").write_text(csv_text([record(2), record(2)]))
-    assert cli.main(command) == 1
+    assert cli.main([*command, "--alert-to", "team@alerts.example"]) == cli.GATE_FAILED
     report = json.loads(capsys.readouterr().out.splitlines()[-1])
     assert "bronze.bronze_record_key.unique" in report["failed_checks"]
+    assert json.loads(report["alert"])["recipients"] == ["team@alerts.example"]
+
+
+def test_a_batch_can_skip_older_batches(spark, tmp_path):
+    data_dir = write_folder(tmp_path / "data", raw_provider=[record(1), record(2, batch_at=day(2))])
+    table, store = f"{data_dir}/raw_provider.parquet", str(tmp_path / "store")
+    assert cli.main(["batch", "--table", table, "--since", "2026-01-02", "--store", store]) == 0
+    assert values(Store(spark, store)["bronze"].read(), "source_record_number") == [2]
 
 
 def test_a_job_writes_its_result(spark, tmp_path):

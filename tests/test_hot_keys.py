@@ -14,16 +14,11 @@ from rosterline.operators.joins import lookup
 from rosterline.operators.ranking import first_per_key, number_rows
 from rosterline.reports import lineage
 from rosterline.statements import statement
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, final_plan
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
 
-def final_plan(rows) -> str:
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
 @pytest.mark.parametrize(
     "name",
     [

@@ -1,19 +1,41 @@
 """Every job that SQL can state returns exactly the rows of its statement."""
 
+import re
+
 import pytest
 
 from rosterline.catalog import jobs
 from rosterline.statements import has_statement, statement
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, connect, final_plan
 
 STATED_JOBS = [name for name in jobs() if has_statement(name)]
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_on_awkward_rows(spark, awkward_dir, name):
-    assert_matches_sql(jobs()[name](spark, awkward_dir), statement(name), awkward_dir)
+    result = jobs()[name](spark, awkward_dir)
+    assert_matches_sql(result, statement(name), awkward_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", final_plan(result))
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_on_the_sample_data(spark, sample_dir, name):
     assert_matches_sql(jobs()[name](spark, sample_dir), statement(name), sample_dir)
+
+
+@pytest.mark.parametrize(
+    ("name", "sorted_by"),
+    [
+        ("provider_directory", ["npi"]),
+        ("reject_drilldown", ["size_rank"]),
+        ("provider_history_report", ["npi", "version_number"]),
+        ("file_traceability", ["source_file_name"]),
+        ("volume_drift", ["recency", "model_name"]),
+        ("audit_report", ["audited_at"]),
+    ],
+)
+@pytest.mark.usefixtures("like_a_cluster")
+def test_reports_come_in_order(spark, awkward_dir, name, sorted_by):
+    rows = jobs()[name](spark, awkward_dir).collect()
+    expected = connect(awkward_dir).sql(f"SELECT {', '.join(sorted_by)} FROM ({statement(name)})")
+    assert [tuple(row[column] for column in sorted_by) for row in rows] == expected.fetchall()

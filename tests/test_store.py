@@ -77,6 +77,11 @@ def test_compacting_keeps_the_rows_and_removes_nothing(spark, table):
     assert [Path(path).exists() for path in table.superseded_paths()] == [True, True]
 
 
+def test_a_location_that_could_not_be_read_back_is_refused(spark):
+    with pytest.raises(ValueError, match="pattern"):
+        Store(spark, "/lake/providers [old]")
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     one, other = scratch_folder(spark), scratch_folder(spark)
     assert one != other
