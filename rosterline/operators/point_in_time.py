@@ -21,6 +21,7 @@ from rosterline.session import checkpoint
 # Up to this many versions of a key are compared with each request directly.
 DIRECT_VERSIONS = 512
 
+_MAX_BROADCAST_KEYS = 1_000_000
 # Times become non-negative positions; an open version ends at the last one.
 _POSITION_OF_1970 = 2**61
 _LAST_POSITION = 2**62 - 1
@@ -55,30 +56,31 @@ class VersionFinder:
         )
         sizes = history.groupBy(*self._keys).agg(F.count("*").alias("_versions"))
         is_long = F.col("_versions") > (direct_versions or DIRECT_VERSIONS)
-        self._long_keys = sizes.where(is_long).drop("_versions")
-        self._has_long_keys = not self._long_keys.isEmpty()
+        self._long_keys = sizes.where(is_long).select(*self._keys, is_long.alias("_is_long"))
+        self._long_key_count = self._long_keys.count()
+        if self._long_key_count:
+            self._long_keys = checkpoint(self._long_keys)
 
     def find(self, requests: DataFrame, request_id: str, at: str) -> DataFrame:
         """One row per ``request_id``, with ``is_known_key`` and the ``version`` in force.
 
         ``version`` is a struct of the history's other columns, null if none covers the time.
         """
-        if not self._has_long_keys:
+        if not self._long_key_count:
             return self._join_directly(requests, self._versions, request_id, at)
-        requests = checkpoint(requests)
-        long_keys = checkpoint(self._long_keys)
+        short_requests, long_requests = _split(checkpoint(self._flag_long(requests)))
+        short_versions, long_versions = _split(self._flag_long(self._versions))
 
-        def part(rows: DataFrame, how: str) -> DataFrame:
-            return lookup(rows, long_keys, self._keys, how)
-
-        short = self._join_directly(
-            part(requests, "left_anti"), part(self._versions, "left_anti"), request_id, at
-        )
-        asked = part(requests, "left_semi").dropDuplicates([request_id])
-        in_force = self._search_sorted(asked, part(self._versions, "left_semi"), at)
+        short = self._join_directly(short_requests, short_versions, request_id, at)
+        asked = long_requests.dropDuplicates([request_id])
+        in_force = self._search_sorted(asked, long_versions, at)
         long = lookup(asked, in_force, [*self._keys, at]).withColumn("is_known_key", F.lit(True))
         return short.unionByName(long)
 
+    def _flag_long(self, rows: DataFrame) -> DataFrame:
+        is_few = self._long_key_count <= _MAX_BROADCAST_KEYS
+        return lookup(rows, F.broadcast(self._long_keys) if is_few else self._long_keys, self._keys)
+
     def _join_directly(
         self, requests: DataFrame, versions: DataFrame, request_id: str, at: str
     ) -> DataFrame:
@@ -141,5 +143,11 @@ class VersionFinder:
         )
 
 
+def _split(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of keys with short histories, and those of keys with long ones."""
+    short, long = flagged.where("_is_long IS NULL"), flagged.where("_is_long")
+    return short.drop("_is_long"), long.drop("_is_long")
+
+
 def _position(time: Column) -> Column:
     return microseconds(time) + _POSITION_OF_1970

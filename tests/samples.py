@@ -1,5 +1,7 @@
 """Builders of small tables. All names and identifiers are made up for the tests."""
 
+import csv
+import io
 from collections.abc import Iterable, Mapping
 from datetime import datetime
 from pathlib import Path
@@ -93,6 +95,15 @@ def write_folder(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def csv_text(rows: Iterable[Mapping], **dialect) -> str:
+    """Records as the text of a delivered file, header included."""
+    text = io.StringIO()
+    writer = csv.DictWriter(text, FEED.names, extrasaction="ignore", **dialect)
+    writer.writeheader()
+    writer.writerows(rows)
+    return text.getvalue()
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The columns' values in a fixed order: plain for one column, as tuples for several."""
     found = rows.select(*columns).orderBy(*columns).collect()

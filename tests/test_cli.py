@@ -5,8 +5,7 @@ import pytest
 
 from rosterline import cli
 from rosterline.sources.store import Store
-from tests.samples import day, record, values, write_folder
-from tests.test_csv_files import csv_text
+from tests.samples import csv_text, day, record, values, write_folder
 
 
 @pytest.fixture(autouse=True)

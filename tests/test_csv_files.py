@@ -1,7 +1,6 @@
 """CSV deliveries, against a reader that goes through each file character by character."""
 
 import csv
-import io
 import re
 from datetime import datetime
 from random import Random
@@ -16,7 +15,7 @@ from rosterline.sources import csv_files
 from rosterline.sources.store import Store
 from rosterline.statements import complete
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.samples import record, values, write_folder
+from tests.samples import csv_text, record, values, write_folder
 
 BROKEN = "broken quoting"
 
@@ -88,14 +87,6 @@ def _time(cell):
     return time
 
 
-def csv_text(rows, **dialect):
-    text = io.StringIO()
-    writer = csv.DictWriter(text, FEED.names, extrasaction="ignore", **dialect)
-    writer.writeheader()
-    writer.writerows(rows)
-    return text.getvalue()
-
-
 def uploads(data_dir):
     return pq.read_table(f"{data_dir}/feed_files.parquet").to_pylist()
 

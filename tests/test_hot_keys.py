@@ -27,6 +27,7 @@ pytestmark = pytest.mark.usefixtures("like_a_cluster")
         "check_history_intervals",
         "network_status_spans",
         "history_lookup",
+        "stream_history_lookup",
         "record_number_gaps",
         "near_duplicate_providers",
     ],
