@@ -22,6 +22,13 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Small row groups, checked from the first row on, keep very wide rows within a task's memory.
+SCRATCH_OPTIONS = {
+    "compression": "zstd",
+    "parquet.block.size": str(8 * 2**20),
+    "parquet.page.size.row.check.min": "1",
+}
+
 
 def build_session(app_name: str = "rosterline") -> SparkSession:
     """Start a session with ``SETTINGS``; spark-submit supplies the master and the resources."""
@@ -57,6 +64,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a scratch table in the shared folder.
+
+    Unlike a checkpoint the table is compressed, is read by column, and has a true size by which
+    Spark can decide whether to broadcast it.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.options(**SCRATCH_OPTIONS).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks should share work that is much larger than the rows it starts from.
 

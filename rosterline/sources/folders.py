@@ -19,6 +19,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        """The path in full, with the scheme and authority of its file system."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toString()
+
     def exists(self) -> bool:
         """Whether anything lies at the path."""
         return self._file_system.exists(self._hadoop_path)
