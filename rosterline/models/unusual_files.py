@@ -4,18 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.functions import hours_between, is_blank
+from rosterline.operators.counts import count_by
 from rosterline.operators.joins import lookup
 from rosterline.providers.columns import FILE
-from rosterline.session import checkpoint
+from rosterline.session import checkpoint, stored
 
 # Values that a valid record may lack.
 _OPTIONAL = ("provider_id", "taxonomy_code", "address_line_1", "phone", "email", "network_status")
+# Large files repeat these by nature, so what counts is whether one value has taken over.
+_SHARED = ("tin", "zip5")
+_OTHER_INPUTS = ("npi", "provider_type", "is_valid_record", "ingested_at", "batch_at")
 # Traits that are amounts. They are compared by their ratio to the usual one; all others are shares.
 _AMOUNTS = ("records", "hours_old", "hours_ahead")
 # The least spread assumed for the logarithm of an amount, so that steady senders may vary a little.
 _LEAST_LOG_SPREAD = 0.5
-# How many values per file are counted in looking for its commonest one.
-_COUNTERS = 1_000
 # A normal distribution's interquartile range, in standard deviations.
 _QUARTILE_SPAN = 1.349
 
@@ -31,10 +33,6 @@ def file_traits(validated: DataFrame) -> DataFrame:
         distinct = F.theta_sketch_estimate(F.theta_sketch_agg(value))
         return F.greatest(F.count(value) - distinct, F.lit(0)) / F.count("*")
 
-    def dominance(name: str) -> Column:
-        commonest = F.call_function("approx_top_k", F.col(name), F.lit(1), F.lit(_COUNTERS))
-        return commonest[0]["count"] / F.count("*")
-
     age = F.percentile_approx(hours_between(F.col("ingested_at"), F.col("batch_at")), 0.5)
     traits = {
         "records": F.count("*").cast("double"),
@@ -47,18 +45,16 @@ def file_traits(validated: DataFrame) -> DataFrame:
         "missing_ingested_at": share(F.isnull("ingested_at")),
         **{f"missing_{name}": share(is_blank(name)) for name in _OPTIONAL},
         **{f"repeated_{name}": repeats(name) for name in ("npi", "phone")},
-        # Large files repeat these by nature, so what counts is whether one value has taken over.
-        **{f"one_{name}": dominance(name) for name in ("tin", "zip5")},
     }
-    return (
-        validated.dropna(subset=list(FILE))
-        .groupBy(*FILE)
-        .agg(
-            F.min("batch_at").alias("first_batch_at"),
-            F.count("*").alias("total_records"),
-            *[value.alias(name) for name, value in traits.items()],
-        )
+    records = stored(
+        validated.dropna(subset=list(FILE)).select(*FILE, *_OPTIONAL, *_SHARED, *_OTHER_INPUTS)
+    )
+    files = records.groupBy(*FILE).agg(
+        F.min("batch_at").alias("first_batch_at"),
+        F.count("*").alias("total_records"),
+        *[value.alias(name) for name, value in traits.items()],
     )
+    return files.join(_commonest_shares(records), list(FILE))
 
 
 def unusual_files(validated: DataFrame, threshold: float = 5.0, least_files: int = 8) -> DataFrame:
@@ -66,7 +62,7 @@ def unusual_files(validated: DataFrame, threshold: float = 5.0, least_files: int
 
     Norms are medians and quartiles, which the odd files themselves barely move. A share is also
     allowed the chance variation of a file that size, so small files don't raise false alarms.
-    Senders with fewer than ``least_files`` have no norm yet, and none of their files is unusual.
+    Senders with fewer than ``least_files`` have no norm yet, and take that of all files.
     """
     file = [*FILE, "first_batch_at", "total_records"]
     is_amount = F.col("trait").isin(*_AMOUNTS)
@@ -76,10 +72,17 @@ def unusual_files(validated: DataFrame, threshold: float = 5.0, least_files: int
         .withColumn("value", F.when(is_amount, F.log1p("observed")).otherwise(F.col("observed")))
     )
     quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75])
-    norms = observed.groupBy("source_system", "trait").agg(
+    norm = F.struct(
         quartiles[1].alias("middle"),
         ((quartiles[2] - quartiles[0]) / _QUARTILE_SPAN).alias("spread"),
-        F.count("*").alias("sender_files"),
+    )
+    own = observed.groupBy("source_system", "trait").agg(
+        F.when(F.count("*") >= least_files, norm).alias("own")
+    )
+    norms = (
+        lookup(own, observed.groupBy("trait").agg(norm.alias("general")), ["trait"])
+        .withColumn("norm", F.coalesce("own", "general"))
+        .select("source_system", "trait", "norm.*")
     )
 
     value, middle, spread = F.col("value"), F.col("middle"), F.col("spread")
@@ -92,7 +95,7 @@ def unusual_files(validated: DataFrame, threshold: float = 5.0, least_files: int
             "usual": F.when(is_amount, F.expm1(middle)).otherwise(middle),
         }
     )
-    is_odd = (F.col("score") > threshold) & (F.col("sender_files") >= least_files)
+    is_odd = F.col("score") > threshold
     oddest = F.max(F.struct("score", "trait", "observed", "usual"))
     return scored.groupBy(file).agg(
         oddest["score"].alias("anomaly_score"),
@@ -104,3 +107,15 @@ def unusual_files(validated: DataFrame, threshold: float = 5.0, least_files: int
         oddest["observed"].alias("observed_value"),
         oddest["usual"].alias("usual_value"),
     )
+
+
+def _commonest_shares(records: DataFrame) -> DataFrame:
+    """Per file, the exact share of its records that have its commonest TIN, and ZIP code."""
+    cells = records.unpivot(list(FILE), list(_SHARED), "name", "value")
+    counts = count_by(cells, [*FILE, "name", "value"], "records")
+
+    def commonest(name: str) -> Column:
+        own = F.when(F.col("name") == name, F.col("records"))
+        return (F.max(own) / F.sum(own)).alias(f"one_{name}")
+
+    return counts.groupBy(*FILE).agg(*map(commonest, _SHARED))
