@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame
 
 from rosterline.providers.columns import FEED
-from rosterline.session import checkpoint, side_by_side
+from rosterline.session import side_by_side, stored
 from rosterline.sources import csv_files
+from rosterline.sources.landing_folder import read_records
 from rosterline.sources.store import Store
 
 
 def land_files(folder: str, store: Store) -> DataFrame:
     """Replace the store's ``landing`` table by the records of the folder's sound files.
 
-    Broken files are refused whole, and the ``file_verdicts`` table says why. Every file is read
-    once, so verdicts and records agree even while uploads continue. Returns the landing table.
+    Every file gets a row in the ``file_verdicts`` table, whatever its name, depth or size, and
+    broken ones are refused whole. Each is read once, so verdicts and records agree even while
+    uploads continue. Returns the landing table.
     """
-    files = csv_files.read_files(store.spark, folder)
-    records = checkpoint(csv_files.split_records(files, FEED))
+    records = stored(csv_files.grade_records(read_records(store.spark, folder), FEED))
     landing, _ = side_by_side(
         store.spark,
         lambda: store.publish("landing", csv_files.accepted_records(records, FEED)),

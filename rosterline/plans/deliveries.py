@@ -14,7 +14,8 @@ from rosterline.sources.store import Store
 
 def feed_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or refuse each uploaded file, with the reason."""
-    return csv_files.file_verdicts(csv_files.split_records(inputs.uploads(spark, data_dir), FEED))
+    records = csv_files.cut_records(inputs.uploads(spark, data_dir))
+    return csv_files.file_verdicts(csv_files.grade_records(records, FEED))
 
 
 def feed_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:

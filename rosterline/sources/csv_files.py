@@ -8,14 +8,13 @@ checked path therefore cuts files into records and cells with Spark's regular ex
 * backslashes, and quotes inside an unquoted field, are ordinary characters;
 * a leading byte order mark and empty lines are ignored.
 
-Files are DataFrames of ``delivery_id`` and ``csv_text``.
+Uploads are DataFrames of ``delivery_id``, ``file_name`` and ``csv_text``.
 """
 
-from collections.abc import Sequence
 from functools import cache, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampNTZType
 
@@ -26,7 +25,7 @@ from rosterline.session import task_count
 from rosterline.sources.declaration import FeedColumn, FeedDeclaration
 
 # A file gets the first of these verdicts that applies to any of its records.
-VERDICTS = ["EMPTY", "BAD_HEADER", "MALFORMED", "TOO_LONG", "BAD_VALUE", "ACCEPTED"]
+VERDICTS = ["EMPTY", "NOT_UTF8", "BAD_HEADER", "MALFORMED", "TOO_LONG", "BAD_VALUE", "ACCEPTED"]
 # Cells that stand for nothing, in any letter case and with any outer spaces.
 NULL_CELLS = ("", "null")
 # The records of a larger file are dealt out to many tasks as soon as they are cut apart.
@@ -37,27 +36,25 @@ _SHARDS_PER_TASK = 8
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _UNQUOTED = r'(?!")(?:[^,\r\n]++|\r(?!\n))*+'
 _FIELD = f"(?:{_QUOTED}|{_UNQUOTED})"
-_RECORD = f"{_FIELD}(?:,{_FIELD})*+"
+RECORD = f"{_FIELD}(?:,{_FIELD})*+"
 # The next sound record or, where the quoting is broken, all the rest of the file.
-_NEXT_RECORD = rf"(?s)\G(?:\A\uFEFF)?+(?:\r?\n)*+(?!\z)({_RECORD}(?=\r?\n|\z)|.+)"
+_NEXT_RECORD = rf"(?s)\G(?:\A\uFEFF)?+(?:\r?\n)*+(?!\z)({RECORD}(?=\r?\n|\z)|.+)"
 
 
-def read_trusted_csv(
-    spark: SparkSession, paths: str | Sequence[str], feed: FeedDeclaration
-) -> DataFrame:
-    """Stream headed files of any size through Spark's own reader, with the declared schema.
+def parse_trusted(records: DataFrame, feed: FeedDeclaration) -> DataFrame:
+    """Read records with Spark's CSV parser and the declared schema, without judging their values.
 
     A wrong header or an unreadable record fails the job instead of refusing its file.
     """
-    rows = spark.read.csv(
-        paths,
-        schema=feed.schema,
-        header=True,
-        enforceSchema=False,
-        multiLine=True,
-        escape='"',
-        mode="FAILFAST",
+    is_header = F.col("record_index") == 0
+    is_declared = _cells(F.col("record")).eqNullSafe(F.lit(feed.names))
+    is_data = (
+        F.when(~F.is_valid_utf8("record"), F.raise_error("a file is not UTF-8"))
+        .when(is_header & ~is_declared, F.raise_error("a file's header is not the declared one"))
+        .otherwise(~is_header)
     )
+    parsed = F.from_csv("record", feed.schema.toDDL(), {"escape": '"', "mode": "FAILFAST"})
+    rows = with_costly_column(records.where(is_data), "parsed", parsed).select("parsed.*")
     texts = [column.name for column in feed.columns if column.data_type == StringType()]
     return rows.withColumns({name: _or_null(F.col(name)) for name in texts})
 
@@ -74,35 +71,24 @@ def place_files(files: DataFrame, folder: str) -> None:
     uploads.write.partitionBy("shard", "delivery_id").text(folder, lineSep="\r\n")
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The UTF-8 files of a landing folder, each up to 2 GB, with their ``file_name``.
-
-    Files outside ``delivery_id=<id>`` subfolders are identified by a hash of their path.
-    """
-    found = spark.read.format("binaryFile").load(folder)
-    identity = F.col("delivery_id") if "delivery_id" in found.columns else F.xxhash64("path")
-    return found.select(
-        identity.cast("long").alias("delivery_id"),
-        F.col("path").alias("file_name"),
-        F.col("content").cast("string").alias("csv_text"),
-        F.col("length").alias("file_bytes"),
-    )
-
-
-def split_records(files: DataFrame, feed: FeedDeclaration) -> DataFrame:
-    """One row per record with its ``cells`` and the ``grade`` that it gives its file.
+def cut_records(files: DataFrame) -> DataFrame:
+    """One row per ``record`` of the uploads. Where quoting is broken, the rest is one record.
 
     ``record_index`` is 0 for the header; a file without records gives one row where it is null.
     """
-    size = F.col("file_bytes") if "file_bytes" in files.columns else F.octet_length("csv_text")
+    size = F.octet_length("csv_text")
     records = F.regexp_extract_all("csv_text", F.lit(_NEXT_RECORD), 1)
     cut = ["delivery_id", "file_name", F.posexplode_outer(records).alias("record_index", "record")]
     small = files.where(size.isNull() | (size <= LARGE_FILE_BYTES)).select(cut)
     large = files.where(size > LARGE_FILE_BYTES).select(cut)
     tasks = task_count(files.sparkSession)
-    dealt = small.unionByName(large.repartition(tasks, "delivery_id", "record_index"))
-    parsed = with_costly_column(dealt, "cells", F.transform(_cells(F.col("record")), _or_null))
-    return with_costly_column(parsed.drop("record"), "grade", _grade(feed))
+    return small.unionByName(large.repartition(tasks, "delivery_id", "record_index"))
+
+
+def grade_records(records: DataFrame, feed: FeedDeclaration) -> DataFrame:
+    """Replace each ``record`` by its ``cells`` and the ``grade`` that it gives its file."""
+    parsed = with_costly_column(records, "cells", F.transform(_cells(F.col("record")), _or_null))
+    return with_costly_column(parsed, "grade", _grade(feed)).drop("record")
 
 
 def file_verdicts(records: DataFrame) -> DataFrame:
@@ -121,8 +107,9 @@ def accepted_records(records: DataFrame, feed: FeedDeclaration) -> DataFrame:
         _typed(F.get("cells", index), column).alias(column.name)
         for index, column in enumerate(feed.columns)
     ]
-    data = records.where("record_index > 0").select("delivery_id", *values)
-    return with_keys_of(data, accepted, ["delivery_id"])
+    file = ["delivery_id", "file_name"]
+    data = records.where("record_index > 0").select(*file, *values)
+    return with_keys_of(data, accepted, file).drop("file_name")
 
 
 def header_drift(files: DataFrame, feed: FeedDeclaration) -> DataFrame:
@@ -167,7 +154,7 @@ def _cells(record: Column) -> Column:
         return F.when(field.startswith('"'), text).otherwise(field)
 
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(matches_whole(record, _RECORD), F.transform(fields, unquoted))
+    return F.when(matches_whole(record, RECORD), F.transform(fields, unquoted))
 
 
 def _or_null(cell: Column) -> Column:
@@ -198,6 +185,7 @@ def _grade(feed: FeedDeclaration) -> Column:
     is_header = F.col("record_index") == 0
     return (
         F.when(F.isnull("record_index"), grade("EMPTY"))
+        .when(~F.is_valid_utf8("record"), grade("NOT_UTF8"))
         .when(is_header & (cells == F.lit(feed.names)), grade("ACCEPTED"))
         .when(is_header, grade("BAD_HEADER"))
         .when(cells.isNull() | (F.size(cells) != len(feed.columns)), grade("MALFORMED"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
@@ -23,6 +24,10 @@ class Folder:
         """The path in full, with the scheme and authority of its file system."""
         return self._file_system.makeQualified(self._hadoop_path).toUri().toString()
 
+    def arrow_uri(self) -> str:
+        """The ``uri`` as Arrow's file systems spell it."""
+        return re.sub("^s3[an]:", "s3:", self.uri())
+
     def exists(self) -> bool:
         """Whether anything lies at the path."""
         return self._file_system.exists(self._hadoop_path)
@@ -32,10 +37,9 @@ class Folder:
         found = self._file_system.globStatus((self / "*" / file_name)._hadoop_path)
         return sorted(status.getPath().getParent().getName() for status in found or [])
 
-    def files_and_bytes(self) -> tuple[int, int]:
-        """How many files lie at or under the path, and their total size."""
-        summary = self._file_system.getContentSummary(self._hadoop_path)
-        return summary.getFileCount(), summary.getLength()
+    def size(self) -> int:
+        """How many bytes the file at the path has."""
+        return self._file_system.getFileStatus(self._hadoop_path).getLen()
 
     def row_groups(self) -> int:
         """How many row groups the Parquet file at the path has."""

@@ -25,11 +25,15 @@ def read_spread(spark: SparkSession, path: str) -> DataFrame:
     text is cleaned. Only such a table is dealt out again; a large one is never shuffled.
     """
     rows = spark.read.parquet(path)
-    files, size = Folder(spark, path).files_and_bytes()
+    files = rows.inputFiles()
+    if len(files) > _FEW_FILES:
+        return rows
+    found = [Folder(spark, unquote(file)) for file in files]
+    size = sum(file.size() for file in found)
     tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK)
-    if files > _FEW_FILES or tasks <= 2:
+    if tasks <= 2:
         return rows
-    row_groups = sum(Folder(spark, unquote(file)).row_groups() for file in rows.inputFiles())
+    row_groups = sum(file.row_groups() for file in found)
     return rows.repartition(tasks) if tasks > 2 * row_groups else rows
 
 

@@ -11,7 +11,7 @@ import pytest
 from rosterline.batch.landing import land_files
 from rosterline.plans import deliveries
 from rosterline.providers.columns import DIMENSION, FEED
-from rosterline.sources import csv_files
+from rosterline.sources import csv_files, landing_folder
 from rosterline.sources.store import Store
 from rosterline.statements import complete
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -123,11 +123,13 @@ def test_verdicts(spark, data_dir, monkeypatch):
         verdict, rows = load_by_hand(upload["csv_text"])
         count = None if rows is None else len(rows)
         expected.append((upload["delivery_id"], upload["file_name"], verdict, count))
-    assert {verdict for _, _, verdict, _ in expected} == set(csv_files.VERDICTS)
+    assert {verdict for _, _, verdict, _ in expected} == set(csv_files.VERDICTS) - {"NOT_UTF8"}
     assert_same_rows(deliveries.feed_file_verdicts(spark, data_dir).collect(), expected)
 
 
-def test_loading(spark, data_dir, tmp_path):
+def test_loading(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 600)
+    monkeypatch.setattr(landing_folder, "CHUNK_BYTES", 211)
     by_hand = {file["delivery_id"]: load_by_hand(file["csv_text"]) for file in uploads(data_dir)}
     loaded = deliveries.feed_csv_load(spark, data_dir, str(tmp_path))
     assert_same_rows(
@@ -175,13 +177,37 @@ def test_a_plain_folder_of_files_is_landed(spark, tmp_path):
     assert values(landing, "source_record_number") == ["1", "2"]
 
 
-def test_trusted_files_round_trip(spark, tmp_path):
+def test_every_file_in_the_folder_gets_a_verdict(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing_folder, "CHUNK_BYTES", 1000)
+    monkeypatch.setattr(landing_folder, "LONGEST_RECORD_BYTES", 5000)
+    sound = csv_text([record(provider_last_name="MÜLLER")])
+    files = {
+        "_b.csv": (sound.encode(), "ACCEPTED"),
+        ".hidden": (sound.encode(), "ACCEPTED"),
+        "a [1]/b=2/nested: 100%.csv": (sound.encode(), "ACCEPTED"),
+        "delivery_id=7/sound.csv": (sound.encode(), "ACCEPTED"),
+        "delivery_id=7/latin.csv": (sound.encode("latin-1"), "NOT_UTF8"),
+        "wide.csv": (sound.encode("utf-16"), "NOT_UTF8"),
+        "empty.csv": (b"", "EMPTY"),
+        "endless quote.csv": (f'{sound}"{"ü" * 9000}'.encode(), "MALFORMED"),
+    }
+    for name, (content, _) in files.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(content)
+    store = Store(spark, str(tmp_path / "store"))
+    assert values(land_files(str(tmp_path / "in"), store), "provider_last_name") == ["MÜLLER"] * 4
+    verdicts = dict(values(store["file_verdicts"].read(), "file_name", "verdict"))
+    assert verdicts == {f"{tmp_path}/in/{name}": verdict for name, (_, verdict) in files.items()}
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_trusted_files_round_trip(spark, tmp_path, line_end):
     rows = [record("01", city='The "Old" Town,\nEast', gender="NULL"), record(2, phone=" 5 ")]
-    text = csv_text(rows, lineterminator="\n")
-    (tmp_path / "good.csv").write_text(text)
-    read = csv_files.read_trusted_csv(spark, str(tmp_path / "good.csv"), FEED)
+    text = csv_text([*rows, record(3, city="A\r\nB")], lineterminator=line_end)
+    (tmp_path / "good.csv").write_bytes(text.encode())
+    read = landing_folder.read_trusted_csv(spark, str(tmp_path / "good.csv"), FEED)
     assert_same_rows(read.collect(), load_by_hand(text)[1])
 
     (tmp_path / "renamed.csv").write_text(text.replace("npi", "nip"))
     with pytest.raises(Exception, match="header"):
-        csv_files.read_trusted_csv(spark, str(tmp_path / "renamed.csv"), FEED).collect()
+        landing_folder.read_trusted_csv(spark, str(tmp_path / "renamed.csv"), FEED).collect()
