@@ -1,10 +1,13 @@
 """Figures about the whole feed from one scan, shuffling only sketches of a fixed size."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.functions import digits_only, hours_between, month_of
 from rosterline.operators.ranking import number_rows
+from rosterline.session import task_count
 
 # Distinct-count sketches have 2**14 entries, for a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -51,18 +54,30 @@ def delivery_lag(landed: DataFrame) -> DataFrame:
 
 
 def frequent_identifiers(standardized: DataFrame, share: float = 0.0015) -> DataFrame:
-    """The NPIs, TINs, phones and emails that about ``share`` of all records or more hold."""
+    """The NPIs, TINs, phones and emails that about ``share`` of all records or more hold.
+
+    The partitions' sketches are merged in two levels, so that no task receives more than about the
+    square root of their number.
+    """
     columns = ["npi", "tin", "phone", "email"]
+    counters = F.lit(_FREQUENCY_COUNTERS)
+
+    def sketch(name: str) -> Column:
+        value = F.nullif(name, F.lit(""))
+        return F.call_function("approx_top_k_accumulate", value, counters).alias(name)
 
     def commonest(name: str) -> Column:
         # Twice as many as can reach the share, which leaves room for null and for overestimates.
         wanted = F.lit(round(2 / share))
-        value = F.nullif(name, F.lit(""))
-        found = F.call_function("approx_top_k", value, wanted, F.lit(_FREQUENCY_COUNTERS))
-        return found.alias(name)
+        merged = F.call_function("approx_top_k_combine", F.col(name), counters)
+        return F.call_function("approx_top_k_estimate", merged, wanted).alias(name)
 
+    partitions = max(len(standardized.inputFiles()), task_count(standardized.sparkSession))
     return (
-        standardized.agg(F.count("*").alias("records"), *map(commonest, columns))
+        standardized.withColumn("merger", F.spark_partition_id() % math.isqrt(partitions))
+        .groupBy("merger")
+        .agg(F.count("*").alias("records"), *map(sketch, columns))
+        .agg(F.sum("records").alias("records"), *map(commonest, columns))
         .unpivot("records", columns, "column_name", "commonest")
         .select("records", "column_name", F.inline("commonest").alias("value", "approx_records"))
         .where(F.isnotnull("value") & (F.col("approx_records") >= F.col("records") * share))
