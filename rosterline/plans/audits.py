@@ -77,7 +77,7 @@ def file_traceability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each published provider to its source file and row, and count the records it beat."""
-    return lineage.record_lineage(inputs.log(spark, data_dir))
+    return lineage.record_lineage(inputs.kept(inputs.log(spark, data_dir), "batch_at"))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

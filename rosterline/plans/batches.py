@@ -14,9 +14,10 @@ from rosterline.functions import timestamp
 from rosterline.operators.checks import run_suite, verdict
 from rosterline.operators.reshape import union_all
 from rosterline.plans import inputs
-from rosterline.providers import layers, records
+from rosterline.providers import layers
 from rosterline.providers.columns import RECORD_KEY
 from rosterline.providers.suites import promotion_checks
+from rosterline.session import checkpoint
 from rosterline.sources.store import Store
 from rosterline.sources.tables import literal_rows
 
@@ -132,11 +133,12 @@ def full_refresh(spark: SparkSession, data_dir: str, location: str | None = None
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the failures of every promotion check on the layers a full refresh would build."""
-    bronze = inputs.bronze(spark, data_dir)
-    validated = records.validate(bronze)
-    clean = layers.survivors(validated)
+    reasons = ["reject_reasons", "reject_reason_text"]
+    validated = inputs.kept(inputs.validated(spark, data_dir), *reasons)
+    clean = checkpoint(layers.survivors(validated))
     tables = {
-        "bronze": bronze,
+        # Validation keeps every bronze row, and leaves its key and lineage as they are.
+        "bronze": validated,
         "validated": validated,
         "rejects": layers.rejects(validated),
         "clean": clean,

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from rosterline.functions import timestamp
 from rosterline.providers import layers, records
-from rosterline.session import checkpoint
+from rosterline.providers.columns import CLEAN
+from rosterline.session import checkpoint, stored
 from rosterline.sources.tables import read_spread, read_table
 
 
@@ -66,6 +67,11 @@ def dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.to_dimension(clean(spark, data_dir))
 
 
+def kept(judged: DataFrame, *more: str) -> DataFrame:
+    """Validated records written down for a job that reads them twice, so the rules run once."""
+    return stored(judged.select(*CLEAN, "is_valid_record", *more))
+
+
 def last_two_batches(spark: SparkSession, data_dir: str) -> tuple[Column, Column]:
     """The times of the batch before the newest and of the newest; null where there is none."""
     batches = table(spark, data_dir, "raw_provider").select("batch_at").distinct()

@@ -8,7 +8,7 @@ from rosterline.operators.counts import count_by
 from rosterline.operators.increments import flag_resends, high_water_mark, resent_keys
 from rosterline.operators.joins import lookup
 from rosterline.operators.reshape import union_all
-from rosterline.providers.columns import FILE, LINEAGE, PROVIDER_COLUMNS, RECORD_KEY, TRACKED
+from rosterline.providers.columns import CLEAN, FILE, LINEAGE, PROVIDER_COLUMNS, RECORD_KEY, TRACKED
 from rosterline.providers.history import PROVIDER_TRACKING, successive_survivors
 from rosterline.providers.layers import (
     display_name,
@@ -18,7 +18,7 @@ from rosterline.providers.layers import (
     to_dimension,
 )
 from rosterline.providers.records import to_bronze, validate
-from rosterline.session import checkpoint
+from rosterline.session import checkpoint, stored
 
 # A file's record numbers are searched for gaps in ranges of this many.
 NUMBERS_PER_RANGE = 2**16
@@ -74,7 +74,7 @@ def impacted_providers(log: DataFrame, clean: DataFrame) -> DataFrame:
 
 def layer_reconciliation(landed: DataFrame) -> DataFrame:
     """Per batch and sender, how many records were ignored, rejected, superseded or published."""
-    records = _with_resends_flagged(landed)
+    records = _judged_once(landed)
     group = ["batch_at", "source_system"]
     fates = records.groupBy(group).agg(
         F.count("*").alias("landed"),
@@ -92,7 +92,7 @@ def layer_reconciliation(landed: DataFrame) -> DataFrame:
 
 def merge_activity(landed: DataFrame) -> DataFrame:
     """What each batch inserted and updated in every table, as if it had had a run of its own."""
-    records = _with_resends_flagged(landed)
+    records = _judged_once(landed)
 
     logged_rows = F.col("bronze_inserted") > 0
     first_logged = F.min(F.when(logged_rows, F.col("batch_at"))).over(Window.partitionBy(*FILE))
@@ -243,3 +243,8 @@ def record_number_gaps(bronze: DataFrame) -> DataFrame:
 
 def _with_resends_flagged(landed: DataFrame) -> DataFrame:
     return validate(flag_resends(to_bronze(landed), [RECORD_KEY], "batch_at"))
+
+
+def _judged_once(landed: DataFrame) -> DataFrame:
+    judged = _with_resends_flagged(landed)
+    return stored(judged.select(*CLEAN, "is_valid_record", "is_resend", "batch_at"))
