@@ -1,5 +1,27 @@
-"""The batch run on stored tables."""
+"""The batch run on stored tables, its parts, and the repairs of a store."""
 
-from rosterline.batch.run import RunReport, load_layers, run_batch, utc_now
+from rosterline.batch.corrections import reload_corrections
+from rosterline.batch.recovery import recover
+from rosterline.batch.run import (
+    RunReport,
+    check_freshness,
+    load_layers,
+    run_batch,
+    run_gate,
+    take_snapshot,
+    utc_now,
+    write_audits,
+)
 
-__all__ = ["RunReport", "load_layers", "run_batch", "utc_now"]
+__all__ = [
+    "RunReport",
+    "check_freshness",
+    "load_layers",
+    "recover",
+    "reload_corrections",
+    "run_batch",
+    "run_gate",
+    "take_snapshot",
+    "utc_now",
+    "write_audits",
+]

@@ -1,8 +1,11 @@
-"""The entry point of a batch: load, validate, publish, gate, then history and audits."""
+"""A batch: load, validate, publish, gate, then history and audits.
+
+Each part is an entry point of its own too. The parts share nothing but the store.
+"""
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -14,6 +17,7 @@ from rosterline.operators.checks import run_suite, verdict
 from rosterline.providers import audits
 from rosterline.providers.columns import FEED
 from rosterline.providers.suites import promotion_checks
+from rosterline.reports.monitoring import FEED_FRESHNESS
 from rosterline.session import side_by_side
 from rosterline.sources.store import Store
 
@@ -42,6 +46,20 @@ class RunReport:
         return not self.failed_checks
 
 
+@dataclass(frozen=True)
+class FreshnessReport:
+    """Whether the feed is fresh (pass), late (warn) or overdue (error)."""
+
+    status: str
+    newest: datetime | None
+    age_seconds: float | None
+
+    @property
+    def passed(self) -> bool:
+        """Whether the feed is not overdue."""
+        return self.status != "error"
+
+
 def utc_now() -> datetime:
     """The present time as tables store it: in UTC, without a zone."""
     return datetime.now(UTC).replace(tzinfo=None)
@@ -76,19 +94,18 @@ def run_batch(
         FEED.enforce(feed)
     store = location if isinstance(location, Store) else Store(feed.sparkSession, location)
     load_layers(feed, store, run_at, full_refresh=full_refresh, on_loaded=on_loaded)
-
-    tables = {name: store[name].read() for name in LAYERS}
-    results = run_suite(promotion_checks(), tables)
-    gate = verdict(results, F.lit(run_id), ALERT_TOPIC, alert_to).first()
-    if gate.failed_checks:
-        log.error("run %s failed the quality gate: %s", run_id, gate.failures)
-        return RunReport(run_id, gate.failed_names, [], gate.payload)
-
-    failed_audits = [] if full_refresh else _promote(store, tables, run_id, run_at)
-    if failed_audits:
-        log.warning("run %s left audit checks failing: %s", run_id, ", ".join(failed_audits))
+    report = run_gate(store, run_id, alert_to)
+    if not report.passed:
+        return report
+    if not full_refresh:
+        _, failed_audits = side_by_side(
+            store.spark,
+            lambda: take_snapshot(store, run_at),
+            lambda: write_audits(store, run_id, run_at),
+        )
+        report = replace(report, failed_audit_checks=failed_audits)
     log.info("run %s succeeded", run_id)
-    return RunReport(run_id, [], failed_audits, gate.payload)
+    return report
 
 
 def load_layers(
@@ -105,25 +122,37 @@ def load_layers(
     kind rebuilds the later layers from bronze, so that old and new contents never mix.
     """
     FEED.require_columns(feed)
+    if full_refresh:
+        announce_rebuild(store, run_at)
+    steps.load_bronze(store, feed, timestamp(run_at), full_refresh)
+    _loaded("bronze", on_loaded)
+    follow_bronze(store, run_at, on_loaded)
+
+
+def announce_rebuild(store: Store, run_at: datetime) -> None:
+    """Note that bronze is about to be replaced, so that all later layers must be built anew."""
+    note = store.spark.range(1, numPartitions=1).select(timestamp(run_at).alias("started_at"))
+    store["unfinished_refresh"].replace(note)
+
+
+def follow_bronze(
+    store: Store, run_at: datetime, on_loaded: Callable[[str], None] | None = None
+) -> None:
+    """Bring the five layers after bronze in line with it."""
     now = timestamp(run_at)
     unfinished = store["unfinished_refresh"]
-    if full_refresh:
-        unfinished.replace(store.spark.range(1, numPartitions=1).select(now.alias("started_at")))
-    rebuild = full_refresh or (unfinished.exists() and not unfinished.read().isEmpty())
+    rebuild = unfinished.exists() and not unfinished.read().isEmpty()
 
     def load(name: str, step: Callable, *arguments) -> DataFrame:
         step(store[name], *arguments)
-        log.info("%s is up to date", name)
-        if on_loaded:
-            on_loaded(name)
+        _loaded(name, on_loaded)
         return store[name].read()
 
     def publish_providers() -> None:
         clean = load("clean", steps.load_clean, validated, rebuild)
         load("dimension", steps.load_dimension, clean, now, rebuild)
 
-    bronze = load("bronze", steps.load_bronze, feed, now, full_refresh)
-    validated = load("validated", steps.load_validated, bronze, now, rebuild)
+    validated = load("validated", steps.load_validated, store["bronze"].read(), now, rebuild)
     side_by_side(
         store.spark,
         publish_providers,
@@ -134,15 +163,42 @@ def load_layers(
         unfinished.replace(unfinished.read().limit(0))
 
 
-def _promote(store: Store, tables: dict[str, DataFrame], run_id: str, at: datetime) -> list[str]:
-    """Write the history and both audits; return the audit checks that fail."""
-    audited = {name: tables[name] for name in audits.AUDITED_TABLES}
-    sizes = audits.row_count_audit(audited, run_id, timestamp(at))
+def run_gate(store: Store, run_id: str, alert_to: Sequence[str] = ()) -> RunReport:
+    """Run the promotion checks on the stored layers. Nothing is written."""
+    results = run_suite(promotion_checks(), {name: store[name].read() for name in LAYERS})
+    gate = verdict(results, F.lit(run_id), ALERT_TOPIC, alert_to).first()
+    if gate.failed_checks:
+        log.error("run %s failed the quality gate: %s", run_id, gate.failures)
+    return RunReport(run_id, gate.failed_names, [], gate.payload)
+
+
+def take_snapshot(store: Store, at: datetime) -> None:
+    """Record the stored dimension in the history, whatever the gate would say."""
+    steps.snapshot_history(store["history"], store["dimension"].read(), at)
+
+
+def write_audits(store: Store, run_id: str, at: datetime) -> list[str]:
+    """Write both audit tables from the stored layers; return the audit checks that fail."""
+    tables = {name: store[name].read() for name in audits.AUDITED_TABLES}
+    sizes = audits.row_count_audit(tables, run_id, timestamp(at))
     summary = audits.reject_summary(tables["rejects"], timestamp(at))
-    _, of_sizes, of_summary = side_by_side(
+    of_sizes, of_summary = side_by_side(
         store.spark,
-        lambda: steps.snapshot_history(store["history"], tables["dimension"], at),
         lambda: steps.record_audit(store, "row_count_audit", sizes),
         lambda: steps.record_audit(store, "reject_summary", summary),
     )
-    return of_sizes + of_summary
+    if failed := of_sizes + of_summary:
+        log.warning("run %s left audit checks failing: %s", run_id, ", ".join(failed))
+    return failed
+
+
+def check_freshness(landed: DataFrame, now: datetime | None = None) -> FreshnessReport:
+    """Judge the age of the landing table's newest record, by default as of the present."""
+    judged = FEED_FRESHNESS.of_table(landed, "ingested_at", now or utc_now()).first()
+    return FreshnessReport(judged.status, judged.newest, judged.age_seconds)
+
+
+def _loaded(name: str, on_loaded: Callable[[str], None] | None) -> None:
+    log.info("%s is up to date", name)
+    if on_loaded:
+        on_loaded(name)

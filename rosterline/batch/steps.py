@@ -1,39 +1,54 @@
-"""One step per stored table. Each makes at most one write and is safe to run again."""
+"""One step per stored table. Each changes its table all at once and is safe to run again."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.batch.catch_up import catch_up
+from rosterline.batch.record_log import RecordLog
 from rosterline.functions import timestamp
 from rosterline.operators.checks import failed_checks, run_suite
 from rosterline.operators.increments import refuse_backdated
+from rosterline.operators.joins import without_keys_of
 from rosterline.operators.merges import combine_upsert, delete_insert, upsert
 from rosterline.operators.reshape import union_all
-from rosterline.operators.schemas import has_column
+from rosterline.operators.schemas import compare_schemas, has_column
+from rosterline.operators.versions import is_open
 from rosterline.providers import layers, records
-from rosterline.providers.columns import BRONZE, FILE, VALIDATED
+from rosterline.providers.columns import BRONZE, FILE, FILE_QUALITY, RECORD_KEY, VALIDATED
 from rosterline.providers.history import PROVIDER_TRACKING, tracking_of
 from rosterline.providers.suites import audit_checks
+from rosterline.session import checkpoint
 from rosterline.sources.store import Store, Table
 
 
-def load_bronze(table: Table, feed: DataFrame, loaded_at: Column, rebuild: bool = False) -> None:
+def load_bronze(store: Store, feed: DataFrame, loaded_at: Column, rebuild: bool = False) -> None:
     """Append the records whose lineage key is neither stored nor in an earlier batch of the feed.
 
-    A feed without ``batch_at`` is one batch. A rebuild takes every record, re-sent ones too.
+    Keys in ``quarantine`` count as stored. A feed without ``batch_at`` is one batch. A replay
+    writes nothing. A rebuild takes every record, re-sent ones too.
     """
-    batch_at = F.col("batch_at") if has_column(feed, "batch_at") else loaded_at
-    rows = records.to_bronze(feed).select(
-        *BRONZE, "file_hash", batch_at.alias("batch_at"), loaded_at.alias("loaded_at")
-    )
+    table, offered = store["bronze"], _as_bronze(feed, loaded_at)
     if rebuild:
-        table.replace(rows)
-    else:
-        stored = table.read() if table.exists() else None
-        _append_to_log(table, "loaded_at")(records.logged(rows, stored))
+        table.replace(offered)
+        return
+    rows = offered
+    for name in ("bronze", "quarantine"):
+        if (known := RecordLog(store, name).known_records(offered)) is not None:
+            rows = without_keys_of(rows, known, [RECORD_KEY])
+    if table.exists() and not compare_schemas(table.read().schema, rows.schema) and rows.isEmpty():
+        return
+    _append_in_time(table, records.logged(rows), "loaded_at")
+
+
+def continue_bronze(store: Store, increment: DataFrame, label: str) -> None:
+    """Like ``load_bronze``, for a stream's labelled increments, which may cut a batch in two."""
+    offered = records.logged(_as_bronze(increment, F.col("batch_at")))
+    rows = RecordLog(store, "bronze").rest_of_batches(offered)
+    if not store["bronze"].exists() or not rows.isEmpty():
+        _append_in_time(store["bronze"], rows, "loaded_at", label, same_time_is_fine=True)
 
 
 def load_validated(
@@ -56,7 +71,7 @@ def load_validated(
             "loaded_at",
             loaded_at.alias("silver_loaded_at"),
         ),
-        absorb=_append_to_log(table, "silver_loaded_at"),
+        absorb=lambda rows: _append_in_time(table, rows, "silver_loaded_at"),
         rebuild=rebuild,
     )
 
@@ -111,7 +126,8 @@ def load_file_quality(
 ) -> None:
     """Upsert the files with newly validated records, adding those to each file's stored counts.
 
-    Files are matched by system and name, because two files' hashed keys can collide.
+    Files are matched by system and name, because two files' hashed keys can collide. If a stored
+    figure is missing, as after a change of columns, all files are counted anew.
     """
 
     def add_up(parts: DataFrame) -> DataFrame:
@@ -128,19 +144,25 @@ def load_file_quality(
             rows, max_silver_loaded_at=F.max("silver_loaded_at"), gold_loaded_at=run_at
         ),
         absorb=lambda rows: table.merge(rows, combine_upsert, FILE, add_up),
-        rebuild=rebuild,
+        rebuild=rebuild or (table.exists() and _lacks_values(table.read(), FILE_QUALITY)),
     )
 
 
 def snapshot_history(table: Table, dimension: DataFrame, at: datetime) -> None:
-    """Close changed versions and open new ones in one write.
+    """Close changed versions and open new ones, all at once. Without changes nothing is written.
 
-    The history gains columns that the dimension gained, and loses none.
+    Versions closed earlier are neither read nor rewritten. Changes must be later than every stored
+    version. The history gains columns that the dimension gained, and loses none.
     """
     history = PROVIDER_TRACKING.as_versions(dimension, timestamp(at)).limit(0)
+    is_in_shape = table.exists() and not compare_schemas(table.read().schema, history.schema).added
     if table.exists():
-        history = union_all([table.read(), history])
-    table.replace(tracking_of(history).snapshot(history, dimension, at))
+        history = union_all([table.read().where(is_open()), history])
+    tracking = tracking_of(history)
+    changes = tracking.changes(history, dimension, at)
+    opened = checkpoint(refuse_backdated(changes, history, "valid_from"))
+    if not is_in_shape or not opened.isEmpty():
+        table.revise(tracking.close_and_open(history, opened), is_open())
 
 
 def record_audit(store: Store, name: str, rows: DataFrame) -> list[str]:
@@ -150,8 +172,24 @@ def record_audit(store: Store, name: str, rows: DataFrame) -> list[str]:
     return failed_checks(run_suite({name: audit_checks()[name]}, {name: table.read()}))
 
 
-def _append_to_log(table: Table, loaded_at: str) -> Callable[[DataFrame], None]:
-    def append(rows: DataFrame) -> None:
-        table.append(refuse_backdated(rows, table.read(), loaded_at) if table.exists() else rows)
+def _as_bronze(feed: DataFrame, loaded_at: Column) -> DataFrame:
+    batch_at = F.col("batch_at") if has_column(feed, "batch_at") else loaded_at
+    return records.to_bronze(feed).select(
+        *BRONZE, "file_hash", batch_at.alias("batch_at"), loaded_at.alias("loaded_at")
+    )
+
+
+def _append_in_time(
+    table: Table, rows: DataFrame, time: str, label: str | None = None, **options: bool
+) -> None:
+    """Append to a log, whose latest ``time`` is in its newest part that has rows."""
+    filled = (part for part in map(table.read, reversed(table.parts())) if not part.isEmpty())
+    if (newest := next(filled, None)) is not None:
+        rows = refuse_backdated(rows, newest, time, **options)
+    table.append(rows, label)
+
 
-    return append
+def _lacks_values(rows: DataFrame, columns: Sequence[str]) -> bool:
+    if not all(has_column(rows, name) for name in columns):
+        return True
+    return not rows.where(F.greatest(*map(F.isnull, columns))).isEmpty()

@@ -7,13 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.functions import timestamp
-from rosterline.operators.joins import distinct_keys, lookup
-from rosterline.operators.schemas import has_column
+from rosterline.operators.joins import lookup
 
 # The high-water mark of a table without rows.
 EARLIEST_MARK = datetime(1900, 1, 1)
-# The most groups that are listed in a filter on stored rows.
-MAX_LISTED_GROUPS = 20_000
 
 
 def high_water_mark(stored: DataFrame, column: str) -> Column:
@@ -26,31 +23,17 @@ def above_mark(rows: DataFrame, column: str, mark: Column) -> DataFrame:
     return rows.where(F.col(column) > mark)
 
 
-def refuse_backdated(rows: DataFrame, stored: DataFrame, column: str) -> DataFrame:
-    """The rows, made to fail when computed if one is not loaded after everything stored.
+def refuse_backdated(
+    rows: DataFrame, stored: DataFrame, column: str, same_time_is_fine: bool = False
+) -> DataFrame:
+    """The rows, made to fail when computed if one is not loaded after everything ``stored``.
 
     Tables further on would never see such a row, because it lies below their marks.
     """
     message = f"new rows must have a later {column} than the stored ones; use a later run time"
-    is_backdated = F.col(column) <= stored.agg(F.max(column)).scalar()
-    checked = F.when(is_backdated, F.raise_error(message)).otherwise(F.col(column))
-    return rows.withColumn(column, checked)
-
-
-def in_groups_of(stored: DataFrame, batch: DataFrame, group: str) -> DataFrame:
-    """Leave out stored rows whose integer ``group`` is known not to occur in the batch.
-
-    The batch's groups become a filter that Parquet checks against its statistics and
-    dictionaries, so most of a long log is never read. A batch with too many groups, or stored
-    rows that predate the column, leave nothing out.
-    """
-    if not has_column(stored, group):
-        return stored
-    groups = distinct_keys(batch, [group]).take(MAX_LISTED_GROUPS + 1)
-    if len(groups) > MAX_LISTED_GROUPS:
-        return stored
-    listed = ", ".join(f"{row[0]:d}" for row in groups) or "NULL"
-    return stored.where(f"`{group}` IS NULL OR `{group}` IN ({listed})")
+    own, mark = F.col(column), stored.agg(F.max(column)).scalar()
+    is_backdated = own < mark if same_time_is_fine else own <= mark
+    return rows.withColumn(column, F.when(is_backdated, F.raise_error(message)).otherwise(own))
 
 
 def resent_keys(rows: DataFrame, keys: Sequence[str], batch: str) -> DataFrame:
@@ -64,26 +47,16 @@ def resent_keys(rows: DataFrame, keys: Sequence[str], batch: str) -> DataFrame:
     return spans.where("first_batch_at < last_batch_at")
 
 
-def flag_resends(
-    rows: DataFrame, keys: Sequence[str], batch: str, stored: DataFrame | None = None
-) -> DataFrame:
-    """Add ``is_resend``: whether the row's key came in an earlier batch or is ``stored``."""
-    seen = rows.select(*keys, batch)
-    if stored is not None:
-        seen = seen.unionByName(stored.select(*keys, timestamp(datetime.min).alias(batch)))
+def flag_resends(rows: DataFrame, keys: Sequence[str], batch: str) -> DataFrame:
+    """Add ``is_resend``: whether the row's key came in an earlier batch."""
     is_resend = F.coalesce(F.col(batch) > F.col("first_batch_at"), F.lit(False))
-    joined = lookup(rows, resent_keys(seen, keys, batch), keys)
+    joined = lookup(rows, resent_keys(rows, keys, batch), keys)
     return joined.withColumn("is_resend", is_resend).drop("first_batch_at", "last_batch_at")
 
 
-def new_rows(
-    rows: DataFrame, keys: Sequence[str], batch: str, stored: DataFrame | None = None
-) -> DataFrame:
-    """What an append-only log takes: all rows of each key's earliest batch, unless it is stored.
-
-    The outcome is the same whether batches are offered one by one, together or again.
-    """
-    return flag_resends(rows, keys, batch, stored).where("NOT is_resend").drop("is_resend")
+def first_deliveries(rows: DataFrame, keys: Sequence[str], batch: str) -> DataFrame:
+    """All rows of each key's earliest batch."""
+    return flag_resends(rows, keys, batch).where("NOT is_resend").drop("is_resend")
 
 
 def last_deliveries(rows: DataFrame, keys: Sequence[str], batch: str) -> DataFrame:

@@ -18,6 +18,11 @@ from rosterline.operators.schemas import sync_columns
 from rosterline.session import checkpoint
 
 
+def is_open() -> Column:
+    """Whether a version has not ended."""
+    return F.isnull("valid_to")
+
+
 @dataclass(frozen=True)
 class Tracking:
     """How a history is kept.
@@ -34,7 +39,7 @@ class Tracking:
     def current_versions(self, history: DataFrame) -> DataFrame:
         """Each key's current version, if it has an open one."""
         newest_first = [F.desc(name) for name in ("valid_from", *self.tie_break)]
-        return first_per_key(history.where(F.isnull("valid_to")), self.keys, newest_first)
+        return first_per_key(history.where(is_open()), self.keys, newest_first)
 
     def changed_columns(self, old: Column, new: Column) -> Column:
         """The tracked columns in which two structs differ, joined by ``|``."""
@@ -87,9 +92,25 @@ class Tracking:
         A key without an open version opens one. A changed key closes its open versions and opens
         another at the same instant. Unchanged and vanished keys are left alone.
         """
+        return self.close_and_open(history, checkpoint(self.changes(history, state, at)))
+
+    def changes(self, history: DataFrame, state: DataFrame, at: datetime) -> DataFrame:
+        """The versions that a ``snapshot`` opens, in the history's columns."""
         candidates = self._beside_current(history, self.as_versions(state, timestamp(at)))
         opened = candidates.where(~F.col("_current").eqNullSafe(F.struct(*self.tracked)))
-        return self._close_and_open(history, opened)
+        return sync_columns(opened, history.schema)
+
+    def close_and_open(self, history: DataFrame, opened: DataFrame) -> DataFrame:
+        """Add new versions and end their keys' open ones. Closed versions are not shuffled."""
+        endings = opened.groupBy(*self.keys).agg(F.min("valid_from").alias("valid_to"))
+        were_open = lookup(history.where(is_open()).drop("valid_to"), endings, self.keys)
+        return union_all([history.where(~is_open()), were_open, opened])
+
+    def take_back(self, history: DataFrame, starts: DataFrame) -> DataFrame:
+        """Undo the current versions with these keys and ``valid_from``; those before open again."""
+        undone = starts.select(*self.keys, F.col("valid_from").alias("_undone"))
+        remaining = lookup(history, undone, self.keys).where("NOT valid_from <=> _undone")
+        return remaining.withColumn("valid_to", F.nullif("valid_to", "_undone")).drop("_undone")
 
     def chain(self, versions: DataFrame) -> DataFrame:
         """The history that many snapshots leave when it starts empty, computed in one pass.
@@ -98,8 +119,8 @@ class Tracking:
         """
         return self._link(versions, before_first=F.lit(None))
 
-    def extend(self, history: DataFrame, versions: DataFrame) -> DataFrame:
-        """Continue a stored history with many snapshots at once, given as for ``chain``.
+    def continuation(self, history: DataFrame, versions: DataFrame) -> DataFrame:
+        """The versions that many snapshots, given as for ``chain``, add to a stored history.
 
         Versions that don't start after their key's current one are ignored, so applying the same
         snapshots again changes nothing.
@@ -107,7 +128,7 @@ class Tracking:
         later = self._beside_current(history, versions).where(
             "_current_from IS NULL OR valid_from > _current_from"
         )
-        return self._close_and_open(history, self._link(later, before_first=F.col("_current")))
+        return sync_columns(self._link(later, before_first=F.col("_current")), history.schema)
 
     def _link(self, versions: DataFrame, before_first: Column) -> DataFrame:
         """Keep the versions that differ from the one before, each ending where the next starts."""
@@ -127,11 +148,3 @@ class Tracking:
             F.col("valid_from").alias("_current_from"),
         )
         return versions.join(current, list(self.keys), "left")
-
-    def _close_and_open(self, history: DataFrame, opened: DataFrame) -> DataFrame:
-        """Add new versions and end their keys' open ones. Closed versions are not shuffled."""
-        opened = checkpoint(sync_columns(opened, history.schema))
-        endings = opened.groupBy(*self.keys).agg(F.min("valid_from").alias("valid_to"))
-        is_open = F.isnull("valid_to")
-        were_open = lookup(history.where(is_open).drop("valid_to"), endings, self.keys)
-        return union_all([history.where(~is_open), were_open, opened])

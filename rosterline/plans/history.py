@@ -5,10 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterline.operators.point_in_time import VersionFinder, as_of
+from rosterline.operators.point_in_time import as_of
 from rosterline.plans import inputs
 from rosterline.providers.columns import DIMENSION, TRACKED
-from rosterline.providers.history import backfill, tracking_of
+from rosterline.providers.history import backfill, tracking_of, with_version_ids
 from rosterline.reports import history as reports
 from rosterline.sources.store import Store
 
@@ -63,7 +63,7 @@ def history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each request with the name, address and status that its provider had at its time."""
     stored = _history(spark, data_dir)
     requests = inputs.table(spark, data_dir, "history_lookups").select("lookup_id", "npi", "as_of")
-    answers = reports.answer_lookups(requests, VersionFinder(stored, tracking_of(stored)))
+    answers = reports.answer_lookups(requests, reports.version_finder(stored))
     who = ["version_id", "tin", "provider_display_name", "network_status"]
     where = ["address_line_1", "city", "state", "zip5"]
     return answers.select(*requests.columns, "outcome", *[f"version.{c}" for c in who + where])
@@ -96,4 +96,4 @@ def monthly_network_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.table(spark, data_dir, "stored_history")
+    return with_version_ids(inputs.table(spark, data_dir, "stored_history"))

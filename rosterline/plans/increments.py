@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterline.batch import steps
+from rosterline.operators.rules import split_valid
 from rosterline.plans import inputs
 from rosterline.providers import layers, records
 from rosterline.providers.columns import BRONZE, CLEAN, FILE, REJECTS
@@ -21,12 +22,12 @@ def incremental_append(
 ) -> DataFrame:
     """Append the newest batch to the bronze log, then offer it again: it is taken only once."""
     landed = inputs.landed(spark, data_dir)
-    bronze = Store(spark, location)["bronze"]
+    store = Store(spark, location)
     batch_at = F.col("batch_at")
     _, newest = inputs.last_two_batches(spark, data_dir)
     for offered in (batch_at < newest, batch_at == newest, batch_at == newest):
-        steps.load_bronze(bronze, landed.where(offered), batch_at)
-    return bronze.read().select(*BRONZE, "loaded_at")
+        steps.load_bronze(store, landed.where(offered), batch_at)
+    return store["bronze"].read().select(*BRONZE, "loaded_at")
 
 
 def incremental_rejects(
@@ -82,4 +83,5 @@ def impacted_providers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _contenders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.log(spark, data_dir).select(*CLEAN, "is_valid_record", "batch_at")
+    valid, _ = split_valid(inputs.log(spark, data_dir))
+    return valid.select(*CLEAN, "is_valid_record", "batch_at")

@@ -13,11 +13,28 @@ timeline AS (
 changes AS (
     FROM timeline
     QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY npi ORDER BY since)
+),
+stretches AS (
+    SELECT * REPLACE (
+        since AS valid_from, lead(since) OVER (PARTITION BY npi ORDER BY since) AS valid_to
+    ), since > min(since) OVER (PARTITION BY version_id) AS is_resumed
+    FROM changes
+    QUALIFY version_id IS NOT NULL
+),
+repaired AS (
+    FROM stretches WHERE NOT is_resumed
+    UNION ALL BY NAME
+    SELECT * REPLACE (
+        (SELECT max(version_id) FROM stored_history) + row_number() OVER (ORDER BY npi, since)
+            AS version_id
+    ) FROM stretches WHERE is_resumed
+    UNION ALL BY NAME (
+        SELECT DISTINCT ON (npi) * REPLACE (valid_from AS valid_to)
+        FROM numbered_versions ANTI JOIN stretches USING (npi) ORDER BY version_number DESC
+    )
 )
 SELECT
-    npi, version_id AS stored_version_id,
+    version_id, npi,
     tin, provider_display_name, taxonomy_code, credential, network_status, address_line_1, city,
-    state, zip5, phone, email,
-    since AS valid_from, lead(since) OVER (PARTITION BY npi ORDER BY since) AS valid_to
-FROM changes
-QUALIFY version_id IS NOT NULL
+    state, zip5, phone, email, provider_type, gender, address_line_2, valid_from, valid_to
+FROM repaired

@@ -13,6 +13,12 @@ def reject_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects.drilldown(layers.rejects(inputs.validated(spark, data_dir)))
 
 
+def reject_count_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show from run to run which files and reasons gained rejects, and how many."""
+    rejected = layers.rejects(inputs.log(spark, data_dir), F.col("batch_at").alias("rejected_at"))
+    return rejects.count_changes(rejected, inputs.table(spark, data_dir, "load_runs"))
+
+
 def reject_reason_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track week by week how often each rule fails for each sender."""
     return rejects.reason_trend(inputs.validated(spark, data_dir))
@@ -26,13 +32,13 @@ def reject_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blocked_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the providers who are out of date because their newer records were rejected."""
-    validated = inputs.validated(spark, data_dir)
+    validated = inputs.kept(inputs.validated(spark, data_dir), "reject_reasons")
     return rejects.blocked_updates(validated, layers.survivors(validated))
 
 
 def reject_npi_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest the likely provider for each record with a missing or malformed NPI."""
-    validated = inputs.validated(spark, data_dir)
+    validated = inputs.kept(inputs.validated(spark, data_dir), "reject_reasons")
     return rejects.npi_suggestions(validated, layers.to_dimension(layers.survivors(validated)))
 
 

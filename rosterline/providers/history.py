@@ -20,6 +20,14 @@ def tracking_of(history: DataFrame) -> Tracking:
     return PROVIDER_TRACKING
 
 
+def with_version_ids(history: DataFrame) -> DataFrame:
+    """The history with a ``version_id`` in every row. Runs write ``scd_id``, which stands in."""
+    if not has_column(history, "scd_id"):
+        return history
+    given = F.col("version_id") if has_column(history, "version_id") else F.lit(None)
+    return history.withColumn("version_id", F.coalesce(given, F.xxhash64("scd_id")))
+
+
 def successive_survivors(valid: DataFrame) -> DataFrame:
     """The valid logged records that became their provider's survivor when their batch came in.
 

@@ -42,6 +42,11 @@ def survivor_order() -> tuple[Column, ...]:
     return tuple(F.desc_nulls_first(name) for name in _PRECEDENCE)
 
 
+def precedence() -> Column:
+    """The ``survivor_order`` as one value: of two records, that with the greater one wins."""
+    return F.struct(*(part for name in _PRECEDENCE for part in (F.isnull(name), F.col(name))))
+
+
 def latest_records(records: DataFrame, per: Sequence[str] = ("npi",)) -> DataFrame:
     """The winning whole record of each provider, or of each finer group."""
     return first_per_key(records, per, survivor_order())

@@ -18,7 +18,7 @@ from rosterline.functions import (
     surrogate_key,
     title_case,
 )
-from rosterline.operators.increments import in_groups_of, new_rows
+from rosterline.operators.increments import first_deliveries
 from rosterline.operators.rules import Rule, apply_rules
 from rosterline.providers.columns import (
     EMAIL_FORMAT,
@@ -51,14 +51,9 @@ def to_bronze(landed: DataFrame) -> DataFrame:
     return landed.withColumns(_bronze_forms())
 
 
-def logged(bronze: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """The records that the log takes: their lineage is not ``stored`` or in an earlier batch.
-
-    Only the stored records of the offered files are looked at, however long the log has grown.
-    """
-    if stored is not None:
-        stored = in_groups_of(stored, bronze, "file_hash")
-    return new_rows(bronze, [RECORD_KEY], "batch_at", stored)
+def logged(bronze: DataFrame) -> DataFrame:
+    """The records that an empty log takes: those whose lineage is in no earlier batch."""
+    return first_deliveries(bronze, [RECORD_KEY], "batch_at")
 
 
 def standardize(bronze: DataFrame) -> DataFrame:

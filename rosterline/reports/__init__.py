@@ -6,8 +6,9 @@ Arguments are named after the layer they expect, which may be computed or read f
 * ``validated``: every landed record, validated;
 * ``log``: validated records without re-sends, like the stored ``validated`` table;
 * ``clean`` and ``dimension``: one row per provider;
-* ``history``: type-2 versions, each with a unique ``version_id``. In a history that batch runs
-  keep, rename ``scd_id`` to that.
+* ``history``: type-2 versions, each with a ``version_id`` or, as runs write them, an ``scd_id``.
+
+``stored.report`` runs them by name on the tables of a store.
 
 Some windows hold one row per batch, run, month or sender. Those grow with the calendar and the
 number of feeds, not with the number of records.

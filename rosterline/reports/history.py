@@ -6,17 +6,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterline.functions import days_between, identifier_digits, matches_whole, month_of, timestamp
+from rosterline.operators.joins import lookup, without_keys_of
 from rosterline.operators.ordered import in_order
 from rosterline.operators.point_in_time import VersionFinder
-from rosterline.operators.ranking import first_per_key
-from rosterline.operators.reshape import findings
+from rosterline.operators.ranking import first_per_key, number_rows
+from rosterline.operators.reshape import findings, union_all
 from rosterline.providers.columns import NPI_FORMAT, TRACKED
-from rosterline.providers.history import tracking_of
+from rosterline.providers.history import tracking_of, with_version_ids
 from rosterline.session import checkpoint
 
 _VERSION_ORDER = ["valid_from", "version_id"]
 
 
+def version_finder(history: DataFrame) -> VersionFinder:
+    """Prepare a history for ``answer_lookups``."""
+    history = with_version_ids(history)
+    return VersionFinder(history, tracking_of(history))
+
+
 def answer_lookups(requests: DataFrame, finder: VersionFinder) -> DataFrame:
     """Answer each ``lookup_id`` once: which version of its ``npi`` was in force at ``as_of``?
 
@@ -43,7 +50,7 @@ def version_listing(history: DataFrame) -> DataFrame:
     """Every provider's versions in order, numbered, with the days each one lasted."""
     shown = ["provider_display_name", "address_line_1", "phone", "email", "network_status"]
     numbered = (
-        in_order(history, ["npi"], _VERSION_ORDER)
+        in_order(with_version_ids(history), ["npi"], _VERSION_ORDER)
         .row_number("version_number")
         .row_count("version_count")
         .result()
@@ -63,7 +70,8 @@ def version_listing(history: DataFrame) -> DataFrame:
 
 def attribute_changes(history: DataFrame) -> DataFrame:
     """One row per tracked attribute that differs from the provider's version before."""
-    paired = in_order(history, ["npi"], _VERSION_ORDER).previous("before", *TRACKED).result()
+    ordered = in_order(with_version_ids(history), ["npi"], _VERSION_ORDER)
+    paired = ordered.previous("before", *TRACKED).result()
     before = F.col("before")
     cases = [
         (
@@ -79,37 +87,27 @@ def attribute_changes(history: DataFrame) -> DataFrame:
 def repaired(history: DataFrame) -> DataFrame:
     """The history without overlaps, empty intervals or needless versions.
 
-    Every lookup finds the same tracked values as before, so gaps stay gaps. Each row names the
-    ``stored_version_id`` that was in force when it starts.
+    It has the same columns, and every lookup has the same outcome and tracked values as before. So
+    gaps stay gaps, and a provider with nothing but empty intervals keeps one, to remain known. A
+    version keeps its id; if another one interrupts it, its later stretches get new ids.
     """
-    ends = F.explode(F.array("valid_from", "valid_to")).alias("since")
-    instants = history.select("npi", ends).dropna().withColumn("instant", F.struct("npi", "since"))
-    versions = history.select("npi", *_VERSION_ORDER, "valid_to", F.struct(*TRACKED).alias("state"))
-    timeline = (
-        VersionFinder(versions, tracking_of(versions))
-        .find(instants, "instant", "since")
-        .select("npi", "since", "version.state", "version.version_id")
-    )
-    changes = (
-        in_order(checkpoint(timeline), ["npi"], ["since"])
-        .previous("before", "state")
-        .result()
-        .where("NOT before.state <=> state")
-        .drop("before")
-    )
-    return (
-        in_order(checkpoint(changes), ["npi"], ["since"])
-        .next("after", "since")
-        .result()
-        .where(F.isnotnull("state"))
-        .select(
-            "npi",
-            F.col("version_id").alias("stored_version_id"),
-            "state.*",
-            F.col("since").alias("valid_from"),
-            F.col("after.since").alias("valid_to"),
-        )
-    )
+    history = with_version_ids(history)
+    stretches = checkpoint(_stretches_in_force(history))
+    firsts = stretches.groupBy("version_id").agg(F.min("valid_from").alias("first_from"))
+    values = history.drop("npi", "valid_from", "valid_to").join(firsts, "version_id")
+    versions = lookup(stretches, values, ["version_id"], "inner")
+    resumed = number_rows(versions.where("valid_from > first_from"), ["npi", "valid_from"], "place")
+    last_id = history.agg(F.max("version_id")).scalar()
+
+    never_in_force = without_keys_of(history, stretches, ["npi"])
+    marks = first_per_key(never_in_force, ["npi"], [F.desc(name) for name in _VERSION_ORDER])
+    return union_all(
+        [
+            versions.where("valid_from = first_from"),
+            resumed.withColumn("version_id", last_id + F.col("place")),
+            marks.withColumn("valid_to", F.col("valid_from")),
+        ]
+    ).select(history.columns)
 
 
 def status_spans(history: DataFrame) -> DataFrame:
@@ -118,7 +116,7 @@ def status_spans(history: DataFrame) -> DataFrame:
     A version starts a span if no earlier version with its status reaches up to it.
     """
     start, end = F.col("valid_from"), F.col("valid_to")
-    intervals = history.where(end.isNull() | (end > start))
+    intervals = with_version_ids(history).where(end.isNull() | (end > start))
     opens_span = F.when(F.isnull("reach") | (start > F.col("reach")), start)
     spanned = (
         in_order(intervals, ["npi", "network_status"], _VERSION_ORDER)
@@ -140,7 +138,7 @@ def network_movement(history: DataFrame) -> DataFrame:
     """
     first_month = history.agg(month_of(F.min("valid_from"))).scalar()
     last_month = history.agg(month_of(F.max("valid_from"))).scalar()
-    in_force = _in_force_at_month_starts(history, F.add_months(last_month, 1))
+    in_force = _in_force_at_month_starts(with_version_ids(history), F.add_months(last_month, 1))
 
     here = F.struct("month_start", "state")
     here_next_month = here.withField("month_start", F.add_months("month_start", 1))
@@ -169,6 +167,32 @@ def network_movement(history: DataFrame) -> DataFrame:
     )
 
 
+def _stretches_in_force(history: DataFrame) -> DataFrame:
+    """Each unbroken period with the same tracked values, and the version in force at its start."""
+    ends = F.explode(F.array("valid_from", "valid_to")).alias("since")
+    instants = history.select("npi", ends).dropna().withColumn("instant", F.struct("npi", "since"))
+    versions = history.select("npi", *_VERSION_ORDER, "valid_to", F.struct(*TRACKED).alias("state"))
+    timeline = (
+        VersionFinder(versions, tracking_of(versions))
+        .find(instants, "instant", "since")
+        .select("npi", "since", "version.state", "version.version_id")
+    )
+    changes = (
+        in_order(checkpoint(timeline), ["npi"], ["since"])
+        .previous("before", "state")
+        .result()
+        .where("NOT before.state <=> state")
+        .drop("before")
+    )
+    return (
+        in_order(checkpoint(changes), ["npi"], ["since"])
+        .next("after", "since")
+        .result()
+        .where(F.isnotnull("state"))
+        .selectExpr("npi", "version_id", "since AS valid_from", "after.since AS valid_to")
+    )
+
+
 def _in_force_at_month_starts(history: DataFrame, up_to: Column) -> DataFrame:
     """Every provider's version in force at the midnight that begins each ``month_start``."""
 

@@ -11,8 +11,11 @@ from rosterline.operators.counts import count_by
 from rosterline.operators.freshness import Freshness
 from rosterline.operators.joins import lookup
 from rosterline.operators.point_in_time import covers
+from rosterline.operators.ranking import number_rows
+from rosterline.providers.audits import REJECT_GROUP
 from rosterline.providers.columns import FILE, RAW_PROVIDER_COLUMNS
 from rosterline.providers.layers import file_quality
+from rosterline.session import checkpoint
 
 FEED_FRESHNESS = Freshness(warn_after=timedelta(hours=24), error_after=timedelta(hours=48))
 
@@ -56,6 +59,15 @@ def newest_first(audit: DataFrame, *then_by: str) -> DataFrame:
     return audit.drop("audit_key").orderBy(F.desc("audited_at"), *then_by)
 
 
+def reject_summary_listing(summary: DataFrame) -> DataFrame:
+    """The stored reject summary, newest audit first, with that audit's ``recency`` from 1 on.
+
+    A group that is not of recency 1 has had no rejects since the tables were rebuilt.
+    """
+    audits = number_rows(summary.select("audited_at").distinct(), [F.desc("audited_at")], "recency")
+    return newest_first(lookup(summary, audits, ["audited_at"]), *REJECT_GROUP)
+
+
 def volume_drift(row_count_audit: DataFrame, usual_runs: int = 7) -> DataFrame:
     """Audited row counts, newest run first, with each table's latest and usual growth."""
     in_time = Window.partitionBy("model_name").orderBy("audited_at", "invocation_id")
@@ -87,7 +99,7 @@ def degraded_files(
 
     A file of some size ``is_degraded`` if its rate is higher by more than ``margin``.
     """
-    files = file_quality(validated, first_batch_at=F.min("batch_at"))
+    files = checkpoint(file_quality(validated, first_batch_at=F.min("batch_at")))
     arrival = ["source_system", "first_batch_at"]
     recent = (
         Window.partitionBy("source_system")

@@ -7,6 +7,7 @@ from rosterline.functions import days_between, is_blank
 from rosterline.operators.counts import count_by
 from rosterline.operators.joins import lookup
 from rosterline.operators.ranking import number_rows
+from rosterline.operators.reshape import union_all
 from rosterline.operators.rules import REASON_SEPARATOR, reason_codes, split_valid
 from rosterline.providers.audits import REJECT_GROUP
 from rosterline.providers.columns import LINEAGE, RECORD_KEY
@@ -24,6 +25,40 @@ def drilldown(rejects: DataFrame) -> DataFrame:
     return ranked.select(*groups.columns, "size_rank")
 
 
+def count_changes(rejects: DataFrame, runs: DataFrame) -> DataFrame:
+    """For each run, the groups of rejects that appeared or grew since the run before it.
+
+    A run has an ``invocation_id``, and sees the rejects with ``rejected_at`` up to its ``run_at``.
+    The rejects are read once. Times are then matched to runs on one row per load and run.
+    """
+    in_turn = Window.orderBy("run_at", "invocation_id")
+    previous = F.lag("invocation_id").over(in_turn).alias("previous_invocation_id")
+    run = F.struct("run_at", "invocation_id", previous).alias("run")
+    loads = checkpoint(count_by(rejects, [*REJECT_GROUP, "rejected_at"], "records"))
+    times = union_all(
+        [loads.select("rejected_at").distinct(), runs.select(run, runs.run_at.alias("rejected_at"))]
+    )
+    first_to_see = F.min("run").over(Window.orderBy(F.desc("rejected_at")))
+    seen_by = times.withColumn("seen_by", first_to_see).where("run IS NULL").drop("run").dropna()
+
+    change = F.sum("records")
+    total = F.sum(change).over(Window.partitionBy(*REJECT_GROUP).orderBy("seen_by"))
+    return (
+        lookup(loads, seen_by, ["rejected_at"], "inner")
+        .groupBy("seen_by", *REJECT_GROUP)
+        .agg(total.alias("rejected_record_count"), change.alias("count_change"))
+        .selectExpr(
+            "seen_by.invocation_id",
+            "seen_by.run_at",
+            "seen_by.previous_invocation_id",
+            *REJECT_GROUP,
+            "rejected_record_count - count_change AS previous_count",
+            "rejected_record_count",
+            "count_change",
+        )
+    )
+
+
 def reason_trend(validated: DataFrame) -> DataFrame:
     """Per week and sender, how often each rule failed, beside its rate in the week before."""
     day = F.col("batch_at").cast("date")

@@ -10,6 +10,7 @@ from rosterline.operators.ordered import in_order
 from rosterline.operators.reshape import findings
 from rosterline.providers import suites
 from rosterline.providers.columns import LINEAGE, RECORD_KEY, TRACKED
+from rosterline.providers.history import with_version_ids
 from rosterline.providers.layers import to_dimension
 
 
@@ -98,7 +99,8 @@ def nameless_providers(clean: DataFrame) -> DataFrame:
 def doubly_active_providers(history: DataFrame) -> DataFrame:
     """Providers with more than one open version that is active."""
     return (
-        history.where(F.isnull("valid_to") & suites.unique_active().selects)
+        with_version_ids(history)
+        .where(F.isnull("valid_to") & suites.unique_active().selects)
         .groupBy("npi")
         .agg(
             F.count("*").alias("n_records"),
@@ -111,7 +113,7 @@ def doubly_active_providers(history: DataFrame) -> DataFrame:
 
 def history_faults(history: DataFrame) -> DataFrame:
     """One row per version and way in which it fails to join up with the provider's next one."""
-    versions = history.select(
+    versions = with_version_ids(history).select(
         "npi", "version_id", "valid_from", "valid_to", F.struct(*TRACKED).alias("tracked")
     )
     paired = (

@@ -6,15 +6,16 @@ every write goes to a new numbered folder, which counts once Spark has marked it
     bronze/00000001.whole.5d0c91aa/    the table's contents at that time
     bronze/00000002.added.0e7b44f2/    rows appended since
 
-A table is its newest complete ``whole`` folder plus the ``added`` ones after it. Nothing is ever
-changed or removed, so a DataFrame keeps showing the table as it was when it was read. One job at
-a time may write to a table.
+A table is its newest complete ``whole`` folder plus the ``added`` ones after it. A write may come
+with an ``open`` folder of rows that can still change, which lasts until the next such write.
+Nothing is ever changed or removed, so a DataFrame keeps showing the table as it was when it was
+read. One job at a time may write to a table.
 """
 
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rosterline.operators.schemas import compare_schemas, sync_columns
@@ -23,6 +24,8 @@ from rosterline.sources.folders import Folder
 
 _WHOLE = "whole"
 _ADDED = "added"
+_OPEN = "open"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _WILDCARDS = set("*?[]{}")
 
 
@@ -35,18 +38,27 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._writes())
+        return bool(self.parts())
 
-    def read(self) -> DataFrame:
-        """The table's rows as of now."""
-        current = _current(self._writes())
+    def parts(self) -> list[str]:
+        """The names of the folders that make up the table now, oldest first."""
+        return _current(self._writes())
+
+    def labels(self) -> set[str]:
+        """The labels of all completed writes."""
+        fields = (name.split(".", 3) for name in self._writes() if _kind(name) != _OPEN)
+        return {own[3] for own in fields if len(own) > 3}
+
+    def read(self, part: str | None = None) -> DataFrame:
+        """The table's rows as of now, or only those in one of its ``parts``."""
+        current = self.parts()
         if not current:
             raise FileNotFoundError(f"no table has been written at {self._folder.path}")
-        spark = self._folder.spark
-        paths = [(self._folder / name).path for name in current]
-        if current[-1] not in self._newest_schema:
-            self._newest_schema = {current[-1]: spark.read.parquet(paths[-1]).schema}
-        return spark.read.schema(self._newest_schema[current[-1]]).parquet(*paths)
+        spark, newest = self._folder.spark, current[-1]
+        if newest not in self._newest_schema:
+            self._newest_schema = {newest: spark.read.parquet((self._folder / newest).path).schema}
+        paths = [(self._folder / name).path for name in ([part] if part else current)]
+        return spark.read.schema(self._newest_schema[newest]).parquet(*paths)
 
     def read_like(self, template: DataFrame) -> DataFrame:
         """The table's rows in the columns of ``template``; no rows if it is still unwritten."""
@@ -82,6 +94,20 @@ class Table:
         """
         self.replace(how(self.read_like(rows), rows, *options) if self.exists() else rows, label)
 
+    def revise(self, rows: DataFrame, is_open: Column, label: str | None = None) -> None:
+        """Put ``rows`` in place of the stored rows for which ``is_open`` holds, all at once.
+
+        Rows that are no longer open are written this one time. They are rewritten only when the
+        table is first revised, or when its columns change.
+        """
+        settled = rows.where(~is_open)
+        is_divided = any(_kind(name) == _OPEN for name in self.parts())
+        if is_divided and not compare_schemas(self.read().schema, rows.schema):
+            self._write(settled, _ADDED, label, rows.where(is_open))
+        else:
+            settled = self.read_like(rows).where(~is_open).unionByName(settled)
+            self._write(settled, _WHOLE, label, rows.where(is_open))
+
     def compact(self) -> None:
         """Rewrite many small appends as well-sized files."""
         self.replace(self.read().hint("rebalance"))
@@ -89,21 +115,27 @@ class Table:
     def superseded_paths(self) -> list[str]:
         """Folders that are no longer part of the table, for the site's retention policy."""
         writes = self._writes()
-        outdated = writes[: len(writes) - len(_current(writes))]
-        return [(self._folder / name).path for name in outdated]
+        last = max(map(_number, _current(writes)), default=0)
+        outdated = sorted(set(writes) - set(_current(writes)))
+        return [(self._folder / name).path for name in outdated if _number(name) < last]
 
     def _writes(self) -> list[str]:
         return self._folder.subfolders_holding("_SUCCESS")
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
-        earlier = self._writes()
-        if label and any(name.endswith(f".{label}") for name in earlier):
+    def _write(
+        self, rows: DataFrame, kind: str, label: str | None, open_rows: DataFrame | None = None
+    ) -> None:
+        if label and label in self.labels():
             return
-        number = 1 + max((int(name.split(".")[0]) for name in earlier), default=0)
-        name = ".".join(filter(None, [f"{number:08d}", kind, uuid.uuid4().hex[:8], label]))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet((self._folder / name).path)
-        self._newest_schema = {name: rows.schema}
+        number = 1 + max(map(_number, self._writes()), default=0)
+        tag = uuid.uuid4().hex[:8]
+        # Open rows go first. They count only when the folder with the same number is complete.
+        for own_kind, own_rows in ((_OPEN, open_rows), (kind, rows)):
+            if own_rows is not None:
+                name = ".".join(filter(None, [f"{number:08d}", own_kind, tag, label]))
+                writer = own_rows.write.option(_MARK_SUCCESS, "true")
+                writer.parquet((self._folder / name).path)
+                self._newest_schema = {name: rows.schema}
 
 
 class Store:
@@ -130,5 +162,18 @@ class Store:
 
 
 def _current(writes: list[str]) -> list[str]:
-    starts = [index for index, name in enumerate(writes) if name.split(".")[1] == _WHOLE]
-    return writes[starts[-1] :] if starts else []
+    start = max((_number(name) for name in writes if _kind(name) == _WHOLE), default=None)
+    if start is None:
+        return []
+    settled = [name for name in writes if _number(name) >= start and _kind(name) != _OPEN]
+    numbers = set(map(_number, settled))
+    open_parts = [name for name in writes if _kind(name) == _OPEN and _number(name) in numbers]
+    return sorted(open_parts[-1:] + settled, key=_number)
+
+
+def _number(name: str) -> int:
+    return int(name.split(".")[0])
+
+
+def _kind(name: str) -> str:
+    return name.split(".")[1]

@@ -10,23 +10,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import TimestampNTZType
 
 from rosterline.batch import steps, utc_now
+from rosterline.batch.record_log import RecordLog, with_content_hash
 from rosterline.functions import timestamp
-from rosterline.operators.joins import with_keys_of, without_keys_of
+from rosterline.operators.joins import lookup, with_keys_of, without_keys_of
 from rosterline.operators.merges import combine_upsert, upsert
-from rosterline.operators.point_in_time import VersionFinder
 from rosterline.operators.ranking import first_per_key
 from rosterline.operators.rules import split_valid
+from rosterline.operators.versions import is_open
 from rosterline.providers import layers, records
-from rosterline.providers.columns import CLEAN, FEED, FILE, RECORD_KEY
-from rosterline.providers.history import PROVIDER_TRACKING, states_by_batch, tracking_of
-from rosterline.reports.history import answer_lookups
+from rosterline.providers.columns import CLEAN, DIMENSION, FILE, LANDING_SCHEMA, RECORD_KEY
+from rosterline.providers.history import PROVIDER_TRACKING, states_by_batch
+from rosterline.reports.history import answer_lookups, version_finder
 from rosterline.session import checkpoint, side_by_side
 from rosterline.sources.store import Store, Table
 
-LANDING_SCHEMA = FEED.schema.add("batch_at", TimestampNTZType())
 REQUEST_SCHEMA = (
     "lookup_id long, npi string, as_of timestamp_ntz, requester string, requested_at timestamp_ntz"
 )
@@ -43,13 +42,14 @@ def read_requests(spark: SparkSession, inbox: str) -> DataFrame:
 
 
 def bronze_log(feed: DataFrame, store: Store) -> DataStreamWriter:
-    """Append each lineage key's first delivery to ``bronze``. Batches must come whole, in order.
+    """Append each lineage key's first delivery to ``bronze``. Batches must come in order.
 
-    The log itself is the memory of what has been seen, so re-sends are ignored for ever.
+    The log itself is the memory of what has been seen, so re-sends are ignored for ever. A batch
+    may be spread over several triggers.
     """
 
-    def append(increment: DataFrame, _: int) -> None:
-        steps.load_bronze(store["bronze"], increment, F.col("batch_at"))
+    def append(increment: DataFrame, number: int) -> None:
+        steps.continue_bronze(store, increment, _label(number))
 
     return _writer(feed, store, "bronze_log", append)
 
@@ -93,27 +93,27 @@ def current_dimension(feed: DataFrame, store: Store) -> DataStreamWriter:
 
 
 def provider_history(feed: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep ``history`` as if a snapshot followed each batch. Batches must come whole, in order.
+    """Keep ``history`` as if a snapshot followed each batch. Batches must come in order.
 
-    The job remembers ``seen_keys`` and each provider's ``leaders`` row. Every table is written
-    before those it was worked out from, so a repeated increment finds whatever is left to do.
+    The rest of a batch, in a later trigger, amends the snapshot of its first part. The job
+    remembers ``seen_keys`` and each provider's ``leaders`` row. Every table is written before those
+    it was worked out from, so a repeated increment finds whatever is left to do.
     """
     history, leaders, seen = store["history"], store["leaders"], store["seen_keys"]
 
     def extend(increment: DataFrame, number: int) -> None:
-        fresh = records.logged(records.to_bronze(increment), seen.read() if seen.exists() else None)
-        valid, _ = split_valid(records.validate(fresh))
-        best_of_batch = layers.latest_records(valid.select(*CLEAN, "batch_at"), ["npi", "batch_at"])
-        contenders = checkpoint(_with_stored_rivals(leaders, best_of_batch))
-
-        states = states_by_batch(contenders)
-        if history.exists():
-            versions = PROVIDER_TRACKING.extend(history.read(), states)
-        else:
-            versions = PROVIDER_TRACKING.chain(states)
-        history.replace(versions, _label(number))
-        leaders.merge(layers.latest_records(contenders), upsert, ["npi"])
-        seen.append(fresh.select(RECORD_KEY, "file_hash"))
+        offered = records.logged(records.to_bronze(increment))
+        fresh = RecordLog(store, "seen_keys").rest_of_batches(offered)
+        if history.exists() and fresh.isEmpty():
+            return
+        if _label(number) not in leaders.labels():
+            valid, _ = split_valid(records.validate(fresh))
+            best = layers.latest_records(valid.select(*CLEAN, "batch_at"), ["npi", "batch_at"])
+            contenders = checkpoint(_with_stored_rivals(leaders, best))
+            _add_snapshots(history, checkpoint(states_by_batch(contenders)), _label(number))
+            leaders.merge(layers.latest_records(contenders), upsert, ["npi"], label=_label(number))
+        keys = with_content_hash(fresh).select(RECORD_KEY, "file_hash", "batch_at", "content_hash")
+        seen.append(keys, _label(number))
 
     return _writer(feed, store, "provider_history", extend)
 
@@ -167,7 +167,7 @@ def reject_windows(feed: DataFrame, store: Store, days: int = 7) -> DataStreamWr
 
 def lookup_answers(requests: DataFrame, history: DataFrame, store: Store) -> DataStreamWriter:
     """Append one row to ``answers`` per request, however far apart its retries come."""
-    finder = VersionFinder(history, tracking_of(history))
+    finder = version_finder(history)
     answers = store["answers"]
 
     def answer(increment: DataFrame, _: int) -> None:
@@ -199,6 +199,24 @@ def _label(number: int) -> str:
     return f"increment-{number}"
 
 
+def _add_snapshots(table: Table, states: DataFrame, label: str) -> None:
+    """Continue the history. Closed versions are rewritten only if a snapshot has to be amended."""
+    tracking = PROVIDER_TRACKING
+    history = table.read_like(states)
+    current = history.where(is_open())
+    state = F.struct(*DIMENSION)
+    taken = current.select("npi", "valid_from", state.alias("taken"))
+    amended = lookup(states, taken, ["npi", "valid_from"], "left_semi", F.col("taken") != state)
+    if not amended.isEmpty():
+        earlier = checkpoint(tracking.take_back(history, amended))
+        opened = checkpoint(tracking.continuation(earlier, states))
+        table.replace(tracking.close_and_open(earlier, opened), label)
+        return
+    opened = checkpoint(tracking.continuation(current, states))
+    if not table.exists() or not opened.isEmpty():
+        table.revise(tracking.close_and_open(current, opened), is_open(), label)
+
+
 def _with_stored_rivals(table: Table, arrivals: DataFrame) -> DataFrame:
     """The arrivals, and the stored row of each provider among them."""
     arrivals = checkpoint(arrivals)

@@ -1,20 +1,22 @@
 """The batch run on stored tables: deliveries, replays, failed gates and crashes."""
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
-from rosterline.batch import load_layers, run_batch
+from rosterline.batch import load_layers, recover, reload_corrections, run_batch, take_snapshot
 from rosterline.batch.run import LAYERS
 from rosterline.functions import timestamp
 from rosterline.plans import inputs
 from rosterline.plans.history import history_backfill
-from rosterline.reports.history import attribute_changes
+from rosterline.reports.history import answer_lookups, attribute_changes, version_finder
 from rosterline.reports.lineage import record_lineage
+from rosterline.reports.stored import REPORTS, report
 from rosterline.reports.violations import history_faults
 from rosterline.sources.declaration import FeedError
-from rosterline.sources.store import Store
+from rosterline.sources.store import Store, Table
 from rosterline.statements import statement
 from tests.awkward import BATCHES
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -80,8 +82,8 @@ def after_first(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def after_second(after_first, tmp_path_factory):
     store = copy_of(after_first, tmp_path_factory.mktemp("second"))
-    report = run(store, SECOND_DELIVERY, 20)
-    assert report.passed and not report.failed_audit_checks
+    outcome = run(store, SECOND_DELIVERY, 20)
+    assert outcome.passed and not outcome.failed_audit_checks
     return store
 
 
@@ -122,7 +124,7 @@ def test_quality_and_audits_after_two_deliveries(after_second):
 
 
 def test_reports_read_the_stored_tables(after_second):
-    history = after_second["history"].read().withColumnRenamed("scd_id", "version_id")
+    history = after_second["history"].read()
     assert history_faults(history).isEmpty()
     assert values(attribute_changes(history), "npi", "attribute", "new_value") == [
         (ILSE, "address_line_1", "80 Hill St"),
@@ -137,6 +139,7 @@ def test_a_replay_changes_only_the_audits(store, after_first):
     assert run(store, corrected, 2).passed
     for name in (*LAYERS, "history"):
         assert_same_rows(store[name].read().collect(), after_first[name].read().collect())
+        assert store[name].parts() == after_first[name].parts()
     assert sizes(store, ["row_count_audit", "reject_summary"]) == [10, 2]
 
 
@@ -160,8 +163,7 @@ def test_late_invalid_and_untracked_changes_open_no_version(store):
 
 def test_a_failed_gate_withholds_history_and_audits_only(store):
     nameless = record(9, npi=NEWCOMER, provider_type=None)
-    report = run(store, [nameless], 2)
-    assert report.failed_checks == [
+    assert run(store, [nameless], 2).failed_checks == [
         "dimension.provider_display_name.not_blank",
         "dimension.provider_display_name.not_null",
     ]
@@ -240,3 +242,154 @@ def test_runs_continue_a_backfilled_history(spark, tmp_path, after_second):
     history_backfill(spark, data_dir, store.location)
     run(store, FIRST_DELIVERY + SECOND_DELIVERY, 20)
     assert_same_rows(store["history"].read().collect(), after_second["history"].read().collect())
+
+
+def test_a_backdated_snapshot_is_refused(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    data_dir = write_folder(tmp_path / "data", raw_provider=[record(batch_at=day(9))])
+    history_backfill(spark, data_dir, store.location)
+    with pytest.raises(Exception, match="use a later run time"):
+        run(store, [record(city="ELSEWHERE")], 3)
+    assert values(store["history"].read(), "valid_from", "valid_to") == [(day(9), None)]
+
+
+def test_a_snapshot_does_not_rewrite_closed_versions(after_second, tmp_path):
+    store = copy_of(after_second, tmp_path)
+    store["dimension"].replace(store["dimension"].read().replace("80 Hill St", "1 New St"))
+    before = set(store["history"].parts())
+    take_snapshot(store, day(21))
+    written = [store["history"].read(part) for part in set(store["history"].parts()) - before]
+    ends = sorted((values(part, "valid_to") for part in written), key=len)
+    assert ends == [[day(21)], [None] * 3]
+    assert sizes(store, ["history"]) == [6] and history_faults(store["history"].read()).isEmpty()
+
+
+def test_a_log_without_file_hashes_still_ignores_replays(store):
+    store["bronze"].replace(store["bronze"].read().drop("file_hash"))
+    for number in (20, 21):
+        load_layers(frame(store.spark, FIRST_DELIVERY + SECOND_DELIVERY), store, day(number))
+    assert sizes(store, ["bronze"]) == [9]
+
+
+@pytest.mark.parametrize("is_dropped", [True, False])
+def test_files_are_recounted_when_stored_counts_are_unusable(spark, is_dropped):
+    store = Store(spark)
+    load_layers(frame(spark, [record(1, npi=None), record(2, npi=None)]), store, day(1))
+    emptied = store["file_quality"].read().replace(2, None, "rejected_records")
+    store["file_quality"].replace(emptied.drop("rejected_records") if is_dropped else emptied)
+    load_layers(frame(spark, [record(3)]), store, day(2))
+    counts = ["total_records", "rejected_records", "reject_rate"]
+    assert values(store["file_quality"].read(), *counts) == [(3, 2, 0.6667)]
+
+
+def test_every_report_runs_on_a_filled_and_on_an_empty_store(spark, after_second, tmp_path):
+    def columns_and_rows(name):
+        filled, empty = (report(spark, name, own) for own in (after_second.location, str(tmp_path)))
+        assert empty.dtypes == filled.dtypes and empty.collect() == []
+        return filled.count()
+
+    with ThreadPoolExecutor(4) as pool:
+        counts = dict(zip(REPORTS, pool.map(columns_and_rows, REPORTS)))
+    expected = {
+        "provider_directory": 3,
+        "reject_drilldown": 3,
+        "file_traceability": 3,
+        "record_lineage": 3,
+        "provider_history_report": 5,
+        "check_history_intervals": 0,
+        "audit_report": 10,
+        "reject_summary_listing": 3,
+        "reject_count_changes": 3,
+    }
+    assert expected.items() <= counts.items()
+
+
+def test_the_overview_joins_entry_source_rejects_and_history(spark, after_second):
+    overview = report(spark, "provider_overview", after_second.location)
+    shown = ["position", "npi", "source_record_number", "version_count", "history_status"]
+    assert values(overview, *shown) == [
+        (1, ILSE, 1, 2, "ACTIVE"),
+        (2, CLINIC, 2, 2, "TERMINATED"),
+        (3, NEWCOMER, 3, 1, "ACTIVE"),
+    ]
+
+
+def test_lookups_read_the_history_that_runs_wrote(spark, after_second):
+    asked = [{"lookup_id": n, "npi": CLINIC, "as_of": day(n)} for n in (19, 20)]
+    finder = version_finder(after_second["history"].read())
+    answers = answer_lookups(frame(spark, asked, "history_lookups"), finder).select("version.*")
+    assert values(answers, "network_status") == ["ACTIVE", "TERMINATED"]
+    assert len(set(values(answers.dropna(subset="version_id"), "version_id"))) == 2
+
+
+BLOCKING = [
+    record(None, npi=NEWCOMER),
+    record(1, npi=NEWCOMER, source_system="a-b", source_file_name="c"),
+    *[record(n, npi=None, source_system="a", source_file_name="b-c") for n in (2, 3)],
+    record(7, npi="7000000003"),
+    record(7, npi="7000000003", state=None, ingested_at=day(2)),
+    record(8, provider_type=None, ingested_at=day(2)),
+    record(9, provider_type=None, ingested_at=day(3)),
+    record(10, provider_type=None, ingested_at=day(1, 0)),
+]
+QUARANTINED = [
+    ("file_key_collision", 1, "ME"),
+    ("nameless", 8, "ME"),
+    ("nameless", 9, "ME"),
+    ("null_lineage", None, "ME"),
+    ("repeated_key", 7, None),
+]
+
+
+def quarantined(store):
+    return values(store["quarantine"].read(), "quarantine_reason", "source_record_number", "state")
+
+
+def test_recovery_quarantines_what_blocks_the_gate_and_nothing_else(store, after_first):
+    assert not run(store, BLOCKING, 2).passed
+    assert recover(store, "recovery", day(3)).passed
+    assert quarantined(store) == QUARANTINED
+    assert values(store["dimension"].read(), "npi") == [ILSE, CLINIC, "7000000003"]
+    assert store["history"].parts() == after_first["history"].parts()
+
+    recovered = [store[name].parts() for name in (*LAYERS, "quarantine")]
+    assert recover(store, "again", day(4)).passed and run(store, BLOCKING, 5).passed
+    assert [store[name].parts() for name in (*LAYERS, "quarantine")] == recovered
+
+
+@pytest.mark.parametrize("last_written", ["quarantine", "bronze"])
+def test_a_stopped_recovery_is_finished_by_another(store, last_written):
+    load_layers(frame(store.spark, BLOCKING), store, day(2))
+    write = Table._write
+
+    def write_then_die(table, *arguments):
+        write(table, *arguments)
+        if table is store[last_written]:
+            raise Crash(last_written)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(Table, "_write", write_then_die)
+        recover(store, "stopped", day(3))
+    assert recover(store, "finished", day(4)).passed
+    assert quarantined(store) == QUARANTINED and sizes(store, ["bronze", "validated"]) == [9, 9]
+
+
+def test_ignored_corrections_are_reloaded_once(store):
+    resent = [
+        record(1, city="tarnby ", batch_at=day(2)),
+        record(2, city="FIRST TRY", batch_at=day(2), **AS_CLINIC),
+        record(2, city="OLD NEWS", ingested_at=day(1, 0), batch_at=day(3), **AS_CLINIC),
+        record(3, npi=NEWCOMER, batch_at=day(2)),
+        record(4, npi="7000000003", tin="9", batch_at=day(2)),
+    ]
+    landed = frame(store.spark, FIRST_DELIVERY + resent)
+    shown = ["source_record_number", "was_rejected", "reject_reason_text", "outcome"]
+    assert values(reload_corrections(landed, store, day(4)), *shown) == [
+        ("2", False, None, "superseded"),
+        ("3", True, None, "published"),
+        ("4", True, "TIN_NOT_9_DIGITS", "rejected"),
+    ]
+    newcomer = store["clean"].read().where(F.col("npi") == NEWCOMER)
+    assert values(newcomer, "source_file_name") == ["first.csv.reload_20260102060000"]
+    assert values(reload_corrections(landed, store, day(5)), "outcome") == ["ignored"] * 3
+    assert sizes(store) == [8, 8, 3, 3, 3, 4]

@@ -3,11 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rosterline.operators import increments
+from rosterline.batch import steps
+from rosterline.batch.record_log import RecordLog
+from rosterline.functions import timestamp
 from rosterline.operators.rules import Rule, apply_rules, split_valid
 from rosterline.providers import layers, records
 from rosterline.providers.columns import FEED
 from rosterline.sources.declaration import FeedError
+from rosterline.sources.store import Store
 from tests.samples import day, frame, record, values
 
 # Deliberately corrupted values, with the reasons for which each is rejected.
@@ -65,21 +68,18 @@ def test_the_lineage_key_sees_the_record_number_as_delivered(spark):
     assert len(set(values(bronze, "bronze_record_key"))) == 3
 
 
-@pytest.mark.parametrize("listed_files", [1, 100])
-def test_the_log_ignores_stored_keys_however_their_lineage_is_split(
-    spark, monkeypatch, listed_files
-):
-    monkeypatch.setattr(increments, "MAX_LISTED_GROUPS", listed_files)
-
-    def bronze(*lineages):
+def test_the_log_ignores_stored_keys_however_their_lineage_is_split(spark):
+    def landed(*lineages):
         rows = [record(n, source_system=s, source_file_name=f) for s, f, n in lineages]
-        return records.to_bronze(frame(spark, rows))
-
-    stored = bronze(("a-b", "c", "1"), ("a", "b", "c-2"), ("x", "y", "3"), (None, None, None))
-    offered = bronze(("a", "b-c", "1"), ("a", "b-c", "2"), ("a", "b-c", "3"), (None, None, None))
-    assert values(records.logged(offered, stored), "source_record_number") == [3]
-    looked_at = increments.in_groups_of(stored, offered, "file_hash").count()
-    assert looked_at == (3 if listed_files > 1 else 4)
+        return frame(spark, rows)
+
+    store = Store(spark)
+    stored = landed(("a-b", "c", "1"), ("a", "b", "c-2"), ("x", "y", "3"), (None, None, None))
+    offered = landed(("a", "b-c", "1"), ("a", "b-c", "2"), ("a", "b-c", "3"), (None, None, None))
+    steps.load_bronze(store, stored, timestamp(day(1)))
+    assert RecordLog(store, "bronze").known_records(records.to_bronze(offered)).count() == 3
+    steps.load_bronze(store, offered, timestamp(day(2)))
+    assert values(store["bronze"].read(store["bronze"].parts()[1]), "source_record_number") == [3]
 
 
 @pytest.mark.parametrize(

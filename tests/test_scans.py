@@ -3,7 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from rosterline.batch import steps
+from rosterline.batch.record_log import RecordLog
+from rosterline.catalog import jobs
 from rosterline.functions import timestamp
 from rosterline.operators.increments import above_mark
 from rosterline.plans import history, inputs
@@ -22,6 +26,20 @@ def pushed_filters(rows) -> str:
     return " ".join(re.findall(r"PushedFilters: (.*?), ReadSchema", final_plan(rows)))
 
 
+def scanned_rows(rows, column: str) -> int:
+    """How many rows the scans that read this column put out."""
+    rows.collect()
+    total, waiting = 0, [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        elif node.nodeName().startswith("Scan") and column in node.schema().fieldNames():
+            total += node.metrics().apply("numOutputRows").value()
+        waiting += [node.children().apply(index) for index in range(node.children().size())]
+    return total
+
+
 def test_validating_needs_no_shuffle_and_evaluates_each_rule_once(spark, awkward_dir):
     plan = final_plan(layers.rejects(inputs.validated(spark, awkward_dir)))
     assert "Exchange" not in plan
@@ -38,9 +56,43 @@ def test_a_past_instant_reaches_the_scan(spark, awkward_dir):
     assert "LessThanOrEqual(valid_from" in pushed_filters(history.history_as_of(spark, awkward_dir))
 
 
-def test_an_increment_filters_the_stored_log_in_the_scan(spark):
+def test_a_high_water_mark_reaches_the_scan(spark):
     stored = Store(spark).publish("bronze", records.to_bronze(frame(spark, [record(1)])))
-    offered = records.to_bronze(frame(spark, [record(1), record(2, source_file_name="other")]))
-    assert "In(file_hash" in pushed_filters(records.logged(offered, stored))
     pending = above_mark(stored, "batch_at", timestamp(day(9)))
     assert "GreaterThan(batch_at" in pushed_filters(pending)
+
+
+def test_an_increment_reads_only_the_logged_files_that_it_touches(spark):
+    def delivery(name, files, records_per_file):
+        numbers = F.explode(F.sequence(F.lit(1), F.lit(files * records_per_file)))
+        numbered = frame(spark, [record()]).withColumn("number", numbers)
+        lineage = {
+            "source_file_name": F.expr(f"concat('{name}', number % {files}, '.csv')"),
+            "source_record_number": F.col("number").cast("string"),
+        }
+        return numbered.withColumns(lineage)
+
+    store = Store(spark)
+    steps.load_bronze(store, delivery("large", 10, 500), timestamp(day(1)))
+    steps.load_bronze(store, delivery("small", 1, 7), timestamp(day(2)))
+    log, many_new = RecordLog(store, "bronze"), delivery("new", 25_000, 1)
+    assert log.known_records(records.to_bronze(many_new)) is None
+    known = log.known_records(records.to_bronze(many_new.union(delivery("small", 1, 1))))
+    assert scanned_rows(known, "bronze_record_key") == 7
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "quality_gate",
+        "gate_verdict",
+        "record_lineage",
+        "layer_reconciliation",
+        "merge_activity",
+        "blocked_updates",
+        "reject_npi_suggestions",
+        "file_quality_degradation",
+    ],
+)
+def test_jobs_that_read_a_layer_twice_do_not_validate_again(spark, awkward_dir, name):
+    assert "INVALID_EMAIL" not in final_plan(jobs()[name](spark, awkward_dir))

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rosterline.operators import merges
 from rosterline.operators.increments import above_mark, high_water_mark
@@ -69,6 +70,17 @@ def test_appends_follow_column_changes(spark, table, tmp_path):
     ]
 
 
+def test_open_and_settled_rows_change_together_or_not_at_all(spark, table):
+    is_open = F.col("id") >= 10
+    table.revise(spark.range(9, 11), is_open)
+    doomed = spark.range(8, 12).where("id >= 10 OR raise_error('lost') IS NULL")
+    with pytest.raises(Exception, match="lost"):
+        table.revise(doomed, is_open, "retried")
+    assert values(table.read(), "id") == [9, 10] and table.superseded_paths() == []
+    table.revise(spark.range(2, 13, 10), is_open, "retried")
+    assert values(table.read(), "id") == [2, 9, 12]
+
+
 def test_compacting_keeps_the_rows_and_removes_nothing(spark, table):
     table.append(spark.range(2))
     table.append(spark.range(2, 4))

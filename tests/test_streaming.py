@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from rosterline.sources.store import Store, Table
 from rosterline.statements import statement
 from rosterline.streaming import replays, writers
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.samples import SCHEMAS, day, record, values
 
 
@@ -85,3 +85,27 @@ def test_a_late_record_stays_beaten_when_its_increment_is_repeated(spark, tmp_pa
     assert values(store["history"].read(), "city", "valid_from", "valid_to") == [
         ("Tarnby", day(1), None)
     ]
+
+
+@pytest.mark.parametrize(
+    ("writer", "table_name"),
+    [(writers.bronze_log, "bronze"), (writers.provider_history, "history")],
+)
+def test_a_batch_over_two_triggers_counts_like_a_whole_one(spark, tmp_path, writer, table_name):
+    def second(number, npi, **changes):
+        return record(number, npi=f"{npi}000000000", batch_at=day(2), **changes)
+
+    earlier = [record(1, npi="1000000000"), record(2, npi="2000000000")]
+    start = [second(3, 1, city="HALF"), second(4, 2, city="HALF"), second(5, 3), second(6, 4)]
+    changed_again, changed_back = second(7, 1, city="WHOLE"), second(8, 2)
+    rest = [changed_again, changed_back, second(5, 3, city="ZELL"), second(6, 4), second(1, 5)]
+
+    def streamed(name, *increments):
+        inbox, store = tmp_path / f"{name} inbox", Store(spark, str(tmp_path / name))
+        for number, rows in enumerate(increments):
+            deliver(inbox, number, pa.Table.from_pylist(rows, SCHEMAS["raw_provider"]))
+            drain(writer(writers.read_feed(spark, str(inbox)), store))
+        return store[table_name].read().collect()
+
+    split_and_replayed = streamed("split", earlier + start, rest, start + rest)
+    assert_same_rows(split_and_replayed, streamed("whole", earlier + start + rest))
