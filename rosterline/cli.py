@@ -1,4 +1,4 @@
-"""The command line: run a batch, a stream or one of the ready-made jobs."""
+"""The command line: a batch or one of its parts, a repair, a report, a stream or a named job."""
 
 import argparse
 import inspect
@@ -9,10 +9,13 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import UTC, datetime
 
-from rosterline.batch import run_batch, utc_now
+from pyspark.sql import DataFrame
+
+from rosterline import batch
 from rosterline.batch.landing import land_files
 from rosterline.catalog import jobs
 from rosterline.functions import timestamp
+from rosterline.reports.stored import REPORTS, report
 from rosterline.session import build_session
 from rosterline.sources.store import Store
 from rosterline.sources.tables import read_table
@@ -20,6 +23,7 @@ from rosterline.streaming import writers
 
 # Apart from the statuses of a crash (1) and of wrong usage (2), since running again won't help.
 GATE_FAILED = 3
+FEED_OVERDUE = 4
 
 _STREAMS = {
     "bronze": writers.bronze_log,
@@ -33,7 +37,13 @@ _STREAMS = {
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status."""
-    options = _parser().parse_args(argv)
+    parser = _parser()
+    options = parser.parse_args(argv)
+    if getattr(options, "since", None):
+        if options.full_refresh:
+            parser.error("--since with --full-refresh would drop all earlier data")
+        if options.files:
+            parser.error("--since needs --table, since files have no batch times")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("rosterline").setLevel(logging.INFO)
     return options.command(options)
@@ -43,22 +53,35 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rosterline", description="Provider master data jobs.")
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, command) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+    store, feed, run, alert, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    store.add_argument("--store", required=True, help="where the tables are kept")
+    source = feed.add_mutually_exclusive_group(required=True)
+    source.add_argument("--table", help="the feed, as a Parquet path or a catalog table")
+    source.add_argument("--files", help="the feed, as a folder of CSV files")
+    feed.add_argument("--since", type=_utc_time, help="skip the table's batches before this time")
+    feed.add_argument("--full-refresh", action="store_true", help="rebuild from this feed alone")
+    run.add_argument("--run-id", default=str(uuid.uuid4()), help="default: a random one")
+    run.add_argument("--run-at", type=_utc_time, default=batch.utc_now(), help="default: now")
+    alert.add_argument("--alert-to", nargs="*", default=[], help="recipients to name in the alert")
+    output.add_argument("--output", help="a new folder for the result; without it, show a preview")
+
+    def add(name: str, command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        purpose = command.__doc__
+        subparser = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
         subparser.set_defaults(command=command)
         return subparser
 
-    batch = add("batch", _batch)
-    source = batch.add_mutually_exclusive_group(required=True)
-    source.add_argument("--table", help="the feed, as a Parquet path or a catalog table")
-    source.add_argument("--files", help="the feed, as a folder of CSV files")
-    batch.add_argument("--store", required=True, help="where the tables are kept")
-    batch.add_argument("--since", type=_utc_time, help="skip the table's batches before this time")
-    batch.add_argument("--run-id", default=str(uuid.uuid4()), help="default: a random one")
-    batch.add_argument("--run-at", type=_utc_time, help="an ISO time; default: now")
-    batch.add_argument("--full-refresh", action="store_true", help="rebuild from this feed alone")
-    batch.add_argument("--strict", action="store_true", help="fail on over-long or mistyped values")
-    batch.add_argument("--alert-to", nargs="*", default=[], help="recipients to name in the alert")
+    whole = add("batch", _batch, feed, store, run, alert)
+    whole.add_argument("--strict", action="store_true", help="fail on over-long or mistyped values")
+    add("build", _build, feed, store, run)
+    add("gate", _gate, store, run, alert)
+    add("snapshot", _snapshot, store, run)
+    add("audit", _audit, store, run)
+    add("recover", _recover, store, run, alert)
+    for reader in (add("freshness", _freshness, run), add("reload", _reload, store, run, output)):
+        reader.add_argument("--table", required=True, help="the landing table, by path or name")
+    named = add("report", _report, store, output)
+    named.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
 
     stream = add("stream", _stream)
     stream.add_argument("name", choices=_STREAMS)
@@ -66,11 +89,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--store", required=True, help="where tables and checkpoints are kept")
     stream.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
 
-    job = add("job", _job)
+    job = add("job", _job, output)
     job.add_argument("name", choices=jobs(), metavar="name", help="see the list command")
     job.add_argument("--data", required=True, help="the folder of input tables")
     job.add_argument("--store", help="where a job that writes tables keeps them")
-    job.add_argument("--output", help="a new folder for the result; without it, show a preview")
 
     add("list", _list)
     return parser
@@ -78,24 +100,65 @@ def _parser() -> argparse.ArgumentParser:
 
 def _batch(options: argparse.Namespace) -> int:
     """Load a feed into the stored tables, gate it, and write history and audits."""
-    spark = build_session()
-    if options.files:
-        feed = land_files(options.files, Store(spark, options.store))
-    else:
-        feed = read_table(spark, options.table)
-        if options.since:
-            feed = feed.where(feed["batch_at"] >= timestamp(options.since))
-    report = run_batch(
-        feed,
+    outcome = batch.run_batch(
+        _feed(options),
         options.store,
         options.run_id,
-        options.run_at or utc_now(),
+        options.run_at,
         full_refresh=options.full_refresh,
         strict=options.strict,
         alert_to=options.alert_to,
     )
-    print(json.dumps(asdict(report) | {"passed": report.passed}))
-    return 0 if report.passed else GATE_FAILED
+    return _announce(outcome)
+
+
+def _build(options: argparse.Namespace) -> int:
+    """Only load a feed into the six layers."""
+    store = _store(options)
+    batch.load_layers(_feed(options), store, options.run_at, full_refresh=options.full_refresh)
+    return 0
+
+
+def _gate(options: argparse.Namespace) -> int:
+    """Only run the quality gate on the stored layers."""
+    return _announce(batch.run_gate(_store(options), options.run_id, options.alert_to))
+
+
+def _snapshot(options: argparse.Namespace) -> int:
+    """Only record the stored dimension in the history."""
+    batch.take_snapshot(_store(options), options.run_at)
+    return 0
+
+
+def _audit(options: argparse.Namespace) -> int:
+    """Only write the two audit tables."""
+    failed = batch.write_audits(_store(options), options.run_id, options.run_at)
+    print(json.dumps({"run_id": options.run_id, "failed_audit_checks": failed}))
+    return 0
+
+
+def _freshness(options: argparse.Namespace) -> int:
+    """Judge whether the landing table is fresh, late or overdue."""
+    outcome = batch.check_freshness(read_table(build_session(), options.table), options.run_at)
+    print(json.dumps(asdict(outcome), default=str))
+    return 0 if outcome.passed else FEED_OVERDUE
+
+
+def _recover(options: argparse.Namespace) -> int:
+    """Quarantine the records that block the gate, and run the gate again."""
+    store = _store(options)
+    return _announce(batch.recover(store, options.run_id, options.run_at, options.alert_to))
+
+
+def _reload(options: argparse.Namespace) -> int:
+    """Load the corrections that were ignored, under new file names."""
+    landed = read_table(build_session(), options.table)
+    return _deliver(batch.reload_corrections(landed, _store(options), options.run_at), options)
+
+
+def _report(options: argparse.Namespace) -> int:
+    """Run a report on the stored tables."""
+    return _deliver(report(build_session(), options.name, options.store), options)
 
 
 def _stream(options: argparse.Namespace) -> int:
@@ -112,14 +175,9 @@ def _job(options: argparse.Namespace) -> int:
     """Run one ready-made job on a data folder."""
     job = jobs()[options.name]
     if options.store and "location" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{options.name} writes no tables; use --output to keep its result")
+        raise SystemExit(f"{options.name} writes no tables; to read a store, use: report")
     settings = {"location": options.store} if options.store else {}
-    result = job(build_session(), options.data, **settings)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=40)
-    return 0
+    return _deliver(job(build_session(), options.data, **settings), options)
 
 
 def _list(_: argparse.Namespace) -> int:
@@ -129,6 +187,30 @@ def _list(_: argparse.Namespace) -> int:
     return 0
 
 
+def _store(options: argparse.Namespace) -> Store:
+    return Store(build_session(), options.store)
+
+
+def _feed(options: argparse.Namespace) -> DataFrame:
+    if options.files:
+        return land_files(options.files, _store(options))
+    feed = read_table(build_session(), options.table)
+    return feed.where(feed["batch_at"] >= timestamp(options.since)) if options.since else feed
+
+
+def _announce(outcome: batch.RunReport) -> int:
+    print(json.dumps(asdict(outcome) | {"passed": outcome.passed}))
+    return 0 if outcome.passed else GATE_FAILED
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> int:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=40)
+    return 0
+
+
 def _utc_time(text: str) -> datetime:
     time = datetime.fromisoformat(text)
     return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time

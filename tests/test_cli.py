@@ -56,3 +56,31 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert any(line.startswith("provider_dimension ") for line in lines)
     assert all(line.endswith(".") for line in lines)
+
+
+@pytest.mark.parametrize("command", ["batch", "build"])
+def test_a_full_refresh_from_part_of_the_feed_is_refused(tmp_path, capsys, command):
+    options = ["--table", "any", "--store", str(tmp_path), "--since", "2026-01-02"]
+    with pytest.raises(SystemExit, match="2"):
+        cli.main([command, *options, "--full-refresh"])
+    assert "would drop all earlier data" in capsys.readouterr().err
+    assert not list(tmp_path.iterdir())
+
+
+def test_the_parts_of_a_batch_and_its_reports_run_as_commands(spark, tmp_path):
+    data_dir = write_folder(tmp_path / "data", raw_provider=[record(1), record(None)])
+    store, output = ["--store", str(tmp_path / "store")], str(tmp_path / "versions")
+    assert cli.main(["build", "--table", f"{data_dir}/raw_provider.parquet", *store]) == 0
+    assert cli.main(["gate", *store]) == cli.GATE_FAILED
+    assert [cli.main([name, *store]) for name in ("recover", "snapshot", "audit")] == [0, 0, 0]
+    assert cli.main(["reload", "--table", f"{data_dir}/raw_provider.parquet", *store]) == 0
+    assert cli.main(["report", "provider_history_report", *store, "--output", output]) == 0
+    assert values(spark.read.parquet(output), "version_number", "is_open") == [(1, True)]
+
+
+def test_only_an_overdue_feed_fails_the_freshness_command(tmp_path, capsys):
+    table = f"{write_folder(tmp_path, raw_provider=[record()])}/raw_provider.parquet"
+    assert cli.main(["freshness", "--table", table, "--run-at", "2026-01-03T05:00"]) == 0
+    assert json.loads(capsys.readouterr().out)["status"] == "warn"
+    overdue = ["freshness", "--table", table, "--run-at", "2026-01-03T05:00:01"]
+    assert cli.main(overdue) == cli.FEED_OVERDUE
