@@ -1,6 +1,8 @@
 """Every job that SQL can state returns exactly the rows of its statement."""
 
+import os
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -11,16 +13,30 @@ from tests.comparison import assert_matches_sql, connect, final_plan
 STATED_JOBS = [name for name in jobs() if has_statement(name)]
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    result = jobs()[name](spark, awkward_dir)
-    assert_matches_sql(result, statement(name), awkward_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", final_plan(result))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir, sample_dir):
+    """The selected comparisons, run a few at a time since each leaves most cores idle."""
+    odd_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    folders = {"awkward": awkward_dir, "sample": sample_dir, "odd": odd_dir}
+
+    def compare(name: str, folder: str) -> None:
+        if not os.path.isdir(folders[folder]) and folder == "odd":
+            pytest.skip("the test data has no folder with nulls and repeated rows")
+        result = jobs()[name](spark, folders[folder])
+        assert_matches_sql(result, statement(name), folders[folder])
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", final_plan(result))
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["folder"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("folder", ["awkward", "sample", "odd"])
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_the_sample_data(spark, sample_dir, name):
-    assert_matches_sql(jobs()[name](spark, sample_dir), statement(name), sample_dir)
+def test_a_job_matches_its_statement(comparisons, name, folder):
+    comparisons[name, folder].result()
 
 
 @pytest.mark.parametrize(
@@ -32,6 +48,7 @@ def test_on_the_sample_data(spark, sample_dir, name):
         ("file_traceability", ["source_file_name"]),
         ("volume_drift", ["recency", "model_name"]),
         ("audit_report", ["audited_at"]),
+        ("reject_summary_listing", ["recency"]),
     ],
 )
 @pytest.mark.usefixtures("like_a_cluster")
