@@ -6,7 +6,6 @@ rows and empty tables are treated as the operators in ``rosterline.llm`` describ
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rosterline.llm import jobs
 from rosterline.llm.exact_dedup import drop_copies
