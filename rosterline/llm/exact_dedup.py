@@ -10,6 +10,7 @@ Null and empty texts are all equal to each other.
 """
 
 from collections.abc import Iterator
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -75,8 +76,8 @@ def _normalized() -> Column:
 def _screen(rows: DataFrame, false_alarms: float) -> DataFrame:
     """Add ``is_suspect``, which is false only if no other row has the same ``text``.
 
-    The rows are read twice. One that is in another partition the second time finds no verdict
-    there and stays a suspect, so nothing depends on how Spark splits or retries the input.
+    The rows are read again for this. One that is in another partition by then gets the same verdict
+    from its owner, so nothing depends on how Spark splits or retries the input.
     """
     if not 0 < false_alarms <= 1:
         raise ValueError("false_alarms must be above 0 and at most 1")
@@ -100,12 +101,15 @@ def _screen(rows: DataFrame, false_alarms: float) -> DataFrame:
 
     @F.arrow_udf("boolean")
     def is_suspect(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        cleared = None
+        verdicts = cache(partial(_verdicts, outbox, inbox))
         for senders, fingerprints in batches:
-            if cleared is None:
-                cleared = _cleared(outbox, inbox, senders[0].as_py())
+            own, repeated = verdicts(senders[0].as_py())
             values = fingerprints.to_numpy()
-            yield pa.array(cleared.searchsorted(values) == cleared.searchsorted(values, "right"))
+            found = _is_among(values, repeated)
+            for owner in np.unique(values[~_is_among(values, own)] // span).tolist():
+                for message in inbox.part(_to_anyone(owner))["payload"].to_pylist():
+                    found |= _is_among(values, golomb.decode(message))
+            yield pa.array(found)
 
     return hashed.withColumn("is_suspect", is_suspect("sender", "fingerprint"))
 
@@ -130,20 +134,40 @@ def _send(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBat
 
 
 def _reply(messages: pa.Table) -> pa.Table:
-    """Answer each of an owner's messages with a bitmap of its repeated fingerprints."""
+    """Answer each of an owner's messages with a bitmap of its repeated fingerprints.
+
+    One more reply lists all of those, for rows that turn up in another partition.
+    """
     received = [golomb.decode(payload) for payload in messages["payload"].to_pylist()]
-    _, which, counts = np.unique(np.concatenate(received), return_inverse=True, return_counts=True)
-    ends = arrays.offsets_of([len(values) for values in received])[1:-1]
+    values = np.concatenate(received)
+    distinct, which, counts = np.unique(values, return_inverse=True, return_counts=True)
+    ends = arrays.offsets_of([len(own) for own in received])[1:-1]
     bitmaps = [np.packbits(bits).tobytes() for bits in np.split(counts[which] > 1, ends)]
-    return messages.select(["sender", "owner"]).append_column("payload", pa.array(bitmaps))
-
-
-def _cleared(outbox: SideTable, inbox: SideTable, sender: int) -> np.ndarray:
-    """The fingerprints of a partition that occur once in the whole corpus, ascending."""
-    sent, bitmaps = (box.part(sender).sort_by("owner")["payload"] for box in (outbox, inbox))
-    cleared = [np.empty(0, np.int64)]
-    for message, bitmap in zip(sent.to_pylist(), bitmaps.to_pylist(), strict=True):
-        values = golomb.decode(message)
-        is_repeated = np.unpackbits(np.frombuffer(bitmap, np.uint8), count=len(values))
-        cleared.append(values[is_repeated == 0])
-    return np.concatenate(cleared)
+    owner = messages["owner"][0].as_py()
+    return pa.table(
+        {
+            "sender": [*messages["sender"].to_pylist(), _to_anyone(owner)],
+            "owner": [owner] * (len(bitmaps) + 1),
+            "payload": [*bitmaps, golomb.encode(distinct[counts > 1])],
+        }
+    )
+
+
+def _to_anyone(owner: int) -> int:
+    """The address of an owner's list of repeated fingerprints. No partition has it."""
+    return -1 - owner
+
+
+def _verdicts(outbox: SideTable, inbox: SideTable, sender: int) -> tuple[np.ndarray, np.ndarray]:
+    """The fingerprints that a partition sent, and those of them that came twice; both ascending."""
+    messages, bitmaps = (box.part(sender).sort_by("owner")["payload"] for box in (outbox, inbox))
+    own, repeated = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for message, bitmap in zip(messages.to_pylist(), bitmaps.to_pylist(), strict=True):
+        own.append(golomb.decode(message))
+        bits = np.unpackbits(np.frombuffer(bitmap, np.uint8), count=len(own[-1]))
+        repeated.append(own[-1][bits == 1])
+    return np.concatenate(own), np.concatenate(repeated)
+
+
+def _is_among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    return ascending.searchsorted(values) < ascending.searchsorted(values, "right")

@@ -1,6 +1,5 @@
 """Small per-task data that goes to where the texts are, so that the texts need not move."""
 
-import re
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -27,7 +26,7 @@ class SideTable:
 
     def part(self, value: int, **equal_to: int) -> pa.Table:
         """Inside a task: the rows with this key and, if given, these values in other columns."""
-        file_system, root = pafs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", self.uri))
+        file_system, root = pafs.FileSystem.from_uri(self.uri)
         path = f"{root}/{self.key}={value}"
         table, part = file_system.get_file_info([root, path])
         if table.type == pafs.FileType.NotFound:
@@ -44,4 +43,4 @@ def write_side_table(rows: DataFrame, key: str, *order: str) -> SideTable:
     folder = Folder(spark, scratch_folder(spark)) / "parts"
     arranged = rows.repartition(key).sortWithinPartitions(key, *order)
     arranged.write.options(**SCRATCH_OPTIONS).partitionBy(key).parquet(folder.path)
-    return SideTable(folder.uri(), key, to_arrow_schema(rows.drop(key).schema))
+    return SideTable(folder.arrow_uri(), key, to_arrow_schema(rows.drop(key).schema))

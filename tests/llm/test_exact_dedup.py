@@ -64,6 +64,17 @@ def test_hardly_any_unique_text_is_a_suspect(spark):
     assert 200 <= suspects < 215
 
 
+def test_verdicts_hold_when_the_input_is_split_differently_later(spark, tmp_path, configure):
+    texts = spark.range(0, 3000, numPartitions=20).select((F.col("id") % 2900).cast("string"))
+    texts.toDF("text").write.parquet(str(tmp_path / "texts"))
+    screened = exact_dedup._screen(spark.read.parquet(str(tmp_path / "texts")), 0.1)
+    before = screened.where("is_suspect").collect()
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    after = screened.where("is_suspect").collect()
+    assert {row.sender for row in before} != {row.sender for row in after}
+    assert sorted(row.text for row in before) == sorted(row.text for row in after)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert exact_dedup.duplicate_groups(documents(spark, [])).collect() == []
     assert exact_dedup.drop_copies(documents(spark, [])).collect() == []
