@@ -54,7 +54,8 @@ class JaccardJoin:
         """Per row ``doc_id``, ``n_shingles``, ``component_id``, ``component_size`` and ``kept``.
 
         ``component_id`` is the least id that can be reached by links; it is null only if no
-        member has an id. Exactly one row of each component is ``kept``, one with that id.
+        member has an id. Exactly one row of each component is ``kept``, one with that id. Last
+        comes ``copy_of``, the least id with the identical text.
         """
         return self._judged.drop("row")
 
@@ -65,14 +66,14 @@ class JaccardJoin:
     def pairs(self) -> DataFrame:
         """Every link between different texts, once, as ``doc_id`` and the larger ``other_id``.
 
-        Identical texts are represented by their least id. A crowd of near copies has links in
+        Identical texts go by their ``copy_of``. A crowd of near copies has links in
         the square of its size, so prefer ``groups`` unless the links themselves are needed.
         """
         tiled = self._tiled.withColumn("group", F.col("row"))
         postings = self._postings(tiled)
         visits = self._tiles_in_reach(postings, postings).where("tile < host")
         links = self._search(tiled, None, False).union(self._search(tiled, visits, False))
-        ids = self._rows.groupBy("original").agg(F.min("doc_id"))
+        ids = self._rows.where("row = original").select("row", "copy_of")
         named = lookup(links, ids.toDF("row", "one"), ["row"])
         named = lookup(named, ids.toDF("other_row", "other"), ["other_row"])
         both = F.array_sort(F.array("one", "other"))
@@ -94,6 +95,7 @@ class JaccardJoin:
             F.col("first.doc_id").alias("component_id"),
             "component_size",
             (F.col("row") == F.col("first.row")).alias("kept"),
+            "copy_of",
         )
 
     def _components(self) -> DataFrame:

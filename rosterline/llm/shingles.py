@@ -22,7 +22,10 @@ _SETS = """
 
 
 def originals(corpus: Corpus) -> DataFrame:
-    """Each ``row`` with its ``doc_id``, its text's ``digest`` and the ``original`` row of that text."""
+    """Each ``row`` with its ``doc_id`` and its text's ``digest``.
+
+    Of the rows with that text, ``original`` is the first and ``copy_of`` the least id.
+    """
 
     def digests(block: Block) -> pa.RecordBatch:
         texts = block.rows["text"].fill_null("").cast(pa.binary()).to_pylist()
@@ -32,7 +35,9 @@ def originals(corpus: Corpus) -> DataFrame:
         )
 
     rows = stored(corpus.map(digests, "row long, doc_id long, digest binary"))
-    firsts = rows.groupBy("digest").agg(F.min("row").alias("original"))
+    firsts = rows.groupBy("digest").agg(
+        F.min("row").alias("original"), F.min("doc_id").alias("copy_of")
+    )
     return stored(lookup(rows, firsts, ["digest"], "inner"))
 
 
@@ -40,8 +45,8 @@ def ordered_sets(corpus: Corpus, skipped: DataFrame, width: int, percent: int) -
     """The shingle set of each row that is not among the ``skipped`` ones.
 
     Every set has its ``row`` and ``size``. If enough of its shingles occur elsewhere for it to be
-    ``percent`` similar to another, those ``shared`` ones are its packed ``tokens``. It then also has
-    the ``prefix`` of them that any similar set must touch, and the ``least_hash`` of them, which
+    ``percent`` similar to another, those ``shared`` ones are its packed ``tokens``. It then also
+    has the ``prefix`` of them that any similar set must touch, and their ``least_hash``, which
     similar sets tend to have in common. For all other sets, which are most, ``shared`` is 0.
     """
     marks = corpus.mark(skipped)

@@ -92,8 +92,11 @@ def test_groups_match_brute_force_in_many_tiles_or_one(spark, rows, width, perce
 def test_pairs_lose_no_link_between_different_texts(spark, rows):
     texts = list(dict.fromkeys(text for _, text in rows))
     docs = documents(spark, list(enumerate(texts + texts[:9])))
-    pairs = JaccardJoin(docs, 3, 85, tile_tokens=3000).pairs()
-    assert_same_rows(pairs.collect(), similar_pairs([shingles_of(text, 3) for text in texts], 85))
+    join = JaccardJoin(docs, 3, 85, tile_tokens=3000)
+    expected = similar_pairs([shingles_of(text, 3) for text in texts], 85)
+    assert_same_rows(join.pairs().collect(), expected)
+    copies = join.groups().where("copy_of < doc_id").select("doc_id", "copy_of")
+    assert dict(copies.collect()) == {len(texts) + place: place for place in range(9)}
 
 
 def test_a_similarity_of_exactly_the_threshold_links(spark):
