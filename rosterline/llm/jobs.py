@@ -105,10 +105,11 @@ def url_verdicts(spark: SparkSession, data_dir: str, links: DataFrame | None = N
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove passages of twenty words that occurred before, and digest what is left of each text."""
+    """Remove passages of twenty words that occurred before, and digest what is left."""
     cleaned = remove_repeats(read_documents(spark, data_dir), width=20)
     digest = F.sha2("kept_text", 256).alias("kept_sha256")
-    return cleaned.select("doc_id", "n_words", "n_removed", digest, "removed_spans")
+    spans = F.size("removed_spans").cast("long").alias("n_spans")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest, spans)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,8 +104,8 @@ class Mix:
 def _targets(sized: DataFrame, weights: DataFrame, scale: float, max_epochs: float) -> DataFrame:
     """Each weighted source with words: its ``stream``, ``documents``, ``words`` and ``target``.
 
-    Targets are ``level * weight`` up to a cap. Sources reach their caps in a known order as the level
-    rises. Each is tried as the first that stays below its cap, and the highest level is the true one.
+    Targets are ``level * weight`` up to a cap. Sources reach their caps in a known order as the
+    level rises. Each is tried as the first that stays below its cap; the highest level is right.
     """
     sizes = stored(
         sized.where("size > 0")

@@ -44,7 +44,7 @@ def deal_blocks(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
 
 
 def hypergeometric(total: Column, marked: Column, drawn: Column, key: Column) -> Column:
-    """How many of ``marked`` items are among ``drawn`` out of ``total``; random but fixed by ``key``.
+    """How many of ``marked`` items are among ``drawn`` out of ``total``, seeded by ``key``.
 
     Walks the possible counts by the ratio of neighbouring probabilities, and takes the one whose
     log probability plus Gumbel noise is largest. That needs neither factorials nor their sum.

@@ -92,4 +92,5 @@ def test_without_labelled_text_nothing_is_identified(spark, rows):
 
 def test_one_labelled_word_is_enough_to_train(spark):
     docs = documents(spark, [(1, "hej", "sv"), (2, "anything else")])
-    assert {row[1:3] for row in identify_languages(docs, train_tagger(docs)).collect()} == {("sv", 1)}
+    found = identify_languages(docs, train_tagger(docs)).collect()
+    assert {(row.lang_pred, row.score) for row in found} == {("sv", 1.0)}
