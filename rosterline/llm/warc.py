@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rosterline.llm.buckets import read_bucketed, write_bucketed
 from rosterline.llm.expressions import text_or_empty
 from rosterline.operators.joins import lookup
-from rosterline.session import stored, task_count
+from rosterline.session import stored
 
 _CRLF = "\r\n"
 # This ends the headers of a record, those of an HTTP message, and the record itself.
@@ -87,9 +87,9 @@ class Contents:
 def write_archive(contents: Contents, folder: str, buckets: int | None = None) -> None:
     """Write the tables ``payloads`` and ``headers`` into a folder that has no archive yet.
 
-    Copies of a payload are merged inside each task, so a hot one is shuffled once per task. A second
-    digest confirms that they are copies. Payloads are bucketed by SHA-256, so that reading the
-    archive need not shuffle them again.
+    Copies of a payload are merged inside each task, so a hot one is shuffled once per task. A
+    second digest confirms that they are copies. Payloads are bucketed by SHA-256, so that reading
+    the archive need not shuffle them again.
     """
     checked = contents.payloads.withColumn("check", F.xxhash64("payload"))
     once = checked.groupBy("sha256").agg(
@@ -99,7 +99,9 @@ def write_archive(contents: Contents, folder: str, buckets: int | None = None) -
         (F.count("*") > 1).alias("is_shared"),
     )
     spark = once.sparkSession
-    write_bucketed(once, f"{folder}/payloads", "sha256", buckets or task_count(spark))
+    # With as many buckets as shuffle partitions, the grouping's shuffle also fills the buckets.
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write_bucketed(once, f"{folder}/payloads", "sha256", buckets)
     shared = read_bucketed(spark, f"{folder}/payloads").where("is_shared").drop("payload")
     headers = lookup(contents.headers, shared, ["sha256"]).fillna({"is_shared": False})
     headers.write.parquet(f"{folder}/headers", compression="zstd")
