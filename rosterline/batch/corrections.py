@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterline.batch.run import follow_bronze, load_layers
+from rosterline.batch.run import load_layers
 from rosterline.functions import digits_only, surrogate_key
 from rosterline.operators.joins import lookup, with_keys_of
 from rosterline.operators.ranking import first_per_key
@@ -24,7 +24,6 @@ def reload_corrections(landed: DataFrame, store: Store, run_at: datetime) -> Dat
     record that it corrects ``was_rejected``, its own ``reject_reason_text`` and its ``outcome``:
     ignored (loaded before), rejected, published or superseded. The gate is not run.
     """
-    follow_bronze(store, run_at)
     corrections = stored(_latest_corrections(landed, store["validated"].read()))
     logs = [store[name].read() for name in ("bronze", "quarantine") if store[name].exists()]
     rejected = store["rejects"].read().select(F.col(RECORD_KEY).alias("old_key"))
