@@ -27,8 +27,8 @@ def recover(store: Store, run_id: str, run_at: datetime, alert_to: Sequence[str]
 
     The table ``quarantine`` keeps each removed bronze record whole, with its ``quarantine_reason``,
     and later runs treat its key as loaded. History and audits are left alone, and so is a store
-    with nothing to quarantine. A record is in quarantine before it leaves bronze, so a recovery that
-    is stopped loses nothing; run it again to finish it.
+    with nothing to quarantine. A record is in quarantine before it leaves bronze, so a recovery
+    that is stopped loses nothing; run it again to finish it.
     """
     bronze = store["bronze"]
     judged = records.validate(bronze.read().withColumn("record", F.struct("*")))

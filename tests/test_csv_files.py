@@ -180,6 +180,7 @@ def test_a_plain_folder_of_files_is_landed(spark, tmp_path):
 def test_every_file_in_the_folder_gets_a_verdict(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(landing_folder, "CHUNK_BYTES", 1000)
     monkeypatch.setattr(landing_folder, "LONGEST_RECORD_BYTES", 5000)
+    # Made-up files, half of them deliberately broken.
     sound = csv_text([record(provider_last_name="MÜLLER")])
     files = {
         "_b.csv": (sound.encode(), "ACCEPTED"),
