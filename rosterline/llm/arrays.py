@@ -3,7 +3,7 @@
 Lists of lists are held flat, with ``offsets``: list ``i`` is ``values[offsets[i]:offsets[i + 1]]``.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -90,6 +90,11 @@ def slices(texts: pa.Array, size: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*cuts.tolist(), len(texts)]))
 
 
+def sliced_by_text(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of the batches, with about ``size`` bytes in their column ``text`` at a time."""
+    return (batch[part] for batch in batches for part in slices(batch["text"], size))
+
+
 def by_slices(work: Callable[[pa.Array], pa.Array], texts: pa.Array, size: int) -> pa.Array:
     """Apply ``work`` to about ``size`` bytes of text at a time, which bounds its memory."""
     return pa.concat_arrays([work(texts[part]) for part in slices(texts, size)] or [work(texts)])

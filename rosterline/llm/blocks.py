@@ -151,7 +151,7 @@ def _post(messages: DataFrame) -> SideTable:
 
 
 def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = (batch[part] for batch in batches for part in arrays.slices(batch["text"], BLOCK_BYTES))
+    parts = arrays.sliced_by_text(batches, BLOCK_BYTES)
     for number, rows in enumerate(parts, TaskContext.get().partitionId() << _BLOCK_BITS):
         size = rows["text"].nbytes
         yield pa.record_batch({"block": [number], "bytes": [size], "rows": [_compress(rows)]})

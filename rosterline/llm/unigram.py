@@ -10,7 +10,7 @@ back every text exactly.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -30,6 +30,7 @@ _UNKNOWN = " ⁇ "
 # A character without a piece scores this much less than the worst piece.
 _FALLBACK_PENALTY = 10.0
 
+_CODED = "token_ids array<int>, log_score double, n_byte_tokens long"
 _SLICE_BYTES = 2 * 2**20
 _SPACE = ord(" ")
 
@@ -67,16 +68,27 @@ class UnigramTokenizer:
     def tokenize(self, docs: DataFrame) -> DataFrame:
         """Per row ``doc_id``, ``n_tokens``, the fields of ``encode`` and ``round_trip``.
 
-        ``round_trip`` tells whether the ids decode to the text; Spark skips the decoding if that
-        column is not used. A null text has null ids and counts.
+        ``round_trip`` is whether the ids decode to the text. A null text has null ids and counts.
+        Texts stream through one worker a slice at a time, so prefer this for a whole corpus.
         """
-        texts = docs.select("doc_id", F.col("text").cast("string"))
-        return texts.withColumn("coded", self.encode("text")).select(
-            "doc_id",
-            F.array_size("coded.token_ids").cast("long").alias("n_tokens"),
-            "coded.*",
-            F.equal_null(self.decode("coded.token_ids"), "text").alias("round_trip"),
-        )
+
+        def each_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in arrays.sliced_by_text(batches, _SLICE_BYTES):
+                coded = pa.RecordBatch.from_struct_array(self._encode(rows["text"]))
+                ids = coded["token_ids"]
+                is_same = pc.equal(self._decode(ids), rows["text"]).fill_null(True)
+                yield pa.record_batch(
+                    {
+                        "doc_id": rows["doc_id"],
+                        "n_tokens": pc.list_value_length(ids).cast(pa.int64()),
+                        **dict(zip(coded.column_names, coded.columns)),
+                        "round_trip": is_same,
+                    }
+                )
+
+        texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+        schema = f"doc_id long, n_tokens long, {_CODED}, round_trip boolean"
+        return texts.mapInArrow(each_slice, schema)
 
     def encode(self, text: Column | str) -> Column:
         """A struct of the text's ``token_ids``, their ``log_score`` and ``n_byte_tokens``.
@@ -85,7 +97,7 @@ class UnigramTokenizer:
         one gives null. Of equally good paths, that with the longer last piece wins.
         """
 
-        @F.arrow_udf("token_ids array<int>, log_score double, n_byte_tokens long")
+        @F.arrow_udf(_CODED)
         def encode_pieces(texts: pa.Array) -> pa.Array:
             return arrays.by_slices(self._encode, texts, _SLICE_BYTES)
 
@@ -100,11 +112,14 @@ class UnigramTokenizer:
 
         @F.arrow_udf("string")
         def decode_pieces(ids: pa.Array) -> pa.Array:
-            return pa.array([self._decode(row.values) for row in ids], pa.string())
+            return self._decode(ids)
 
         return decode_pieces(token_ids)
 
-    def _decode(self, ids: pa.Array | None) -> str | None:
+    def _decode(self, ids: pa.ListArray) -> pa.Array:
+        return pa.array([self._spell(row.values) for row in ids], pa.string())
+
+    def _spell(self, ids: pa.Array | None) -> str | None:
         if ids is None:
             return None
         ids = (ids.fill_null(-1) if ids.null_count else ids).to_numpy()

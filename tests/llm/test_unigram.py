@@ -13,6 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from rosterline.llm.double_array import DoubleArrayTrie
 from rosterline.llm.jobs import piece_tokenizer
 from rosterline.llm.unigram import UnigramTokenizer, load_tokenizer
+from tests.comparison import assert_same_rows
 from tests.llm.corpora import documents, odd_rows
 
 BYTE_IDS = range(3, 259)
@@ -98,6 +99,8 @@ def test_odd_texts_come_back_exactly(spark, tokenizer):
     rows = odd_rows(["a  b   c", " lead", "trail ", "▁", "ꙮ\U0010ffff", "<s><0x41>", "ab" * 20_000])
     found = tokenizer.tokenize(documents(spark, rows)).collect()
     assert len(found) == len(rows) and all(row.round_trip for row in found)
+    decoded = tokenizer.decode(tokenizer.encode("text").token_ids)
+    assert_same_rows(documents(spark, rows).select("doc_id", decoded).collect(), rows)
 
 
 def test_null_empty_and_unknown_characters(spark, tokenizer, library):
