@@ -77,7 +77,8 @@ class Mix:
         partitions. Rows that agree in id, source and text are stood in for by one of them.
         """
         records = self._docs.select(*self._identity(), F.struct("*").alias("record"))
-        key = F.struct("lot", "doc_id", "source").alias("key")
+        # As text, since Spark would cast a struct for the join and then shuffle the texts again.
+        key = F.to_json(F.struct("lot", "doc_id", "source")).alias("key")
         distinct = records.select(key, "record").dropDuplicates(["key"])
         drawn = self._draws().select(key, "shard", "position", "epoch").join(distinct, "key")
         added = ["shard", "position", "epoch"]
