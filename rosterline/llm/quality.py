@@ -10,7 +10,7 @@ Everything is a Spark expression. Judging a corpus is one scan without a shuffle
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -153,28 +153,44 @@ def _measures(
 
 
 def _repeat_words(own: Column) -> Column:
-    """Sort the windows, so that equal ones are neighbours, and count the words that those cover."""
-    count = F.size(own) - 2
-    starts = F.sequence(F.lit(0), count - 1)
-    windows = F.transform(
-        starts,
-        lambda start: F.struct(
-            F.concat_ws(" ", own[start], own[start + 1], own[start + 2]).alias("window"),
-            start.alias("start"),
-        ),
-    )
+    """Sort the windows, so that equal ones are neighbours, and count the words that those cover.
 
-    def covered(ordered: Column) -> Column:
-        twins = F.filter(
-            F.sequence(F.lit(1), count - 1), lambda i: ordered[i].window == ordered[i - 1].window
-        )
-        places = F.transform(
-            twins,
-            lambda i: F.array(*(ordered[i - back].start + k for back in (0, 1) for k in range(3))),
-        )
-        return F.size(F.array_distinct(F.flatten(places)))
+    Numbers sort much faster than texts. So each window is first a number, its hash above its start,
+    and only those that share a hash are sorted by their words.
+    """
+
+    def numbered(hashes: Column) -> Column:
+        def number(first: Column, start: Column) -> Column:
+            second, third = (F.shiftright(F.get(hashes, start + k), 16 * k) for k in (1, 2))
+            return F.shiftleft(first.bitwiseXOR(second).bitwiseXOR(third), 32).bitwiseOR(start)
+
+        return F.transform(F.slice(hashes, 1, F.size(hashes) - 2), number)
+
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(2**32 - 1).cast("int")
+        text = F.array_join(F.slice(own, start + 1, 3), " ")
+        return F.struct(text.alias("text"), start.alias("start"))
+
+    numbers = let(F.transform(own, lambda word: F.xxhash64(word)), numbered)
+    suspects = _with_equals(numbers, lambda number: F.shiftright(number, 32))
+    repeats = _with_equals(F.transform(suspects, spelled), lambda found: found.text)
+    places = F.transform(repeats.start, lambda start: F.sequence(start, start + 2))
+    covered = F.size(F.array_distinct(F.flatten(places)))
+    return F.when(F.size(own) > 3, covered).otherwise(0)
+
+
+def _with_equals(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their ``key``, by which they must sort, with another."""
+
+    def beside_equals(ordered: Column) -> Column:
+        def follows_equal(item: Column, place: Column) -> Column:
+            return F.when(key(item) == key(F.get(ordered, place - 1)), place)
+
+        seconds = F.array_except(F.transform(ordered, follows_equal), F.array(F.lit(None)))
+        both = F.flatten(F.transform(seconds, lambda place: F.array(place - 1, place)))
+        return F.transform(F.array_distinct(both), lambda place: ordered[place])
 
-    return F.when(count > 1, let(F.sort_array(windows), covered)).otherwise(0)
+    return let(F.sort_array(items), beside_equals)
 
 
 def _class_counts(text: Column) -> Column:
