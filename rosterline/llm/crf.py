@@ -4,8 +4,6 @@ Many sequences are stepped through side by side: sorted by length, those still r
 are the first rows of the step before.
 """
 
-from itertools import pairwise
-
 import numpy as np
 
 from rosterline.llm import arrays
@@ -26,10 +24,15 @@ class Posterior:
         evidence = np.empty_like(self._evidence)
         evidence[place] = self._evidence
         forward, backward = evidence.copy(), np.ones_like(evidence)
-        links = [(slice(a, a + d - c), slice(c, d)) for (a, _), (c, d) in pairwise(pairwise(steps))]
-        for before, now in links:
+
+        def rows_at(step: int) -> tuple[slice, slice]:
+            earlier, start, end = steps[step - 1 : step + 2]
+            return slice(earlier, earlier + end - start), slice(start, end)
+
+        later_steps = range(1, len(steps) - 1)
+        for before, now in map(rows_at, later_steps):
             forward[now] = _normalized((forward[before] @ self._moves) * evidence[now])
-        for before, now in reversed(links):
+        for before, now in map(rows_at, reversed(later_steps)):
             backward[before] = _normalized((evidence[now] * backward[now]) @ self._moves.T)
         self._forward, self._backward = forward[place], backward[place]
 

@@ -130,7 +130,8 @@ class UnigramTokenizer:
     def _encode(self, texts: pa.Array) -> pa.StructArray:
         text_offsets, words = _spaced_words(texts)
         coded = pc.dictionary_encode(words)
-        pieces = self._segment(coded.dictionary).take(coded.indices)
+        paths = arrays.by_slices(self._segment, coded.dictionary, _SLICE_BYTES)
+        pieces = paths.take(coded.indices)
         ids, offsets = pieces.values.to_numpy(), pieces.offsets.to_numpy()[text_offsets]
         scores = np.bincount(arrays.parents_of(offsets), self._scores[ids], len(texts))
         fallbacks = np.diff(arrays.offsets_of(np.isin(ids, self._byte_ids))[offsets])

@@ -20,6 +20,7 @@ _HASHED_FEATURES = 2**16
 _LONGEST_NGRAM = 3
 _LONGEST_AFFIX = 4
 _LEXICON_WORDS = 200
+_SLICE_BYTES = 2**19
 
 # Training text switches language after this many words on average, and is cut into sequences.
 _MEAN_SPAN_WORDS = 20
@@ -81,7 +82,10 @@ class WordTagger:
 
     def marginals(self, words: Words) -> np.ndarray:
         """For each word, the probability of each language in view of its whole text."""
-        emissions = self._emissions(*self._features(words.distinct), len(words.distinct))
+        emissions = np.empty((len(words.distinct), len(self.languages)))
+        for part in arrays.slices(words.distinct, _SLICE_BYTES):
+            some = words.distinct[part]
+            emissions[part] = self._emissions(*self._features(some), len(some))
         return crf.Posterior(emissions[words.which], self.transitions, words.offsets).marginals()
 
     def _fit(self, batches: list[tuple[pa.Array, np.ndarray]]) -> None:

@@ -95,8 +95,9 @@ def test_pairs_lose_no_link_between_different_texts(spark, rows):
     join = JaccardJoin(docs, 3, 85, tile_tokens=3000)
     expected = similar_pairs([shingles_of(text, 3) for text in texts], 85)
     assert_same_rows(join.pairs().collect(), expected)
-    copies = join.groups().where("copy_of < doc_id").select("doc_id", "copy_of")
-    assert dict(copies.collect()) == {len(texts) + place: place for place in range(9)}
+    spelled = [text or "" for text in texts + texts[:9]]
+    copies = join.groups().select("doc_id", "copy_of")
+    assert dict(copies.collect()) == dict(enumerate(map(spelled.index, spelled)))
 
 
 def test_a_similarity_of_exactly_the_threshold_links(spark):
