@@ -53,7 +53,8 @@ class RecordLog:
         in_another = ~F.equal_null("batch_at", "logged_in")
         rows = checkpoint(lookup(rows, batches, [RECORD_KEY], "left_anti", in_another))
         unseen = without_keys_of(rows, known, identity.columns)
-        return with_keys_of(rows, unseen, ["batch_at"]).drop("content_hash")
+        continued = stored(unseen.select("batch_at").distinct())
+        return with_keys_of(rows, continued, ["batch_at"]).drop("content_hash")
 
     def _list_new_parts(self) -> None:
         for part in sorted(set(self._table.parts()) - self._contents.labels()):
