@@ -22,6 +22,8 @@ from rosterline.session import stored
 
 BLOCK_BYTES = 3 * 2**20
 
+_READ = ("doc_id", "text")
+
 # An owner answers for as many keys as this much text has.
 _TEXT_BYTES_PER_OWNER = 6 * 2**20
 
@@ -73,6 +75,9 @@ class Corpus:
         docs = docs.withColumns(
             {"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("string")}
         )
+        # The other columns are only carried along, under names that cannot be misread.
+        self._names = docs.columns
+        docs = docs.toDF(*(own if own in _READ else f"_{n}" for n, own in enumerate(self._names)))
         self._schema = docs.schema
         self._blocks = stored(docs.mapInArrow(_to_blocks, "block long, bytes long, rows binary"))
         size = self._blocks.agg(F.sum("bytes")).first()[0] or 0
@@ -96,7 +101,8 @@ class Corpus:
     def without(self, rows: DataFrame) -> DataFrame:
         """The documents, except those whose number is in the column ``row``."""
         marks = self.mark(rows)
-        return self.map(lambda block: block.rows.filter(~block.is_marked(marks)), self._schema)
+        kept = self.map(lambda block: block.rows.filter(~block.is_marked(marks)), self._schema)
+        return kept.toDF(*self._names)
 
     def ask(
         self,

@@ -12,6 +12,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 CLASHING_NAMES = """
     row block size kept record count digest rank shard sender fingerprint found key lot target host
     group words score stream payload path rule coded epoch is_suspect n_words sha256 fit
+    record.text _0
 """.split()
 
 ODD_TEXTS = [
