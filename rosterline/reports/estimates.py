@@ -77,6 +77,8 @@ def frequent_identifiers(standardized: DataFrame, share: float = 0.0015) -> Data
         standardized.withColumn("merger", F.spark_partition_id() % math.isqrt(partitions))
         .groupBy("merger")
         .agg(F.count("*").alias("records"), *map(sketch, columns))
+        # Without a grouping key, Spark would fail on the unused sketch of an empty partition.
+        .groupBy(F.lit("all"))
         .agg(F.sum("records").alias("records"), *map(commonest, columns))
         .unpivot("records", columns, "column_name", "commonest")
         .select("records", "column_name", F.inline("commonest").alias("value", "approx_records"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rosterline.plans import estimates
 from rosterline.statements import complete
 from tests.comparison import connect
-from tests.samples import frame, record
+from tests.samples import frame, record, write_folder
 
 
 @pytest.fixture(scope="module")
@@ -91,6 +91,13 @@ def test_frequent_identifiers(spark, data_dir):
         assert abs(estimate - exact[key]) <= 0.001 * total
 
 
+@pytest.mark.parametrize("records", [0, 2])
+def test_frequent_identifiers_with_empty_partitions(spark, tmp_path, like_a_cluster, records):
+    data_dir = write_folder(tmp_path, raw_provider=[record(phone=None, email="")] * records)
+    found = estimates.approx_frequent_identifiers(spark, data_dir).collect()
+    assert sorted(found) == [("npi", "4455667788", 2), ("tin", "908070605", 2)][:records]
+
+
 def test_source_overlap(spark, data_dir):
     lists = exactly(
         data_dir,
