@@ -29,13 +29,13 @@ class RecordLog:
         # Records logged before there was a file hash have a null one, and may be from any file.
         either = F.explode(F.array("file_hash", F.lit(None))).alias("file_hash")
         wanted = offered.select(either).distinct()
-        places = stored(lookup(self._contents.read(), wanted, ["file_hash"], "left_semi"))
+        places = lookup(self._contents.read(), wanted, ["file_hash"], "left_semi")
         # These are among the table's files, all of which Spark lists on the driver anyway.
         data_files = [row.data_file for row in places.select("data_file").distinct().collect()]
         if not data_files:
             return None
         rows = _with_file_hash(self._table.read().where(_data_file().isin(data_files)))
-        return lookup(rows, places.select("file_hash"), ["file_hash"], "left_semi")
+        return lookup(rows, wanted, ["file_hash"], "left_semi")
 
     def rest_of_batches(self, offered: DataFrame) -> DataFrame:
         """The offered first deliveries that the log takes, where a batch may come in parts.

@@ -35,9 +35,9 @@ def load_bronze(store: Store, feed: DataFrame, loaded_at: Column, rebuild: bool
         table.replace(offered)
         return
     rows = offered
-    for name in ("bronze", "quarantine"):
-        if (known := RecordLog(store, name).known_records(offered)) is not None:
-            rows = without_keys_of(rows, known, [RECORD_KEY])
+    found = (RecordLog(store, name).known_records(offered) for name in ("bronze", "quarantine"))
+    if known := [own.select(RECORD_KEY) for own in found if own is not None]:
+        rows = checkpoint(without_keys_of(offered, union_all(known), [RECORD_KEY]))
     if table.exists() and not compare_schemas(table.read().schema, rows.schema) and rows.isEmpty():
         return
     _append_in_time(table, records.logged(rows), "loaded_at")
