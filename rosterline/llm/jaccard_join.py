@@ -11,7 +11,6 @@ between visits, and a crowd of near copies costs time in proportion to its size.
 Shingles are compared by their 57-bit hashes. Texts without words link with nothing.
 """
 
-from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -99,22 +98,21 @@ class JaccardJoin:
         )
 
     def _components(self) -> DataFrame:
-        """Each linked set's row as ``node``, with the least row of its component as ``root``.
+        """Each linked set's ``row``, with the least ``other_row`` of its component.
 
         Of two sets in different groups, at least one is outside the largest group that has their
         common token, so only such outsiders travel. They first visit a single tile of that group,
         which unites a crowd that fills many tiles. Those still outside then visit every tile.
         """
-        links = self._search(self._tiled.withColumn("group", F.col("row")), None, True)
-        roots = stored(connected_components(links, "row", "other_row"))
+        roots = stored(self._search(self._tiled.withColumn("group", F.col("row")), None, True))
         postings = self._postings(self._tiled)
         for exhaustive in (False, True):
             visits = _outsiders(_in_groups(postings, roots))
             if exhaustive:
                 visits = self._tiles_in_reach(visits.drop("host"), postings)
-            links = stored(self._search(_in_groups(self._tiled, roots), visits, True))
-            if not links.isEmpty():
-                roots = stored(connected_components(roots.union(links), "node", "root"))
+            merges = stored(self._search(_in_groups(self._tiled, roots), visits, True))
+            if not merges.isEmpty():
+                roots = stored(_with_merges(roots, merges))
         return roots
 
     def _deal_into_tiles(self, sets: DataFrame) -> DataFrame:
@@ -153,6 +151,8 @@ class JaccardJoin:
     def _search(self, tiled: DataFrame, visits: DataFrame | None, merge_groups: bool) -> DataFrame:
         """The links of each visiting ``row`` in its ``host`` tile, or without visits those inside
         the tiles. A tile with many visitors is built several times, for a part of them each.
+
+        With ``merge_groups`` the result links groups, each to the least that it met in that tile.
         """
         if visits is None:
             work = tiled.withColumns(
@@ -186,6 +186,13 @@ def _in_groups(sets: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("group", F.coalesce("group", "row"))
 
 
+def _with_merges(roots: DataFrame, merges: DataFrame) -> DataFrame:
+    """The roots after uniting groups. Only the graph of groups is searched, not that of sets."""
+    united = connected_components(merges, "row", "other_row")
+    moved = _in_groups(roots.toDF("member", "row"), united).select("member", "group")
+    return moved.union(united).toDF(*roots.columns)
+
+
 def _outsiders(postings: DataFrame) -> DataFrame:
     """The postings outside their token's largest group, with a ``host`` tile of that group."""
     groups = postings.groupBy("token", F.col("group").alias("largest")).agg(
@@ -202,14 +209,12 @@ def _search_tile(sets: pa.Table, percent: int, merge_groups: bool) -> pa.Table:
     offsets, tokens = arrays.unpack(sets["tokens"], np.int64)
     vocabulary, ranks = np.unique(tokens, return_inverse=True)
     tree = PrefixTree(len(vocabulary), percent, merge_groups)
-
-    def links() -> Iterator[tuple[int, int]]:
-        for one, own in zip(sets.drop_columns("tokens").to_pylist(), np.split(ranks, offsets[1:])):
-            item = OrderedSet(one["row"], one["group"], one["size"], own)
-            if one["is_probe"]:
-                yield from ((item.row, other.row) for other in tree.search(item))
-            if one["is_stored"]:
-                tree.add(item)
-
-    row, other_row = np.fromiter(links(), np.dtype((np.int64, 2))).T
+    links = []
+    for one, own in zip(sets.drop_columns("tokens").to_pylist(), np.split(ranks, offsets[1:])):
+        item = OrderedSet(one["row"], one["group"], one["size"], own)
+        if one["is_probe"]:
+            links += [(item.row, other.row) for other in tree.search(item)]
+        if one["is_stored"]:
+            tree.add(item)
+    row, other_row = np.array(tree.merges() if merge_groups else links, np.int64).reshape(-1, 2).T
     return pa.table({"row": row, "other_row": other_row})

@@ -88,6 +88,10 @@ class PrefixTree:
         self._is_in_probe[probe.tokens] = False
         return found
 
+    def merges(self) -> list[tuple[int, int]]:
+        """Each group that links have united with lesser ones, and the least of those."""
+        return [(group, self._leader(group)) for group in self._merged_into]
+
     def _descend(self, probe: OrderedSet, branches: list[_Node]) -> Iterator[OrderedSet]:
         tokens = probe.tokens.tolist()
         waiting = [(node, 0, 0) for node in branches]
@@ -106,7 +110,8 @@ class PrefixTree:
                 is_similar = 100 * overlap >= self._percent * (probe.size + item.size - overlap)
                 if is_similar and not self._same_group(item.group, probe.group):
                     if self._merge_groups:
-                        self._merged_into[self._leader(probe.group)] = self._leader(item.group)
+                        least, other = sorted(map(self._leader, (probe.group, item.group)))
+                        self._merged_into[other] = least
                     yield item
             waiting += [(child, depth, overlap) for child in node.children.values()]
 

@@ -71,7 +71,7 @@ def test_a_crowd_needs_one_link_per_member():
         item = OrderedSet(row, row, 400, np.delete(np.arange(400), row))
         links += len(tree.search(item))
         tree.add(item)
-    assert links == 399
+    assert links == 399 and dict(tree.merges()) == dict.fromkeys(range(1, 400), 0)
 
 
 @pytest.mark.parametrize("width, percent, tile_tokens", [(3, 90, 1500), (5, 80, 200_000)])
