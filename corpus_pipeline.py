@@ -15,20 +15,24 @@ from rosterline.llm.mixing import Mix
 from rosterline.session import stored
 
 _COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents in which no language of the corpus has half of the words."""
+    _limit_batches(spark)
     return drop_unidentified(docs.select(_COLUMNS), train_tagger(docs))
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id among texts that differ in white space at most."""
+    _limit_batches(spark)
     return drop_copies(docs.select(_COLUMNS))
 
 
 def keep_dissimilar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group that 80% of their five-word shingles link together."""
+    _limit_batches(spark)
     return JaccardJoin(docs.select(_COLUMNS), width=5, percent=80).representatives()
 
 
@@ -39,6 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row, and decode it again to confirm that nothing is lost."""
+    _limit_batches(spark)
     return jobs.piece_tokenizer().tokenize(docs)
 
 
@@ -57,3 +62,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 6 MB at a time, unless the session has a size of its own.
+
+    A task holds several copies of a batch outside the heap, and Spark's default is ten times that.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "6m")
