@@ -58,6 +58,16 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
+def dense_ranks(values: np.ndarray) -> np.ndarray:
+    """For each unsigned 32-bit value, how many distinct values are smaller."""
+    # Sorting each value together with its place is several times faster than an indirect sort.
+    placed = (values.astype(np.uint64) << 32) | np.arange(len(values), dtype=np.uint64)
+    placed.sort()
+    ranks = np.empty(len(values), np.int64)
+    ranks[placed.astype(np.uint32)] = np.cumsum(run_starts(placed >> 32)) - 1
+    return ranks
+
+
 def lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """An Arrow list column."""
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)

@@ -2,8 +2,7 @@
 
 A shuffle of one row per word costs many times the corpus. Here the texts are written once, in
 compressed blocks of a few megabytes, and never shuffled. A block sends its distinct keys to their
-owners as packed arrays and gets one byte back for each. However hot a key is, its owner sees it
-at most once per block.
+owners as packed arrays and gets one byte back for each; ``exchange`` tells how they travel.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rosterline.llm import arrays
+from rosterline.llm import arrays, exchange
 from rosterline.llm.side_tables import SideTable, write_side_table
 from rosterline.session import stored
 
@@ -31,9 +30,9 @@ _TEXT_BYTES_PER_OWNER = 6 * 2**20
 _BLOCK_BITS = 20
 _ROW_BITS = (BLOCK_BYTES // arrays.ROW_BYTES).bit_length()
 
-# A tallied key travels as 32 bits, of which these hold its count in the block.
+# A tallied key travels as 32 bits, of which these hold log2 of its count.
 _COUNT_BITS = 5
-_MOST_COUNTED = 2**_COUNT_BITS - 1
+_COUNT_MASK = 2**_COUNT_BITS - 1
 
 
 @dataclass(frozen=True)
@@ -58,7 +57,7 @@ class Block:
 
     def answers(self, replies: SideTable) -> np.ndarray:
         """One byte for each record that the block sent in ``Corpus.ask``, in the same order."""
-        return arrays.unpack(self.mail(replies).sort_by("owner")["payload"], np.uint8)[1]
+        return arrays.unpack(self.mail(replies).sort_by("receiver")["payload"], np.uint8)[1]
 
     def commonness(self, tally: SideTable, keys: np.ndarray) -> np.ndarray:
         """For the keys that the block gave to ``Corpus.tally``, about log2 of their total count.
@@ -105,33 +104,15 @@ class Corpus:
         return kept.toDF(*self._names)
 
     def ask(
-        self,
-        question: Callable[[Block], tuple[np.ndarray, np.ndarray]],
-        answer: Callable[[np.ndarray], np.ndarray],
-        dtype: np.dtype,
+        self, question: Callable[[Block], tuple[np.ndarray, np.ndarray]], topic: exchange.Topic
     ) -> SideTable:
         """Bring records with equal keys together and reply to each; see ``Block.answers``.
 
-        ``question`` gives a block's 64-bit keys, ascending, and a record of ``dtype`` for each.
-        ``answer`` gets all records of a range of keys and returns a byte for each.
+        ``question`` gives a block's 64-bit keys, ascending, and a record of the topic for each.
         """
-        owners = self._owners
-        schema = "block long, owner long, payload binary"
-
-        def send(block: Block) -> pa.RecordBatch:
-            keys, records = question(block)
-            owner = (((keys >> 32) * owners) >> 32).astype(np.int64)
-            starts = np.flatnonzero(arrays.run_starts(owner))
-            payload = arrays.pack(np.append(starts, len(keys)), records)
-            sender = np.full(len(starts), block.number)
-            return pa.record_batch({"block": sender, "owner": owner[starts], "payload": payload})
-
-        def reply(messages: pa.Table) -> pa.Table:
-            offsets, records = arrays.unpack(messages["payload"], dtype)
-            payload = arrays.pack(offsets, answer(records).astype(np.uint8))
-            return messages.select(["block", "owner"]).append_column("payload", payload)
-
-        return _post(self.map(send, schema).groupBy("owner").applyInArrow(reply, schema))
+        route = exchange.route(topic, self._owners)
+        sent = self.map(lambda block: route.send(block.number, *question(block)), exchange.MESSAGES)
+        return _post(route.replies(sent).withColumnRenamed("sender", "block"))
 
     def tally(self, keys_of: Callable[[Block], np.ndarray]) -> SideTable:
         """Count 64-bit hashes over the whole corpus; see ``Block.commonness``.
@@ -141,14 +122,31 @@ class Corpus:
 
         def question(block: Block):
             keys, counts = np.unique(keys_of(block), return_counts=True)
-            counts = np.minimum(counts, _MOST_COUNTED).astype(np.uint32)
-            return keys, (keys.astype(np.uint32) << _COUNT_BITS) | counts
+            return keys, _Counts.records(keys, counts)
+
+        return self.ask(question, _Counts())
+
+
+class _Counts:
+    """The topic of a tally. Counts are rounded down to powers of two, which keeps one from two."""
+
+    dtype = np.dtype(np.uint32)
+
+    @staticmethod
+    def records(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return (keys.astype(np.uint32) << _COUNT_BITS) | np.log2(counts).astype(np.uint32)
+
+    def ranks(self, records: np.ndarray) -> np.ndarray:
+        return arrays.dense_ranks(records >> _COUNT_BITS)
 
-        def answer(records: np.ndarray) -> np.ndarray:
-            key = np.unique(records >> _COUNT_BITS, return_inverse=True)[1]
-            return np.log2(np.bincount(key, records & _MOST_COUNTED)).astype(np.uint8)[key]
+    def merge(self, records: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        counts = np.bincount(ranks, 1 << (records & _COUNT_MASK))
+        keys = np.empty(len(counts), self.dtype)
+        keys[ranks] = records >> _COUNT_BITS
+        return self.records(keys, np.minimum(counts, 2**_COUNT_MASK))
 
-        return self.ask(question, answer, np.dtype(np.uint32))
+    def answer(self, records: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        return (totals & _COUNT_MASK).astype(np.uint8)
 
 
 def _post(messages: DataFrame) -> SideTable:

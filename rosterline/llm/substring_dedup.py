@@ -19,9 +19,6 @@ from rosterline.llm.blocks import Block, Corpus
 from rosterline.llm.recompression import Recompression
 from rosterline.llm.side_tables import SideTable
 
-# A distinct window of a block, with the least id among the block's documents that have it.
-_CLAIM = np.dtype([("high", np.uint64), ("low", np.uint64), ("doc_id", np.int64)])
-
 _RESULT = """
     doc_id long, n_words long, n_removed long, kept_text string,
     removed_spans array<struct<start: long, end: long>>
@@ -45,7 +42,7 @@ def remove_repeats(docs: DataFrame, width: int = 20, rounds: int = 3) -> DataFra
     tallies: tuple[SideTable, ...] = ()
     for _ in range(rounds):
         tallies += (corpus.tally(partial(_new_symbols, width, tallies)),)
-    beaten = corpus.ask(partial(_claims, width, tallies), _has_earlier_claim, _CLAIM)
+    beaten = corpus.ask(partial(_claims, width, tallies), _Claims())
     return corpus.map(partial(_cut, width, tallies, beaten), _RESULT)
 
 
@@ -64,6 +61,28 @@ class _Text:
             self.symbols.rule_out(block.commonness(tally, self.symbols.next_round()) == 0)
 
 
+class _Claims:
+    """Distinct windows, each with the least id that has it. A claim is beaten by a lesser id."""
+
+    dtype = np.dtype([("high", np.uint64), ("low", np.uint64), ("doc_id", np.int64)])
+
+    def ranks(self, records: np.ndarray) -> np.ndarray:
+        order = np.lexsort((records["low"], records["high"]))
+        is_first = arrays.run_starts(records["high"][order], records["low"][order])
+        ranks = np.empty(len(records), np.int64)
+        ranks[order] = np.cumsum(is_first) - 1
+        return ranks
+
+    def merge(self, records: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        merged = np.empty(ranks.max() + 1, self.dtype)
+        merged[ranks] = records
+        np.minimum.at(merged["doc_id"], ranks, records["doc_id"])
+        return merged
+
+    def answer(self, records: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        return (records["doc_id"] > totals["doc_id"]).astype(np.uint8)
+
+
 class _Candidates:
     """A block's remaining windows, sorted by fingerprint and then from earliest to latest."""
 
@@ -76,7 +95,7 @@ class _Candidates:
         self._starts, self._rows, self._ids = starts[order], rows[order], ids[order]
         self._is_first = arrays.run_starts(high[order], low[order])
         firsts = order[self._is_first]
-        self.claims = np.rec.fromarrays([high[firsts], low[firsts], ids[firsts]], dtype=_CLAIM)
+        self.claims = np.rec.fromarrays([high[firsts], low[firsts], ids[firsts]], _Claims.dtype)
 
     def repeats(self, is_beaten: np.ndarray) -> np.ndarray:
         """The windows that start earlier too, given which claims lost to another block's."""
@@ -104,15 +123,6 @@ def _claims(width: int, tallies: Sequence[SideTable], block: Block):
     return claims["high"], claims
 
 
-def _has_earlier_claim(claims: np.ndarray) -> np.ndarray:
-    order = np.lexsort((claims["doc_id"], claims["low"], claims["high"]))
-    ids = claims["doc_id"][order]
-    is_first = arrays.run_starts(claims["high"][order], claims["low"][order])
-    is_beaten = np.empty(len(claims), bool)
-    is_beaten[order] = ids > ids[is_first][np.cumsum(is_first) - 1]
-    return is_beaten
-
-
 def _cut(width: int, tallies: Sequence[SideTable], beaten: SideTable, block: Block):
     text = _Text(block, width, tallies)
     repeats = _Candidates(block, text, width).repeats(block.answers(beaten).astype(bool))

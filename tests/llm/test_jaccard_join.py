@@ -89,7 +89,7 @@ def test_groups_match_brute_force_in_many_tiles_or_one(spark, rows, width, perce
     assert_same_rows([row[:1] for row in groups if row.kept], wanted)
 
 
-def test_pairs_lose_no_link_between_different_texts(spark, rows):
+def test_pairs_lose_no_link_between_different_texts(spark, rows, route):
     texts = list(dict.fromkeys(text for _, text in rows))
     docs = documents(spark, list(enumerate(texts + texts[:9])))
     join = JaccardJoin(docs, 3, 85, tile_tokens=3000)

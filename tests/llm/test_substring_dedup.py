@@ -60,8 +60,12 @@ def test_every_round_rules_out_windows_that_the_ones_before_could_not():
     assert left[0] > left[1] > left[2] and left[2] < 0.6 * left[0]
 
 
-@pytest.mark.parametrize("width, rounds", [(20, 3), (3, 2), (50, 5)])
-def test_removal_matches_brute_force(spark, width, rounds):
+@pytest.mark.parametrize(
+    "width, rounds, route",
+    [(20, 3, "direct"), (20, 3, "relayed"), (3, 2, "direct"), (50, 5, "direct")],
+    indirect=["route"],
+)
+def test_removal_matches_brute_force(spark, width, rounds, route):
     chance = random.Random(width)
     texts = [prose(chance, chance.randint(10, 200)) for _ in range(60)]
     passages = [prose(chance, length) for length in (width - 1, width, width + 1, 80)]
