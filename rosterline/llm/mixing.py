@@ -113,9 +113,12 @@ def _targets(sized: DataFrame, weights: DataFrame, scale: float, max_epochs: flo
         .groupBy("source")
         .agg(F.count("*").alias("documents"), F.sum("size").alias("words"))
     )
-    budget = float(scale * (sizes.agg(F.sum("words")).first()[0] or 0))
+    count, words = sizes.agg(F.count("*"), F.sum("words")).first()
+    budget = float(scale * (words or 0))
     wanted = weights.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
     sources = lookup(sizes, wanted.where("weight > 0"), ["source"], "inner")
+    if count > MAX_WEIGHTED_SOURCES and sources.count() > MAX_WEIGHTED_SOURCES:
+        raise ValueError(f"more than {MAX_WEIGHTED_SOURCES} sources have a weight; group them")
     cap = F.col("words") * float(max_epochs)
     in_order = Window.orderBy(cap / F.col("weight"), "source")
     capped = F.sum(cap).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - cap
@@ -123,7 +126,7 @@ def _targets(sized: DataFrame, weights: DataFrame, scale: float, max_epochs: flo
     whole = Window.partitionBy()
     free = F.sum("weight").over(whole) - passed + F.col("weight")
     levels = sources.withColumn("level", (budget - capped) / free)
-    targets = stored(
+    return stored(
         levels.select(
             "source",
             F.row_number().over(Window.orderBy("source")).alias("stream"),
@@ -132,9 +135,6 @@ def _targets(sized: DataFrame, weights: DataFrame, scale: float, max_epochs: flo
             F.least(cap, F.max("level").over(whole) * F.col("weight")).alias("target"),
         )
     )
-    if targets.count() > MAX_WEIGHTED_SOURCES:
-        raise ValueError(f"more than {MAX_WEIGHTED_SOURCES} sources have a weight; group them")
-    return targets
 
 
 def _rank_in_streams(rows: DataFrame) -> DataFrame:

@@ -15,6 +15,9 @@ from rosterline.session import stored, task_count
 # After this many doublings, the nodes are written down and spread over the cluster again.
 _LEVELS_PER_JOB = 8
 
+# Appending to an array copies it, so a node's counts are gathered for so many sources at a time.
+_SOURCES_PER_CHUNK = 128
+
 # Less than 1e-20 of a hypergeometric distribution lies beyond so many deviations, plus so many.
 _DEVIATIONS = 12
 
@@ -78,6 +81,7 @@ def _halves(shard_blocks: int, seed: int) -> Column:
     """A node's two children. A single shard has an empty left child and stays as it is."""
     low, high, shares = F.col("low"), F.col("high"), F.col("shares")
     middle = F.expr("(low + high) DIV 2")
+    no_counts = F.array().cast("array<long>")
 
     def state(total: Column, wanted: Column, counts: Column) -> Column:
         return F.struct(total.alias("total"), wanted.alias("wanted"), counts.alias("counts"))
@@ -91,6 +95,15 @@ def _halves(shard_blocks: int, seed: int) -> Column:
             ),
         )
 
+    def draw_chunk(left: Column, first: Column) -> Column:
+        chunk = F.slice(shares, first, _SOURCES_PER_CHUNK)
+        return F.aggregate(
+            chunk,
+            state(left.total, left.wanted, no_counts),
+            draw,
+            lambda drawn: state(drawn.total, drawn.wanted, F.concat(left.counts, drawn.counts)),
+        )
+
     def child(start: Column, end: Column, parts: Column) -> Column:
         parts = F.filter(parts, lambda part: part.blocks > 0)
         return F.struct(start.alias("low"), end.alias("high"), parts.alias("shares"))
@@ -107,5 +120,6 @@ def _halves(shard_blocks: int, seed: int) -> Column:
         return F.array(child(low, middle, lefts), child(middle, high, rights))
 
     total = F.aggregate(shares, F.lit(0).cast("long"), lambda sum_, share: sum_ + share.blocks)
-    start = state(total, (middle - low) * shard_blocks, F.array().cast("array<long>"))
-    return let(F.aggregate(shares, start, draw).counts, children)
+    start = state(total, (middle - low) * shard_blocks, no_counts)
+    chunks = F.sequence(F.lit(1), F.greatest(F.size(shares), F.lit(1)), F.lit(_SOURCES_PER_CHUNK))
+    return let(F.aggregate(chunks, start, draw_chunk).counts, children)

@@ -6,6 +6,7 @@ from statistics import mean, variance
 import pytest
 from pyspark.sql import functions as F
 
+from rosterline.llm import mixing, splitting_tree
 from rosterline.llm.jobs import source_weights
 from rosterline.llm.mixing import Mix
 from rosterline.llm.splitting_tree import deal_blocks, hypergeometric
@@ -101,6 +102,23 @@ def test_the_tree_deals_every_block_once_as_a_global_shuffle_would(spark):
     assert variance(shares) == pytest.approx(30 * (1 / 3) * (2 / 3), rel=0.2)
 
 
+def test_draws_for_many_sources_do_not_depend_on_their_chunks(spark, monkeypatch):
+    quotas = spark.range(700).selectExpr("int(id) AS stream", "id % 4 AS blocks")
+    dealt = deal_blocks(quotas, shard_blocks=300, seed=1).collect()
+    assert Counter(row.shard for row in dealt) == {0: 300, 1: 300, 2: 300, 3: 150}
+    monkeypatch.setattr(splitting_tree, "_SOURCES_PER_CHUNK", 1000)
+    assert_same_rows(deal_blocks(quotas, shard_blocks=300, seed=1).collect(), dealt)
+
+
+def test_only_weighted_sources_count_toward_their_bound(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_WEIGHTED_SOURCES", 2)
+    docs = documents(spark, [(n, "a b", None, "xyz"[n % 3]) for n in range(6)])
+    weights = spark.createDataFrame([(source, 1.0) for source in "xyz"], ["source", "weight"])
+    assert Mix(docs, weights.where("source != 'z'")).report().count() == 6
+    with pytest.raises(ValueError, match="more than 2 sources"):
+        Mix(docs, weights)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_corpus_without_words_gives_an_empty_mix(spark, rows):
     docs = documents(spark, rows)
