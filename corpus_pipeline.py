@@ -5,14 +5,18 @@ last return the columns of ``documents``, and leave out any others. Null, repeat
 rows and empty tables are treated as the operators in ``rosterline.llm`` describe.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterline.llm import jobs
 from rosterline.llm.exact_dedup import drop_copies
 from rosterline.llm.jaccard_join import JaccardJoin
 from rosterline.llm.language_id import drop_unidentified, train_tagger
 from rosterline.llm.mixing import Mix
-from rosterline.session import stored
+from rosterline.session import build_session, stored
+from rosterline.sources.store import Store
 
 _COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -64,6 +68,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def publish(spark: SparkSession, data_dir: str, location: str) -> str:
+    """Like ``run``, but keep each stage's table under ``location``. Returns the last one's path.
+
+    After a crash, a second call goes on from the first unfinished stage. Changed input files get a
+    subfolder of their own, so no stage ever continues from another corpus's tables.
+    """
+    store = Store(spark, f"{location}/{_input_version(spark, data_dir)}")
+    docs = jobs.read_documents(spark, data_dir)
+    for name, stage in STAGES:
+        if not store[name].exists():
+            store[name].replace(stage(spark, docs, data_dir))
+        docs = store[name].read()
+    return (store.folder(name) / store[name].parts()[0]).path
+
+
+def main() -> None:
+    """Turn a folder's documents into training data, and print where that lies."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder with documents.parquet")
+    parser.add_argument("--store", required=True, help="where the stages' tables are kept")
+    options = parser.parse_args()
+    print(publish(build_session("corpus pipeline"), options.data, options.store))
+
+
+def _input_version(spark: SparkSession, data_dir: str) -> str:
+    """A name for the paths, sizes and times of the files that hold the documents."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    facts = [f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")]
+    files = docs.select(F.xxhash64(*facts).alias("file")).distinct()
+    return f"{(files.agg(F.bit_xor('file')).first()[0] or 0) % 2**64:016x}"
+
+
 def _limit_batches(spark: SparkSession) -> None:
     """Hand texts to Python 6 MB at a time, unless the session has a size of its own.
 
@@ -71,3 +107,7 @@ def _limit_batches(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, "6m")
+
+
+if __name__ == "__main__":
+    main()

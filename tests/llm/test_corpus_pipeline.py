@@ -74,6 +74,32 @@ def test_every_drawn_copy_is_tokenized_without_loss(results):
     assert all(row.round_trip and row.n_tokens == len(row.token_ids) > 0 for row in coded)
 
 
+def test_publishing_resumes_after_a_crash_and_starts_over_on_new_input(
+    spark, tmp_path, monkeypatch
+):
+    calls = []
+
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            calls.append(doc_id)
+            is_first_try = calls == [0, 1]
+            return docs.where(f"doc_id != {doc_id} AND assert_true(NOT {is_first_try}) IS NULL")
+
+        return f"without_{doc_id}", stage
+
+    def published():
+        path = corpus_pipeline.publish(spark, str(tmp_path), f"{tmp_path}/store")
+        return sorted(row.doc_id for row in spark.read.parquet(path).collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(0), dropping(1)])
+    spark.range(4).toDF("doc_id").write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(Exception, match="is not true"):
+        published()
+    assert published() == published() == [2, 3] and calls == [0, 1, 1]
+    spark.range(7, 8).toDF("doc_id").write.parquet(f"{tmp_path}/documents.parquet", "append")
+    assert published() == [2, 3, 7] and calls == [0, 1, 1, 0, 1]
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
