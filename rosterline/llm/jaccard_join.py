@@ -15,7 +15,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.llm import arrays, shingles
@@ -23,11 +23,13 @@ from rosterline.llm.blocks import Corpus
 from rosterline.llm.expressions import by_id
 from rosterline.llm.prefix_tree import OrderedSet, PrefixTree
 from rosterline.operators.components import connected_components
-from rosterline.operators.joins import lookup, with_keys_of
+from rosterline.operators.joins import lookup
 from rosterline.session import stored, task_count
 
 # What a set weighs in a tile besides its tokens, so that a tile of tiny sets is bounded too.
 _TOKENS_PER_SET = 256
+# Whether a posting could be similar to one of those that ``_lengths`` has summed up.
+_FITS = "least_size <= reach AND size <= most_reach"
 
 
 class JaccardJoin:
@@ -110,6 +112,8 @@ class JaccardJoin:
             visits = _outsiders(_in_groups(postings, roots))
             if exhaustive:
                 visits = self._tiles_in_reach(visits.drop("host"), postings)
+            else:
+                visits = _one_visit_each(visits)
             merges = stored(self._search(_in_groups(self._tiled, roots), visits, True))
             if not merges.isEmpty():
                 roots = stored(_with_merges(roots, merges))
@@ -131,22 +135,20 @@ class JaccardJoin:
         """The prefix tokens that occur in several tiles, with a row for each set that has them.
 
         ``reach`` is the size of the largest set that could be similar if this were the first
-        token that the two have in common.
+        token that the two have in common. Sets whose length fits none of the others are left out.
         """
         postings = tiled.select("*", F.posexplode("prefix").alias("place", "token"))
         reach = F.expr(f"(shared - place) * {100 + self._percent} DIV {self._percent} - size")
         postings = postings.select("token", "row", "tile", "size", reach.alias("reach"))
-        tokens = postings.groupBy("token").agg((F.min("tile") < F.max("tile")).alias("is_spread"))
-        return stored(with_keys_of(postings, tokens.where("is_spread"), ["token"]))
+        is_spread = (F.min("tile") < F.max("tile")).alias("is_spread")
+        tokens = postings.groupBy("token").agg(is_spread, *_lengths()).where("is_spread")
+        return stored(lookup(postings, tokens, ["token"], "left_semi", F.expr(_FITS)))
 
     @staticmethod
     def _tiles_in_reach(visitors: DataFrame, postings: DataFrame) -> DataFrame:
         """Pair postings with each ``host`` tile that has their token in a set of fitting length."""
-        hosts = postings.groupBy("token", F.col("tile").alias("host")).agg(
-            F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
-        )
-        fits = F.expr("least_size <= reach AND size <= most_reach")
-        return lookup(visitors, hosts, ["token"], "inner", fits)
+        hosts = postings.groupBy("token", F.col("tile").alias("host")).agg(*_lengths())
+        return lookup(visitors, hosts, ["token"], "inner", F.expr(_FITS))
 
     def _search(self, tiled: DataFrame, visits: DataFrame | None, merge_groups: bool) -> DataFrame:
         """The links of each visiting ``row`` in its ``host`` tile, or without visits those inside
@@ -180,6 +182,10 @@ class JaccardJoin:
         )
 
 
+def _lengths() -> list[Column]:
+    return [F.min("size").alias("least_size"), F.max("reach").alias("most_reach")]
+
+
 def _in_groups(sets: DataFrame, roots: DataFrame) -> DataFrame:
     """Add each set's ``group``: the root that it is linked to, or else its own row."""
     joined = lookup(sets, roots.toDF("row", "group"), ["row"])
@@ -199,10 +205,17 @@ def _outsiders(postings: DataFrame) -> DataFrame:
         F.count("*").alias("members"), F.min("tile").alias("host")
     )
     best = groups.groupBy("token").agg(F.max(F.struct("members", "largest", "host")).alias("best"))
-    best = best.select("token", "best.largest", "best.host")
+    best = best.select("token", "best.*")
     return lookup(postings, best, ["token"], "inner", F.col("group") != F.col("largest"))
 
 
+def _one_visit_each(outsiders: DataFrame) -> DataFrame:
+    """Each set's visit to the largest group elsewhere, however many tiles its tokens point to."""
+    choice = F.max(F.struct("members", "largest", "host", "token")).alias("choice")
+    chosen = outsiders.where("tile != host").groupBy("row", "tile").agg(choice)
+    return chosen.select("row", "tile", "choice.host", "choice.token")
+
+
 def _search_tile(sets: pa.Table, percent: int, merge_groups: bool) -> pa.Table:
     """Search each probe among the sets stored before it. Stored sets come first."""
     sets = sets.sort_by([("is_stored", "descending")])
