@@ -12,6 +12,7 @@ Shingles are compared by their 57-bit hashes. Texts without words link with noth
 """
 
 from functools import cached_property
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,9 @@ from pyspark.sql import functions as F
 from rosterline.llm import arrays, shingles
 from rosterline.llm.blocks import Corpus
 from rosterline.llm.expressions import by_id
-from rosterline.llm.prefix_tree import OrderedSet, PrefixTree
+from rosterline.llm.prefix_tree import OrderedSet, PrefixTree, may_link
 from rosterline.operators.components import connected_components
-from rosterline.operators.joins import lookup
+from rosterline.operators.joins import lookup, with_keys_of
 from rosterline.session import stored, task_count
 
 # What a set weighs in a tile besides its tokens, so that a tile of tiny sets is bounded too.
@@ -71,7 +72,7 @@ class JaccardJoin:
         the square of its size, so prefer ``groups`` unless the links themselves are needed.
         """
         tiled = self._tiled.withColumn("group", F.col("row"))
-        postings = self._postings(tiled)
+        postings = self._postings
         visits = self._tiles_in_reach(postings, postings).where("tile < host")
         links = self._search(tiled, None, False).union(self._search(tiled, visits, False))
         ids = self._rows.where("row = original").select("row", "copy_of")
@@ -107,7 +108,7 @@ class JaccardJoin:
         which unites a crowd that fills many tiles. Those still outside then visit every tile.
         """
         roots = stored(self._search(self._tiled.withColumn("group", F.col("row")), None, True))
-        postings = self._postings(self._tiled)
+        postings = self._postings
         for exhaustive in (False, True):
             visits = _outsiders(_in_groups(postings, roots))
             if exhaustive:
@@ -131,13 +132,14 @@ class JaccardJoin:
     def _parts_per(self, sets: DataFrame, key: str) -> DataFrame:
         return sets.groupBy(key).agg(F.ceil(F.sum("weight") / self._tile_tokens).alias("parts"))
 
-    def _postings(self, tiled: DataFrame) -> DataFrame:
+    @cached_property
+    def _postings(self) -> DataFrame:
         """The prefix tokens that occur in several tiles, with a row for each set that has them.
 
         ``reach`` is the size of the largest set that could be similar if this were the first
         token that the two have in common. Sets whose length fits none of the others are left out.
         """
-        postings = tiled.select("*", F.posexplode("prefix").alias("place", "token"))
+        postings = self._tiled.select("*", F.posexplode("prefix").alias("place", "token"))
         reach = F.expr(f"(shared - place) * {100 + self._percent} DIV {self._percent} - size")
         postings = postings.select("token", "row", "tile", "size", reach.alias("reach"))
         is_spread = (F.min("tile") < F.max("tile")).alias("is_spread")
@@ -152,7 +154,8 @@ class JaccardJoin:
 
     def _search(self, tiled: DataFrame, visits: DataFrame | None, merge_groups: bool) -> DataFrame:
         """The links of each visiting ``row`` in its ``host`` tile, or without visits those inside
-        the tiles. A tile with many visitors is built several times, for a part of them each.
+        the tiles. A tile with many visitors is built several times, for a part of them each, and
+        only from its sets that have a ``token`` for which a visitor comes.
 
         With ``merge_groups`` the result links groups, each to the least that it met in that tile.
         """
@@ -161,13 +164,15 @@ class JaccardJoin:
                 {"part": F.lit(0), "is_stored": F.lit(True), "is_probe": F.lit(True)}
             )
         else:
-            trips = visits.where("tile != host").select("row", F.col("host").alias("tile"))
-            guests = tiled.drop("tile").join(stored(trips.distinct()), "row")
+            trips = stored(visits.where("tile != host").selectExpr("row", "host AS tile", "token"))
+            guests = tiled.drop("tile").join(stored(trips.drop("token").distinct()), "row")
+            sought = with_keys_of(self._postings, trips, ["tile", "token"]).select("row").distinct()
+            visited = tiled.join(stored(sought), "row")
             hosts = stored(self._parts_per(guests, "tile"))
             guests = lookup(guests, hosts, ["tile"], "inner").withColumns(
                 {"part": F.pmod(F.xxhash64("row", "tile"), "parts"), "is_stored": F.lit(False)}
             )
-            residents = tiled.join(hosts, "tile").withColumns(
+            residents = visited.join(hosts, "tile").withColumns(
                 {"part": F.expr("explode(sequence(0, parts - 1))"), "is_stored": F.lit(True)}
             )
             work = residents.unionByName(guests).withColumn("is_probe", ~F.col("is_stored"))
@@ -223,7 +228,9 @@ def _search_tile(sets: pa.Table, percent: int, merge_groups: bool) -> pa.Table:
     vocabulary, ranks = np.unique(tokens, return_inverse=True)
     tree = PrefixTree(len(vocabulary), percent, merge_groups)
     links = []
-    for one, own in zip(sets.drop_columns("tokens").to_pylist(), np.split(ranks, offsets[1:])):
+    facts = (sets[name].to_numpy() for name in ("size", "group", "is_stored", "is_probe"))
+    members = zip(sets.drop_columns("tokens").to_pylist(), np.split(ranks, offsets[1:]))
+    for one, own in compress(members, may_link(offsets, tokens, *facts, percent)):
         item = OrderedSet(one["row"], one["group"], one["size"], own)
         if one["is_probe"]:
             links += [(item.row, other.row) for other in tree.search(item)]

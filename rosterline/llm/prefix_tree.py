@@ -12,6 +12,10 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
+from rosterline.llm import arrays
+
+_SIGNATURE_BITS = 512
+
 
 @dataclass
 class OrderedSet:
@@ -32,6 +36,30 @@ def prefix_length(size, shared, percent: int):
     return shared - least_overlap + 1
 
 
+def may_link(offsets, tokens, sizes, groups, is_stored, is_probe, percent: int) -> np.ndarray:
+    """Which sets could be in a similar pair of a probe and a stored set of different groups.
+
+    Each token flips one bit of its set's signature, so two sets differ in at least as many tokens
+    as their signatures in bits (Sandes et al., "Bitmap Filter", 2017). That spares the tree the
+    near misses, which would walk all of it in vain.
+    """
+    cells = arrays.parents_of(offsets) * _SIGNATURE_BITS + tokens % _SIGNATURE_BITS
+    flips = np.bincount(cells, minlength=len(sizes) * _SIGNATURE_BITS)
+    signatures = np.packbits(flips & 1).view(np.uint64).reshape(len(sizes), -1)
+    private = sizes - np.diff(offsets)
+    is_hopeful = np.zeros(len(sizes), bool)
+    for probe in np.flatnonzero(is_probe):
+        size = sizes[probe]
+        fits = 100 * np.minimum(sizes, size) >= percent * np.maximum(sizes, size)
+        others = np.flatnonzero(fits & is_stored & (groups != groups[probe]))
+        bits = np.bitwise_count(signatures[others] ^ signatures[probe]).sum(axis=1, dtype=np.int64)
+        differing = bits + private[others] + private[probe]
+        near = others[(100 + percent) * differing <= (100 - percent) * (sizes[others] + size)]
+        is_hopeful[near] = True
+        is_hopeful[probe] |= len(near) > 0
+    return is_hopeful
+
+
 @dataclass(eq=False)
 class _Node:
     edge: np.ndarray

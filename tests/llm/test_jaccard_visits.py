@@ -1,5 +1,9 @@
 """Crowds of near copies cause little work. All texts are made up."""
 
+import numpy as np
+import pyarrow as pa
+
+from rosterline.llm import arrays, jaccard_join
 from rosterline.llm.jaccard_join import JaccardJoin
 from tests.llm.corpora import documents
 
@@ -20,3 +24,20 @@ def test_a_crowd_over_many_tiles_is_united_by_one_visit_per_member(spark, monkey
     groups = JaccardJoin(docs, 3, 70, tile_tokens=2000).groups()
     assert {row.component_id for row in groups.collect()} == {0}
     assert sum(trips) <= 300
+
+
+def test_near_misses_do_not_walk_the_tree(monkeypatch):
+    def counting(self, probe):
+        probes.append(probe.row)
+        return search(self, probe)
+
+    probes, search = [], jaccard_join.PrefixTree.search
+    monkeypatch.setattr(jaccard_join.PrefixTree, "search", counting)
+    gaps = [*range(0, 396, 12), 1]
+    tokens = np.concatenate([np.delete(np.arange(400), range(gap, gap + 12)) for gap in gaps])
+    rows, sizes = np.arange(len(gaps)), np.full(len(gaps), 388)
+    sets = {"row": rows, "group": rows, "size": sizes, "is_stored": sizes > 0}
+    sets |= {"is_probe": sizes > 0, "tokens": arrays.pack(arrays.offsets_of(sizes), tokens)}
+    links = jaccard_join._search_tile(pa.table(sets), 95, merge_groups=False)
+    assert links.to_pylist() == [{"row": 33, "other_row": 0}]
+    assert probes == [0, 33]
