@@ -11,7 +11,6 @@ from rosterline.batch.record_log import RecordLog
 from rosterline.functions import timestamp
 from rosterline.operators.checks import failed_checks, run_suite
 from rosterline.operators.increments import refuse_backdated
-from rosterline.operators.joins import without_keys_of
 from rosterline.operators.merges import combine_upsert, delete_insert, upsert
 from rosterline.operators.reshape import union_all
 from rosterline.operators.schemas import compare_schemas, has_column
@@ -20,7 +19,7 @@ from rosterline.providers import layers, records
 from rosterline.providers.columns import BRONZE, FILE, FILE_QUALITY, RECORD_KEY, VALIDATED
 from rosterline.providers.history import PROVIDER_TRACKING, tracking_of
 from rosterline.providers.suites import audit_checks
-from rosterline.session import checkpoint
+from rosterline.session import stored
 from rosterline.sources.store import Store, Table
 
 
@@ -37,7 +36,7 @@ def load_bronze(store: Store, feed: DataFrame, loaded_at: Column, rebuild: bool
     rows = offered
     found = (RecordLog(store, name).known_records(offered) for name in ("bronze", "quarantine"))
     if known := [own.select(RECORD_KEY) for own in found if own is not None]:
-        rows = checkpoint(without_keys_of(offered, union_all(known), [RECORD_KEY]))
+        rows = records.not_among(offered, union_all(known))
     if table.exists() and not compare_schemas(table.read().schema, rows.schema) and rows.isEmpty():
         return
     _append_in_time(table, records.logged(rows), "loaded_at")
@@ -160,7 +159,7 @@ def snapshot_history(table: Table, dimension: DataFrame, at: datetime) -> None:
         history = union_all([table.read().where(is_open()), history])
     tracking = tracking_of(history)
     changes = tracking.changes(history, dimension, at)
-    opened = checkpoint(refuse_backdated(changes, history, "valid_from"))
+    opened = stored(refuse_backdated(changes, history, "valid_from"))
     if not is_in_shape or not opened.isEmpty():
         table.revise(tracking.close_and_open(history, opened), is_open())
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rosterline.functions import timestamp
 from rosterline.operators.joins import lookup
+from rosterline.operators.sifting import sift
 
 # The high-water mark of a table without rows.
 EARLIEST_MARK = datetime(1900, 1, 1)
@@ -56,7 +57,9 @@ def flag_resends(rows: DataFrame, keys: Sequence[str], batch: str) -> DataFrame:
 
 def first_deliveries(rows: DataFrame, keys: Sequence[str], batch: str) -> DataFrame:
     """All rows of each key's earliest batch."""
-    return flag_resends(rows, keys, batch).where("NOT is_resend").drop("is_resend")
+    return sift(
+        rows, lambda own: flag_resends(own, keys, batch).where("NOT is_resend").drop("is_resend")
+    )
 
 
 def last_deliveries(rows: DataFrame, keys: Sequence[str], batch: str) -> DataFrame:

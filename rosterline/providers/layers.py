@@ -20,14 +20,8 @@ from rosterline.providers.columns import (
 )
 
 # The sender's time, file and position decide. The rest makes the choice independent of row order.
-_PRECEDENCE = (
-    "ingested_at",
-    "source_file_name",
-    "source_record_number",
-    RECORD_KEY,
-    *PROVIDER_COLUMNS,
-    "source_system",
-)
+_DECIDING = ("ingested_at", "source_file_name", "source_record_number")
+_PRECEDENCE = (*_DECIDING, RECORD_KEY, *PROVIDER_COLUMNS, "source_system")
 
 
 def rejects(validated: DataFrame, *carried: str | Column) -> DataFrame:
@@ -49,7 +43,7 @@ def precedence() -> Column:
 
 def latest_records(records: DataFrame, per: Sequence[str] = ("npi",)) -> DataFrame:
     """The winning whole record of each provider, or of each finer group."""
-    return first_per_key(records, per, survivor_order())
+    return first_per_key(records, per, survivor_order(), leading=len(_DECIDING))
 
 
 def survivors(validated: DataFrame, *carried: str | Column) -> DataFrame:

@@ -19,7 +19,9 @@ from rosterline.functions import (
     title_case,
 )
 from rosterline.operators.increments import first_deliveries
+from rosterline.operators.joins import lookup
 from rosterline.operators.rules import Rule, apply_rules
+from rosterline.operators.sifting import sift
 from rosterline.providers.columns import (
     EMAIL_FORMAT,
     FEED,
@@ -39,6 +41,7 @@ TITLE_CASE = (
     "address_line_2",
     "city",
 )
+_PACKED_KEY = "_packed_key"
 
 
 def to_bronze(landed: DataFrame) -> DataFrame:
@@ -53,7 +56,17 @@ def to_bronze(landed: DataFrame) -> DataFrame:
 
 def logged(bronze: DataFrame) -> DataFrame:
     """The records that an empty log takes: those whose lineage is in no earlier batch."""
-    return first_deliveries(bronze, [RECORD_KEY], "batch_at")
+    return first_deliveries(_with_packed_key(bronze), [_PACKED_KEY], "batch_at").drop(_PACKED_KEY)
+
+
+def not_among(bronze: DataFrame, known: DataFrame) -> DataFrame:
+    """The records whose lineage key none of the ``known`` ones has, worked out once."""
+    keys = _with_packed_key(known).select(_PACKED_KEY)
+
+    def unknown(own: DataFrame) -> DataFrame:
+        return lookup(_with_packed_key(own), keys, [_PACKED_KEY], "left_anti").drop(_PACKED_KEY)
+
+    return sift(bronze, unknown, reused=True)
 
 
 def standardize(bronze: DataFrame) -> DataFrame:
@@ -101,6 +114,11 @@ def provider_rules() -> tuple[Rule, ...]:
     )
 
 
+def _with_packed_key(bronze: DataFrame) -> DataFrame:
+    """Add the lineage key as bytes, which halves it in a shuffle."""
+    return bronze.withColumn(_PACKED_KEY, F.unhex(RECORD_KEY))
+
+
 def _with_plain_numbers(bronze: DataFrame) -> DataFrame:
     return bronze.withColumnRenamed("zip_code", "zip5").withColumns(_number_forms())
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rosterline.operators.schemas import compare_schemas, sync_columns
-from rosterline.session import scratch_folder
+from rosterline.session import scratch_folder, stored
 from rosterline.sources.folders import Folder
 
 _WHOLE = "whole"
@@ -100,6 +100,7 @@ class Table:
         Rows that are no longer open are written this one time. They are rewritten only when the
         table is first revised, or when its columns change.
         """
+        rows = stored(rows)
         settled = rows.where(~is_open)
         is_divided = any(_kind(name) == _OPEN for name in self.parts())
         if is_divided and not compare_schemas(self.read().schema, rows.schema):
@@ -134,7 +135,7 @@ class Table:
             if own_rows is not None:
                 name = ".".join(filter(None, [f"{number:08d}", own_kind, tag, label]))
                 writer = own_rows.write.option(_MARK_SUCCESS, "true")
-                writer.parquet((self._folder / name).path)
+                writer.parquet((self._folder / name).path, compression="zstd")
                 self._newest_schema = {name: rows.schema}
 
 
