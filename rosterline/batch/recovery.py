@@ -16,6 +16,7 @@ from rosterline.operators.joins import lookup, with_keys_of
 from rosterline.operators.merges import delete_insert
 from rosterline.operators.ranking import first_per_key
 from rosterline.operators.reshape import union_all
+from rosterline.operators.sifting import sift, split_by_keys
 from rosterline.providers import layers, records
 from rosterline.providers.columns import CLEAN, FILE, LINEAGE, RECORD_KEY
 from rosterline.session import stored
@@ -38,7 +39,7 @@ def recover(store: Store, run_id: str, run_at: datetime, alert_to: Sequence[str]
     for reason, find in _REASONS.items():
         found = stored(find(left).select("row", "record"))
         removed.append(found.select("record.*", F.lit(reason).alias("quarantine_reason")))
-        left = left.join(found.select("row"), "row", "left_anti")
+        _, left = split_by_keys(left, found, ["row"])
 
     quarantined = union_all(removed)
     if not quarantined.isEmpty():
@@ -51,6 +52,10 @@ def recover(store: Store, run_id: str, run_at: datetime, alert_to: Sequence[str]
     return run_gate(store, run_id, alert_to)
 
 
+def _matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return sift(rows, lambda own: with_keys_of(own, others, keys))
+
+
 def _without_lineage(rows: DataFrame) -> DataFrame:
     return rows.where(F.greatest(*map(F.isnull, LINEAGE)))
 
@@ -60,13 +65,13 @@ def _in_colliding_files(rows: DataFrame) -> DataFrame:
     sizes = count_by(rows, FILE, "records")
     rivals = Window.partitionBy(surrogate_key(*FILE)).orderBy(F.desc("records"), "source_system")
     beaten = sizes.withColumn("place", F.row_number().over(rivals)).where("place > 1")
-    return with_keys_of(rows, stored(beaten), FILE)
+    return _matching(rows, stored(beaten), FILE)
 
 
 def _repeating_a_key(rows: DataFrame) -> DataFrame:
     """Of records with one lineage key, all but the best."""
     repeated = stored(count_by(rows, [RECORD_KEY], "records").where("records > 1"))
-    rivals = with_keys_of(rows, repeated, [RECORD_KEY])
+    rivals = _matching(rows, repeated, [RECORD_KEY])
     order = [F.desc("is_valid_record"), *layers.survivor_order(), F.asc("row")]
     return rivals.join(first_per_key(rivals, [RECORD_KEY], order).select("row"), "row", "left_anti")
 
@@ -76,7 +81,7 @@ def _nameless_survivors(rows: DataFrame) -> DataFrame:
     valid = rows.where("is_valid_record").withColumn("precedence", layers.precedence())
     lacks_name = is_blank(layers.display_name())
     nameless = stored(valid.where(lacks_name).select("row", "record", "npi", "precedence"))
-    named = with_keys_of(valid.where(~lacks_name), nameless, ["npi"])
+    named = _matching(valid.where(~lacks_name), nameless, ["npi"])
     best = named.groupBy("npi").agg(F.max("precedence").alias("best_named"))
     return lookup(nameless, best, ["npi"]).where("best_named IS NULL OR precedence > best_named")
 

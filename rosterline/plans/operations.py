@@ -10,6 +10,7 @@ from rosterline import batch
 from rosterline.batch.steps import record_audit
 from rosterline.functions import timestamp
 from rosterline.operators.reshape import union_all
+from rosterline.operators.sifting import split_by_keys
 from rosterline.plans import inputs
 from rosterline.providers import audits, layers, records
 from rosterline.providers.columns import RECORD_KEY, STANDARDIZED
@@ -80,8 +81,8 @@ def gate_recovery(spark: SparkSession, data_dir: str, location: str | None = Non
     _require_passed(batch.recover(store, _run_id(), batch.utc_now()))
     _require_passed(batch.run_batch(landed, store, _run_id(), batch.utc_now()))
 
-    published = store["clean"].read().select(RECORD_KEY, F.lit(True).alias("is_published"))
-    remaining = store["validated"].read().join(published, RECORD_KEY, "left")
+    published, rest = split_by_keys(store["validated"].read(), store["clean"].read(), [RECORD_KEY])
+    remaining = union_all([published.withColumn("is_published", F.lit(True)), rest])
     fates = [remaining.withColumn("quarantine_reason", F.lit(None).cast("string"))]
     if store["quarantine"].exists():
         fates.append(records.standardize(store["quarantine"].read()))

@@ -15,6 +15,7 @@ from tests.samples import csv_text, day, record, write_folder
 RECORDS = 600
 JOBS_WITH_SQL = [
     "daily_batch",
+    "gate_recovery",
 ]
 
 
