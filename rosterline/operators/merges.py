@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from rosterline.operators.joins import lookup, without_keys_of
+from rosterline.operators.joins import without_keys_of
 from rosterline.operators.schemas import has_column
-from rosterline.session import checkpoint
+from rosterline.operators.sifting import is_large_scan, sift, split_by_keys
+from rosterline.session import checkpoint, stored
 
 
 class DuplicateKeyError(ValueError):
@@ -17,7 +18,7 @@ class DuplicateKeyError(ValueError):
 
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Put the batch's rows in place of the target's. Both hold one whole row per key."""
-    kept = target.join(batch.select(*keys), list(keys), "left_anti")
+    kept = sift(target, lambda own: own.join(batch.select(*keys), list(keys), "left_anti"))
     return batch.unionByName(kept)
 
 
@@ -31,11 +32,11 @@ def combine_upsert(
 
     Stored rows of other keys pass through as they are.
     """
-    batch = checkpoint(batch)
-    touched, kept = (
-        lookup(target, batch.select(*keys), keys, how) for how in ("left_semi", "left_anti")
-    )
-    return kept.unionByName(combine(touched.unionByName(batch)))
+    batch = stored(batch)
+    touched, kept = split_by_keys(target, batch, keys)
+    rivals = touched.unionByName(batch)
+    # Many rivals take far less room in Parquet, where they can be sifted, than in a shuffle.
+    return kept.unionByName(combine(stored(rivals) if is_large_scan(batch) else rivals))
 
 
 def delete_insert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -16,6 +16,7 @@ RECORDS = 600
 JOBS_WITH_SQL = [
     "daily_batch",
     "gate_recovery",
+    "store_reports",
 ]
 
 
