@@ -110,7 +110,7 @@ def run_suite(suite: Suite, tables: Mapping[str, DataFrame]) -> DataFrame:
             tables[table_name]
             .select(found.alias("offset", "value"))
             .where("value IS NOT NULL")
-            .selectExpr(f"offset + {len(labels)} AS check_id", "value")
+            .select((F.col("offset") + len(labels)).alias("check_id"), _packed("value"))
         )
         labels += [(table_name, check.column_name, check.name, check.counts) for check in checks]
 
@@ -170,5 +170,12 @@ def verdict(results: DataFrame, run_id: Column, topic: str, recipients: Sequence
     )
 
 
+def _packed(name: str) -> Column:
+    """Text as bytes, one to one. Hashed keys, the bulk of all evidence, shrink to half."""
+    as_key = F.concat(F.lit(b"k"), F.unhex(name))
+    as_text = F.concat(F.lit(b"t"), F.col(name).cast("binary"))
+    return F.when(matches_whole(name, "[0-9a-f]{32}"), as_key).otherwise(as_text).alias(name)
+
+
 def _full_name() -> Column:
     return F.concat_ws(".", "table_name", "column_name", "check_name")

@@ -17,6 +17,7 @@ JOBS_WITH_SQL = [
     "daily_batch",
     "gate_recovery",
     "store_reports",
+    "runbook_commands",
 ]
 
 
