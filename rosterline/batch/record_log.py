@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterline.operators.joins import lookup, with_keys_of, without_keys_of
+from rosterline.operators.joins import distinct_keys, lookup, without_keys_of
 from rosterline.operators.schemas import has_column, sync_columns
+from rosterline.operators.sifting import broadcast_if_few, sift
 from rosterline.providers.columns import BRONZE, RECORD_KEY
-from rosterline.session import checkpoint, stored
+from rosterline.session import stored
 from rosterline.sources.store import Store
 
 
@@ -28,7 +29,7 @@ class RecordLog:
         self._list_new_parts()
         # Records logged before there was a file hash have a null one, and may be from any file.
         either = F.explode(F.array("file_hash", F.lit(None))).alias("file_hash")
-        wanted = offered.select(either).distinct()
+        wanted = broadcast_if_few(offered.select(either).distinct())
         places = lookup(self._contents.read(), wanted, ["file_hash"], "left_semi")
         # These are among the table's files, all of which Spark lists on the driver anyway.
         data_files = [row.data_file for row in places.select("data_file").distinct().collect()]
@@ -48,13 +49,15 @@ class RecordLog:
             return offered
         rows = with_content_hash(offered)
         identity = rows.select(RECORD_KEY, "batch_at", "content_hash")
-        known = checkpoint(sync_columns(with_content_hash(known), identity.schema))
+        known = stored(sync_columns(with_content_hash(known), identity.schema))
         batches = known.select(RECORD_KEY, F.col("batch_at").alias("logged_in")).distinct()
         in_another = ~F.equal_null("batch_at", "logged_in")
-        rows = checkpoint(lookup(rows, batches, [RECORD_KEY], "left_anti", in_another))
+        rows = sift(
+            rows, lambda own: lookup(own, batches, [RECORD_KEY], "anti", in_another), reused=True
+        )
         unseen = without_keys_of(rows, known, identity.columns)
-        continued = stored(unseen.select("batch_at").distinct())
-        return with_keys_of(rows, continued, ["batch_at"]).drop("content_hash")
+        continued = broadcast_if_few(distinct_keys(unseen, ["batch_at"]))
+        return lookup(rows, continued, ["batch_at"], "left_semi").drop("content_hash")
 
     def _list_new_parts(self) -> None:
         for part in sorted(set(self._table.parts()) - self._contents.labels()):

@@ -14,7 +14,7 @@ from rosterline.functions import microseconds
 from rosterline.operators.reshape import union_all
 from rosterline.plans import inputs
 from rosterline.providers.columns import BRONZE, DIMENSION, FEED, LINEAGE, RECORD_KEY, TRACKED
-from rosterline.session import scratch_folder
+from rosterline.session import SCRATCH_OPTIONS, scratch_folder
 from rosterline.sources.folders import Folder
 from rosterline.sources.store import Store
 from rosterline.streaming import writers
@@ -33,7 +33,8 @@ def replay(rows: DataFrame, arrival: str, job: Callable[[str], DataStreamWriter]
     else:
         duration = (last - first) // INCREMENTS + 1
         period = F.call_function("div", time - first, F.lit(duration))
-        rows.withColumn("increment", period).write.partitionBy("increment").parquet(waiting.path)
+        writer = rows.withColumn("increment", period).write.options(**SCRATCH_OPTIONS)
+        writer.partitionBy("increment").parquet(waiting.path)
 
     inbox.create()
     for number in range(INCREMENTS):

@@ -18,12 +18,13 @@ from rosterline.operators.joins import lookup, with_keys_of, without_keys_of
 from rosterline.operators.merges import combine_upsert, upsert
 from rosterline.operators.ranking import first_per_key
 from rosterline.operators.rules import split_valid
+from rosterline.operators.sifting import broadcast_if_few, sift
 from rosterline.operators.versions import is_open
 from rosterline.providers import layers, records
 from rosterline.providers.columns import CLEAN, DIMENSION, FILE, LANDING_SCHEMA, RECORD_KEY
 from rosterline.providers.history import PROVIDER_TRACKING, states_by_batch
 from rosterline.reports.history import answer_lookups, version_finder
-from rosterline.session import checkpoint, side_by_side
+from rosterline.session import checkpoint, scratch_scope, side_by_side, stored
 from rosterline.sources.store import Store, Table
 
 REQUEST_SCHEMA = (
@@ -49,7 +50,7 @@ def bronze_log(feed: DataFrame, store: Store) -> DataStreamWriter:
     """
 
     def append(increment: DataFrame, number: int) -> None:
-        steps.continue_bronze(store, increment, _label(number))
+        steps.continue_bronze(store, stored(increment), _label(number))
 
     return _writer(feed, store, "bronze_log", append)
 
@@ -78,7 +79,7 @@ def current_dimension(feed: DataFrame, store: Store) -> DataStreamWriter:
     def publish(increment: DataFrame, _: int) -> None:
         now = timestamp(utc_now())
         arrivals = layers.survivors(_validated(increment), now.alias("silver_loaded_at"))
-        contenders = _with_stored_rivals(store["clean"], arrivals)
+        contenders = _with_stored_rivals(store["clean"], checkpoint(arrivals))
         loaded_at = F.col("silver_loaded_at")
         stored_first = [*layers.survivor_order(), loaded_at]
         winners = checkpoint(first_per_key(contenders, ["npi"], stored_first))
@@ -102,15 +103,16 @@ def provider_history(feed: DataFrame, store: Store) -> DataStreamWriter:
     history, leaders, seen = store["history"], store["leaders"], store["seen_keys"]
 
     def extend(increment: DataFrame, number: int) -> None:
-        offered = records.logged(records.to_bronze(increment))
+        offered = records.logged(records.to_bronze(stored(increment)))
         fresh = RecordLog(store, "seen_keys").rest_of_batches(offered)
         if history.exists() and fresh.isEmpty():
             return
         if _label(number) not in leaders.labels():
             valid, _ = split_valid(records.validate(fresh))
-            best = layers.latest_records(valid.select(*CLEAN, "batch_at"), ["npi", "batch_at"])
-            contenders = checkpoint(_with_stored_rivals(leaders, best))
-            _add_snapshots(history, checkpoint(states_by_batch(contenders)), _label(number))
+            arrivals = valid.select(*CLEAN, "batch_at")
+            contenders = stored(_with_stored_rivals(leaders, arrivals))
+            batches = broadcast_if_few(fresh.select("batch_at").distinct())
+            _add_snapshots(history, states_by_batch(contenders), batches, _label(number))
             leaders.merge(layers.latest_records(contenders), upsert, ["npi"], label=_label(number))
         keys = with_content_hash(fresh).select(RECORD_KEY, "file_hash", "batch_at", "content_hash")
         seen.append(keys, _label(number))
@@ -199,34 +201,43 @@ def _label(number: int) -> str:
     return f"increment-{number}"
 
 
-def _add_snapshots(table: Table, states: DataFrame, label: str) -> None:
-    """Continue the history. Closed versions are rewritten only if a snapshot has to be amended."""
+def _add_snapshots(table: Table, states: DataFrame, batches: DataFrame, label: str) -> None:
+    """Continue the history. Closed versions are rewritten only if a snapshot has to be amended.
+
+    That can only be the snapshot of one of the ``batches`` that have just brought records.
+    """
     tracking = PROVIDER_TRACKING
     history = table.read_like(states)
     current = history.where(is_open())
     state = F.struct(*DIMENSION)
     taken = current.select("npi", "valid_from", state.alias("taken"))
+    taken = lookup(taken, batches.toDF("valid_from"), ["valid_from"], "left_semi")
     amended = lookup(states, taken, ["npi", "valid_from"], "left_semi", F.col("taken") != state)
-    if not amended.isEmpty():
-        earlier = checkpoint(tracking.take_back(history, amended))
-        opened = checkpoint(tracking.continuation(earlier, states))
+    if not taken.isEmpty() and not amended.isEmpty():
+        earlier = stored(tracking.take_back(history, amended))
+        opened = stored(tracking.continuation(earlier, states))
         table.replace(tracking.close_and_open(earlier, opened), label)
         return
-    opened = checkpoint(tracking.continuation(current, states))
+    opened = stored(tracking.continuation(current, states))
     if not table.exists() or not opened.isEmpty():
         table.revise(tracking.close_and_open(current, opened), is_open(), label)
 
 
 def _with_stored_rivals(table: Table, arrivals: DataFrame) -> DataFrame:
     """The arrivals, and the stored row of each provider among them."""
-    arrivals = checkpoint(arrivals)
     if not table.exists():
         return arrivals
-    return with_keys_of(table.read_like(arrivals), arrivals, ["npi"]).unionByName(arrivals)
+    rivals = sift(table.read_like(arrivals), lambda own: with_keys_of(own, arrivals, ["npi"]))
+    return rivals.unionByName(arrivals)
 
 
 def _writer(
     stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
+    def apply_and_tidy(increment: DataFrame, number: int) -> None:
+        with scratch_scope():
+            apply(increment, number)
+
     progress = store.folder("_checkpoints") / name
-    return stream.writeStream.option("checkpointLocation", progress.path).foreachBatch(apply)
+    writer = stream.writeStream.option("checkpointLocation", progress.path)
+    return writer.foreachBatch(apply_and_tidy)

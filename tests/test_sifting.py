@@ -18,6 +18,7 @@ JOBS_WITH_SQL = [
     "gate_recovery",
     "store_reports",
     "runbook_commands",
+    "stream_provider_history",
 ]
 
 
