@@ -108,3 +108,9 @@ def test_a_job_gives_its_rows_without_shuffling_the_feed(spark, feed_dir, moved,
     result = jobs()[name](spark, feed_dir)
     assert_matches_sql(result, statement(name), feed_dir)
     assert sum(moved) + whole_records_shuffled(result) < RECORDS / 2
+
+
+def test_uploads_reach_the_dimension_without_being_shuffled(spark, feed_dir, moved):
+    actions = jobs()["files_to_dimension"](spark, feed_dir).groupBy("action").count()
+    assert dict(actions.collect()) == {"updated": 7, "kept": 1}
+    assert sum(moved) < RECORDS / 2
