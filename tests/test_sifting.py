@@ -19,6 +19,7 @@ JOBS_WITH_SQL = [
     "store_reports",
     "runbook_commands",
     "stream_provider_history",
+    "daily_batch_restart",
 ]
 
 
