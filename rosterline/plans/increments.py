@@ -76,7 +76,8 @@ def incremental_file_quality(
 
 def impacted_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the providers that the run for the newest batch has to revisit."""
-    log = inputs.log(spark, data_dir).withColumnRenamed("batch_at", "silver_loaded_at")
+    log = inputs.kept(inputs.log(spark, data_dir), "batch_at")
+    log = log.withColumnRenamed("batch_at", "silver_loaded_at")
     newest = inputs.table(spark, data_dir, "raw_provider").agg(F.max("batch_at")).scalar()
     clean = layers.survivors(log.where(F.col("silver_loaded_at") < newest), "silver_loaded_at")
     return lineage.impacted_providers(log, checkpoint(clean.select("npi", "silver_loaded_at")))

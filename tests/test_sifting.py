@@ -20,6 +20,7 @@ JOBS_WITH_SQL = [
     "runbook_commands",
     "stream_provider_history",
     "daily_batch_restart",
+    "impacted_providers",
 ]
 
 
