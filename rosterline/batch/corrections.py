@@ -10,6 +10,7 @@ from rosterline.functions import digits_only, surrogate_key
 from rosterline.operators.joins import lookup, with_keys_of
 from rosterline.operators.ranking import first_per_key
 from rosterline.operators.reshape import union_all
+from rosterline.operators.sifting import sift
 from rosterline.providers import layers, records
 from rosterline.providers.columns import FEED, FILE, LINEAGE, PROVIDER_COLUMNS, RECORD_KEY
 from rosterline.session import stored
@@ -66,10 +67,12 @@ def _latest_corrections(landed: DataFrame, log: DataFrame) -> DataFrame:
     offered = bronze.groupBy(RECORD_KEY).agg(F.max("batch_at").alias("last_offered_in"))
     resent_keys = stored(offered.join(logged, RECORD_KEY).where("last_offered_in > logged_in"))
     is_later = F.col("batch_at") > F.col("logged_in")
-    resent = records.validate(lookup(bronze, resent_keys, [RECORD_KEY], "left_semi", is_later))
+    later = sift(bronze, lambda own: lookup(own, resent_keys, [RECORD_KEY], "left_semi", is_later))
+    resent = records.validate(later)
 
     content = F.struct(*PROVIDER_COLUMNS).alias("content")
-    known = with_keys_of(log.select(RECORD_KEY, content), resent_keys, [RECORD_KEY]).distinct()
+    originals = sift(log, lambda own: with_keys_of(own, resent_keys, [RECORD_KEY]))
+    known = originals.select(RECORD_KEY, content).distinct()
     changed = lookup(resent.select("*", content), known, [RECORD_KEY, "content"], "left_anti")
     order = [F.desc("batch_at"), *layers.survivor_order(), F.desc("raw")]
     latest = first_per_key(changed, [RECORD_KEY, *FILE], order)

@@ -21,6 +21,7 @@ JOBS_WITH_SQL = [
     "stream_provider_history",
     "daily_batch_restart",
     "impacted_providers",
+    "corrections_reload",
 ]
 
 
