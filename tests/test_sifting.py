@@ -22,6 +22,7 @@ JOBS_WITH_SQL = [
     "daily_batch_restart",
     "impacted_providers",
     "corrections_reload",
+    "stream_bronze_ingest",
 ]
 
 
