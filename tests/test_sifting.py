@@ -119,3 +119,8 @@ def test_uploads_reach_the_dimension_without_being_shuffled(spark, feed_dir, mov
     actions = jobs()["files_to_dimension"](spark, feed_dir).groupBy("action").count()
     assert dict(actions.collect()) == {"updated": 7, "kept": 1}
     assert sum(moved) < RECORDS / 2
+
+
+def test_accepted_records_land_without_being_shuffled(spark, feed_dir, moved):
+    assert jobs()["feed_csv_load"](spark, feed_dir).count() == RECORDS
+    assert sum(moved) == 0
