@@ -59,6 +59,16 @@ def test_links_are_the_hosts_of_absolute_anchors(spark):
     assert_same_rows(links.collect(), [("a.org", f"{name}.org") for name in "bcf"])
 
 
+def test_relative_and_padded_links_reach_their_hosts(spark):
+    htmls = {
+        "a.org": '<BASE href="http://B.org/x/"> <a href="/here"> <a href=" //c.org">',
+        "d.org": '<base href="//e.org"> <a href = "http://f.org"> <a href="mailto:g@e.org">',
+        "h.org": '<base href="/x/"> <a href="here">',
+    }
+    links = host_links(pages(spark, [(1, f"http://{host}/", html) for host, html in htmls.items()]))
+    assert_same_rows(links.collect(), [("a.org", "b.org"), ("a.org", "c.org"), ("d.org", "f.org")])
+
+
 def test_the_graph_blocks_hosts_that_lead_to_a_blocked_seed(spark):
     web = {
         "good.com": ["friend.org"],
