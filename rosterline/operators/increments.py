@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rosterline.functions import timestamp
 from rosterline.operators.joins import lookup
-from rosterline.operators.sifting import sift
+from rosterline.operators.sifting import broadcast_if_few, sift
 
 # The high-water mark of a table without rows.
 EARLIEST_MARK = datetime(1900, 1, 1)
@@ -55,11 +55,24 @@ def flag_resends(rows: DataFrame, keys: Sequence[str], batch: str) -> DataFrame:
     return joined.withColumn("is_resend", is_resend).drop("first_batch_at", "last_batch_at")
 
 
-def first_deliveries(rows: DataFrame, keys: Sequence[str], batch: str) -> DataFrame:
-    """All rows of each key's earliest batch."""
-    return sift(
-        rows, lambda own: flag_resends(own, keys, batch).where("NOT is_resend").drop("is_resend")
-    )
+def first_deliveries(
+    rows: DataFrame, keys: Sequence[str], batch: str, group: str | None = None
+) -> DataFrame:
+    """All rows of each key's earliest batch.
+
+    ``group`` may name a coarser column in which the rows of a key always agree. A re-send comes
+    after its group's first batch, so a large scan shuffles little but the keys of such late rows.
+    """
+
+    def firsts(own: DataFrame) -> DataFrame:
+        return flag_resends(own, keys, batch).where("NOT is_resend").drop("is_resend")
+
+    def late_keys() -> DataFrame:
+        spans = broadcast_if_few(resent_keys(rows, [group], batch))
+        is_late = F.col(batch) > F.col("first_batch_at")
+        return lookup(rows, spans, [group], "left_semi", is_late).select(*keys)
+
+    return sift(rows, firsts, among=late_keys if group else None)
 
 
 def last_deliveries(rows: DataFrame, keys: Sequence[str], batch: str) -> DataFrame:

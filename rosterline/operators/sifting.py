@@ -17,6 +17,8 @@ from rosterline.sources.tables import scanned_bytes
 LEAST_SIFTED_BYTES = 4 * 2**20
 # So many masks cover 128 million rows. More are joined by a shuffle.
 MOST_BROADCAST_ROWS = 2_000_000
+# The most 64-bit words in a bitmap of groups. Only words with a set bit are kept.
+BITMAP_WORDS = 2**20
 
 
 def is_large_scan(rows: DataFrame) -> bool:
@@ -25,17 +27,43 @@ def is_large_scan(rows: DataFrame) -> bool:
 
 
 def sift(
-    rows: DataFrame, pick: Callable[[DataFrame], DataFrame], reused: bool = False
+    rows: DataFrame,
+    pick: Callable[[DataFrame], DataFrame],
+    reused: bool = False,
+    among: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
     """The result of ``pick(rows)``, where ``pick`` does nothing but leave rows out.
 
     With ``reused`` the choice is made only once, even for rows that are no large scan.
+    ``among`` gives the groups that ``pick`` may be ``confined`` to, and is called for large scans.
     """
     if is_large_scan(rows):
-        return _divide(rows, pick)[0]
+        return _divide(rows, confined(pick, among()) if among else pick)[0]
     return stored(pick(rows)) if reused else pick(rows)
 
 
+def confined(
+    pick: Callable[[DataFrame], DataFrame], groups: DataFrame
+) -> Callable[[DataFrame], DataFrame]:
+    """``pick`` for the rows that may equal a group in all of its columns. All other rows stay.
+
+    The groups are broadcast as a bitmap of their hashes. Any group that shares a bit with one of
+    them reaches ``pick`` too, and whole, so a crowded bitmap costs time but changes no result.
+    """
+    hashed = F.xxhash64(*groups.columns)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    words = groups.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    bitmap = F.broadcast(stored(words))
+    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+
+    def pick_inside(rows: DataFrame) -> DataFrame:
+        inside, outside = (rows.join(bitmap, is_marked, how) for how in ("left_semi", "left_anti"))
+        return pick(inside).unionByName(outside)
+
+    return pick_inside
+
+
 def split_by_keys(
     rows: DataFrame, table: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:

@@ -21,6 +21,7 @@ from rosterline.functions import (
 from rosterline.operators.increments import first_deliveries
 from rosterline.operators.joins import lookup
 from rosterline.operators.rules import Rule, apply_rules
+from rosterline.operators.schemas import has_column
 from rosterline.operators.sifting import sift
 from rosterline.providers.columns import (
     EMAIL_FORMAT,
@@ -55,8 +56,13 @@ def to_bronze(landed: DataFrame) -> DataFrame:
 
 
 def logged(bronze: DataFrame) -> DataFrame:
-    """The records that an empty log takes: those whose lineage is in no earlier batch."""
-    return first_deliveries(_with_packed_key(bronze), [_PACKED_KEY], "batch_at").drop(_PACKED_KEY)
+    """The records that an empty log takes: those whose lineage is in no earlier batch.
+
+    Records with one key must agree in ``file_hash``, as those from ``to_bronze`` do.
+    """
+    group = "file_hash" if has_column(bronze, "file_hash") else None
+    firsts = first_deliveries(_with_packed_key(bronze), [_PACKED_KEY], "batch_at", group)
+    return firsts.drop(_PACKED_KEY)
 
 
 def not_among(bronze: DataFrame, known: DataFrame) -> DataFrame:

@@ -4,15 +4,21 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from rosterline.batch import steps
 from rosterline.catalog import jobs
 from rosterline.operators import sifting
+from rosterline.operators.increments import first_deliveries
 from rosterline.operators.ranking import first_per_key
+from rosterline.providers.columns import RECORD_KEY
 from rosterline.session import stored
+from rosterline.sources.store import Store
 from rosterline.statements import statement
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.samples import csv_text, day, record, write_folder
+from tests.samples import csv_text, day, frame, record, values, write_folder
 
 RECORDS = 600
+WIDE_COLUMNS = {"address_line_1", "cells"}
+KEY_COLUMNS = {RECORD_KEY, "_packed_key"}
 JOBS_WITH_SQL = [
     "daily_batch",
     "gate_recovery",
@@ -54,11 +60,15 @@ def feed_dir(tmp_path_factory):
 @pytest.fixture
 def moved(spark, monkeypatch):
     """For each write and checkpoint, how many whole records it shuffled."""
+    return watch_shuffles(spark, monkeypatch, WIDE_COLUMNS)
+
+
+def watch_shuffles(spark, monkeypatch, columns) -> list[int]:
     counts = []
 
     def watch(owner, name, rows_of):
         def watched(self, *arguments, **options):
-            counts.append(whole_records_shuffled(rows_of(self)))
+            counts.append(rows_shuffled(rows_of(self), columns))
             return action(self, *arguments, **options)
 
         action = getattr(owner, name)
@@ -70,11 +80,15 @@ def moved(spark, monkeypatch):
 
 
 def whole_records_shuffled(rows) -> int:
+    return rows_shuffled(rows, WIDE_COLUMNS)
+
+
+def rows_shuffled(rows, columns) -> int:
     def wide_shuffles(node):
         name = node.nodeName()
         if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
             yield from wide_shuffles(node.plan() if "Stage" in name else node.executedPlan())
-        elif name == "Exchange" and {"address_line_1", "cells"} & set(node.schema().fieldNames()):
+        elif name == "Exchange" and columns & set(node.schema().fieldNames()):
             yield node
         children = node.children()
         for index in range(children.size()):
@@ -124,3 +138,42 @@ def test_uploads_reach_the_dimension_without_being_shuffled(spark, feed_dir, mov
 def test_accepted_records_land_without_being_shuffled(spark, feed_dir, moved):
     assert jobs()["feed_csv_load"](spark, feed_dir).count() == RECORDS
     assert sum(moved) == 0
+
+
+def two_batches(spark):
+    """Each brings a large new file. A small file comes in both, its second record twice."""
+    large = [
+        record(number, source_file_name=f"{batch}.csv", batch_at=day(batch))
+        for batch in (1, 2)
+        for number in range(RECORDS)
+    ]
+    small = [
+        record(number, source_file_name="small.csv", batch_at=day(batch))
+        for number, batch in [(1, 1), (2, 1), (2, 2), (3, 2)]
+    ]
+    return stored(frame(spark, large + small))
+
+
+def assert_both_batches_logged(store):
+    log = store["bronze"].read()
+    small = values(log.where("source_file_name = 'small.csv'"), "source_record_number", "batch_at")
+    assert sorted(small) == [(1, day(1)), (2, day(1)), (3, day(2))]
+    assert log.count() == 2 * RECORDS + 3
+
+
+@pytest.mark.parametrize("words", [1, 2**20])
+def test_first_deliveries_are_exact_however_crowded_the_bitmap(spark, monkeypatch, words):
+    monkeypatch.setattr(sifting, "BITMAP_WORDS", words)
+    rows = spark.range(0, 330, 1, 3).selectExpr("nullif(id % 300, 0) key", "nullif(id % 7, 3) at")
+    rows = stored(rows.withColumn("part", F.expr("key div 2")))
+    expected = first_deliveries(rows, ["key"], "at").collect()
+    assert len(expected) < 330
+    assert_same_rows(first_deliveries(rows, ["key"], "at", "part").collect(), expected)
+
+
+def test_a_first_load_shuffles_only_the_keys_that_came_late(spark, monkeypatch):
+    feed, store = two_batches(spark), Store(spark)
+    moved = watch_shuffles(spark, monkeypatch, KEY_COLUMNS)
+    steps.load_bronze(store, feed, F.col("batch_at"))
+    assert_both_batches_logged(store)
+    assert 0 < sum(moved) < 20
