@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from rosterline.operators.joins import distinct_keys, lookup, without_keys_of
 from rosterline.operators.schemas import has_column, sync_columns
-from rosterline.operators.sifting import broadcast_if_few, sift
+from rosterline.operators.sifting import broadcast_if_few, confined, sift
 from rosterline.providers.columns import BRONZE, RECORD_KEY
+from rosterline.providers.records import files_with_keys_of
 from rosterline.session import stored
 from rosterline.sources.store import Store
 
@@ -42,20 +43,26 @@ class RecordLog:
         """The offered first deliveries that the log takes, where a batch may come in parts.
 
         A key is ignored if another batch logged it. A part is ignored as a replay if it brings
-        nothing but records that its batch has logged already, with the same values.
+        nothing but records that its batch has logged already, with the same values. Records of
+        files that the log has never seen are new for certain, and are not compared.
         """
         known = self.known_records(offered)
         if known is None:
             return offered
         rows = with_content_hash(offered)
-        identity = rows.select(RECORD_KEY, "batch_at", "content_hash")
-        known = stored(sync_columns(with_content_hash(known), identity.schema))
+        identity = [RECORD_KEY, "batch_at", "content_hash"]
+        schema = rows.select(*identity, "file_hash").schema
+        known = stored(sync_columns(with_content_hash(known), schema))
+        files = files_with_keys_of(offered, known)
         batches = known.select(RECORD_KEY, F.col("batch_at").alias("logged_in")).distinct()
         in_another = ~F.equal_null("batch_at", "logged_in")
         rows = sift(
-            rows, lambda own: lookup(own, batches, [RECORD_KEY], "anti", in_another), reused=True
+            rows,
+            lambda own: lookup(own, batches, [RECORD_KEY], "anti", in_another),
+            reused=True,
+            among=lambda: files,
         )
-        unseen = without_keys_of(rows, known, identity.columns)
+        unseen = confined(lambda own: without_keys_of(own, known, identity), files)(rows)
         continued = broadcast_if_few(distinct_keys(unseen, ["batch_at"]))
         return lookup(rows, continued, ["batch_at"], "left_semi").drop("content_hash")
 

@@ -65,6 +65,15 @@ def logged(bronze: DataFrame) -> DataFrame:
     return firsts.drop(_PACKED_KEY)
 
 
+def files_with_keys_of(bronze: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``file_hash`` of every file in which a record may have the key of a ``known`` one.
+
+    A known record without a file hash may be from any file.
+    """
+    is_hashed = has_column(known, "file_hash") and known.where("file_hash IS NULL").isEmpty()
+    return (known if is_hashed else bronze).select("file_hash").distinct()
+
+
 def not_among(bronze: DataFrame, known: DataFrame) -> DataFrame:
     """The records whose lineage key none of the ``known`` ones has, worked out once."""
     keys = _with_packed_key(known).select(_PACKED_KEY)

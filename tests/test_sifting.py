@@ -177,3 +177,21 @@ def test_a_first_load_shuffles_only_the_keys_that_came_late(spark, monkeypatch):
     steps.load_bronze(store, feed, F.col("batch_at"))
     assert_both_batches_logged(store)
     assert 0 < sum(moved) < 20
+
+
+def store_of_first_batch(feed, has_hashes):
+    store = Store(feed.sparkSession)
+    steps.load_bronze(store, feed.where("day(batch_at) = 1"), F.col("batch_at"))
+    if not has_hashes:
+        store["bronze"].replace(store["bronze"].read().drop("file_hash"))
+    return store
+
+
+@pytest.mark.parametrize("has_hashes", [True, False])
+def test_an_increment_shuffles_only_the_keys_that_may_be_logged(spark, monkeypatch, has_hashes):
+    feed = two_batches(spark)
+    store = store_of_first_batch(feed, has_hashes)
+    moved = watch_shuffles(spark, monkeypatch, KEY_COLUMNS)
+    steps.continue_bronze(store, feed.where("day(batch_at) = 2"), "second")
+    assert_both_batches_logged(store)
+    assert (sum(moved) < 20) == has_hashes
