@@ -35,7 +35,7 @@ def load_bronze(store: Store, feed: DataFrame, loaded_at: Column, rebuild: bool
         return
     rows = offered
     found = (RecordLog(store, name).known_records(offered) for name in ("bronze", "quarantine"))
-    if known := [own.select(RECORD_KEY) for own in found if own is not None]:
+    if known := [own.select(RECORD_KEY, "file_hash") for own in found if own is not None]:
         rows = records.not_among(offered, union_all(known))
     if table.exists() and not compare_schemas(table.read().schema, rows.schema) and rows.isEmpty():
         return

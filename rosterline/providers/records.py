@@ -81,7 +81,7 @@ def not_among(bronze: DataFrame, known: DataFrame) -> DataFrame:
     def unknown(own: DataFrame) -> DataFrame:
         return lookup(_with_packed_key(own), keys, [_PACKED_KEY], "left_anti").drop(_PACKED_KEY)
 
-    return sift(bronze, unknown, reused=True)
+    return sift(bronze, unknown, reused=True, among=lambda: files_with_keys_of(bronze, known))
 
 
 def standardize(bronze: DataFrame) -> DataFrame:

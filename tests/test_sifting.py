@@ -195,3 +195,13 @@ def test_an_increment_shuffles_only_the_keys_that_may_be_logged(spark, monkeypat
     steps.continue_bronze(store, feed.where("day(batch_at) = 2"), "second")
     assert_both_batches_logged(store)
     assert (sum(moved) < 20) == has_hashes
+
+
+@pytest.mark.parametrize("has_hashes", [True, False])
+def test_an_append_shuffles_only_the_keys_that_may_be_logged(spark, monkeypatch, has_hashes):
+    feed = two_batches(spark)
+    store = store_of_first_batch(feed, has_hashes)
+    moved = watch_shuffles(spark, monkeypatch, KEY_COLUMNS)
+    steps.load_bronze(store, feed.where("day(batch_at) = 2"), F.col("batch_at"))
+    assert_both_batches_logged(store)
+    assert (sum(moved) < 20) == has_hashes
