@@ -185,7 +185,10 @@ def _cells(record: Column) -> Column:
         return F.when(field.startswith('"'), text).otherwise(field)
 
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(matches_whole(record, RECORD), F.transform(fields, unquoted))
+    is_plain = ~record.contains('"') & ~record.contains("\n")
+    return F.when(is_plain, F.split(record, ",")).when(
+        matches_whole(record, RECORD), F.transform(fields, unquoted)
+    )
 
 
 def _or_null(cell: Column) -> Column:

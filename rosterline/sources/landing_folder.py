@@ -7,24 +7,27 @@ the files themselves, with Arrow: from a mounted folder, HDFS, S3, GCS or Azure
 
 import re
 from collections.abc import Callable
+from itertools import chain
 
 import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterline.session import task_count
+from rosterline.session import stored, task_count
 from rosterline.sources import csv_files
 from rosterline.sources.declaration import FeedDeclaration
 from rosterline.sources.folders import Folder
+from rosterline.sources.tables import literal_rows
 
-# How much of a file a task reads at a time.
+# How much of a file a task reads at a time, and how much it gathers before handing it to Spark.
 CHUNK_BYTES = 4 * 2**20
 # Where this much passes without the end of a record, the file's quoting counts as broken.
 LONGEST_RECORD_BYTES = 32 * 2**20
 
 # What Hadoop's writers leave beside the data, and what they have not finished writing.
 _NOT_A_DELIVERY = re.compile(r"/(_SUCCESS|\.[^/]*\.crc|[^/]*\._COPYING_|_temporary/.*)\Z")
+_LISTING = "file_name string, size long"
 _RECORDS = "delivery_id long, file_name string, record_index long, record binary"
 
 
@@ -35,13 +38,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     records of large files are dealt out to many tasks before anything else is done to them.
     """
     file_system, root = pafs.FileSystem.from_uri(Folder(spark, folder).arrow_uri())
-    found = file_system.get_file_info([root])
-    if not found[0].is_file:
-        found = file_system.get_file_info(pafs.FileSelector(root, recursive=True))
-    found = [own for own in found if own.is_file]
-    found = [own for own in found if not _NOT_A_DELIVERY.search(own.path, len(root))]
-    listing = {"file_name": [own.path for own in found], "size": [own.size for own in found]}
-    files = spark.createDataFrame(pa.table(listing), "file_name string, size long")
+    files = _list_files(spark, file_system, root)
 
     given_id = F.regexp_extract("file_name", r"/delivery_id=(-?\d+)/[^/]*\z", 1).try_cast("long")
     files = files.withColumn("delivery_id", F.coalesce(given_id, F.xxhash64("file_name")))
@@ -59,10 +56,45 @@ def read_trusted_csv(spark: SparkSession, folder: str, feed: FeedDeclaration) ->
     return csv_files.parse_trusted(read_records(spark, folder), feed)
 
 
+def _list_files(spark: SparkSession, file_system: pafs.FileSystem, root: str) -> DataFrame:
+    """The ``file_name`` and ``size`` of each delivery, listed once. Tasks share the subfolders."""
+    top = file_system.get_file_info(root)
+    if top.type == pafs.FileType.NotFound:
+        raise FileNotFoundError(root)
+    start = {"file_name": top.path, "size": top.size if top.is_file else None}
+    entries = literal_rows(spark, [start], _LISTING)
+    entries = entries.mapInArrow(_lister(file_system, root, recursive=False), _LISTING)
+    entries = entries.repartition(spark.sparkContext.defaultParallelism)
+    files = entries.mapInArrow(_lister(file_system, root, recursive=True), _LISTING)
+    return stored(files.where("size IS NOT NULL"))
+
+
+def _lister(file_system: pafs.FileSystem, root: str, recursive: bool) -> Callable:
+    """Replaces each folder, which is an entry without a size, by the entries in it."""
+    schema = pa.schema({"file_name": pa.string(), "size": pa.int64()})
+
+    def inside(folder: str):
+        for own in file_system.get_file_info(pafs.FileSelector(folder, recursive=recursive)):
+            is_folder = own.type == pafs.FileType.Directory
+            is_ignored = _NOT_A_DELIVERY.search(own.path + "/" * is_folder, len(root))
+            if (own.is_file or is_folder) and not is_ignored:
+                yield {"file_name": own.path, "size": None if is_folder else own.size}
+
+    def expand(batches):
+        for batch in batches:
+            yield batch.filter(batch["size"].is_valid())
+            for folder in batch["file_name"].filter(batch["size"].is_null()).to_pylist():
+                yield pa.RecordBatch.from_pylist(list(inside(folder)), schema)
+
+    return expand
+
+
 def _cutter(file_system: pafs.FileSystem) -> Callable:
     next_record = re.compile(rf"(?:\r?\n)*+({csv_files.RECORD})\r?\n".encode())
     empty_lines = re.compile(rb"(?:\r?\n)*+")
     chunk_bytes, longest_record = CHUNK_BYTES, LONGEST_RECORD_BYTES
+    of_file = {"delivery_id": pa.int64(), "file_name": pa.string()}
+    schema = pa.schema(of_file | {"record_index": pa.int64(), "record": pa.binary()})
 
     # Nested, so that Spark ships these functions by value and executors need not have the package.
     def pieces(path: str):
@@ -85,18 +117,24 @@ def _cutter(file_system: pafs.FileSystem) -> Callable:
                 break
         yield [rest] if rest else []
 
-    def cut(batches):
-        def rows(file: dict, indexes, records: list) -> pa.RecordBatch:
-            columns = {name: [file[name]] * len(records) for name in ("delivery_id", "file_name")}
-            columns["record_index"] = pa.array(indexes, pa.int64())
-            return pa.record_batch(columns | {"record": pa.array(records, pa.binary())})
+    def rows(delivery_id: int, path: str):
+        index = None
+        for index, record in enumerate(chain.from_iterable(records_by_chunk(path))):
+            yield delivery_id, path, index, record
+        if index is None:
+            yield delivery_id, path, None, None
 
+    # Small files share a batch, since handing one over costs more than cutting such a file.
+    def cut(batches):
+        gathered, size = [], 0
         for file in (file for batch in batches for file in batch.to_pylist()):
-            count = 0
-            for records in filter(None, records_by_chunk(file["file_name"])):
-                yield rows(file, range(count, count + len(records)), records)
-                count += len(records)
-            if not count:
-                yield rows(file, [None], [None])
+            for row in rows(file["delivery_id"], file["file_name"]):
+                gathered.append(row)
+                size += len(file["file_name"]) + len(row[-1] or b"")
+                if size >= chunk_bytes:
+                    yield pa.record_batch(list(zip(*gathered)), schema=schema)
+                    gathered, size = [], 0
+        if gathered:
+            yield pa.record_batch(list(zip(*gathered)), schema=schema)
 
     return cut
